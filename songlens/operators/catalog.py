@@ -81,3 +81,17 @@ def finalize_clean_catalog(indexed: DataFrame) -> DataFrame:
     cols = [parse_popularity(F.col(c)).alias(c) if c == "track_popularity" else F.col(c)
             for c in CATALOG_COLUMNS]
     return indexed.select(*cols, "lyrics_clean", "row_idx")
+
+
+def global_positions(df: DataFrame, order_cols: list, name: str = "pos") -> DataFrame:
+    """Number rows 0, 1, 2, ... in a total order without a single-partition window.
+
+    The sorted, tagged rows are checkpointed (to the session's checkpoint
+    folder) so the count pass and the numbering pass see the same partitions.
+    """
+    ordered = df.orderBy(*order_cols)
+    part = F.spark_partition_id().cast("long")
+    tagged = (ordered.withColumn("_part", part)
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33))
+              .checkpoint(eager=True))
+    return attach_row_index(tagged).withColumnRenamed("row_idx", name)

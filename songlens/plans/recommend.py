@@ -88,10 +88,16 @@ def sparse_queries(ids: DataFrame, profile: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_e.v"), _empty("double")).alias("values")))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that several branches of a plan read (to the checkpoint folder)."""
+    return df.checkpoint(eager=True)
+
+
 def seed_candidates(store: FeatureStore, resolved: DataFrame, model: str,
                     n: int = retrieval.TOP_N) -> DataFrame:
+    """Exact top-N rows of a model per request, materialized (it feeds scoring and exclusion)."""
     items, queries, kind = seed_queries(store, resolved, model)
-    return retrieval.blocked_top_n(items, queries, kind, n)
+    return materialize(retrieval.blocked_top_n(items, queries, kind, n))
 
 
 def audio_similarity(store: FeatureStore, candidates: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -151,10 +157,10 @@ def recommend_from_seeds(store: FeatureStore, requests: DataFrame, cfg: RecConfi
                          candidates: DataFrame | None = None) -> DataFrame:
     """K tracks per seed request: retrieve by text, exclude seeds, blend, pick diverse rows, top up."""
     models = models or Models()
-    resolved = resolved if resolved is not None else rq.resolve_seeds(requests, store.track_keys())
+    resolved = resolved if resolved is not None else materialize(rq.resolve_seeds(requests, store.track_keys()))
     if candidates is None:
         candidates = seed_candidates(store, resolved, cfg.model_type, cfg.top_n_candidates)
-    scored = score_seed_candidates(store, requests, resolved, candidates, cfg, models)
+    scored = materialize(score_seed_candidates(store, requests, resolved, candidates, cfg, models))
     picked = ranking.diversified_top_k(scored, store.item_attributes(), cfg, fill=True)
     return result_rows(store, picked, scored, models, cfg)
 
@@ -246,16 +252,13 @@ def recommend_from_text(store: FeatureStore, prompts: DataFrame, cfg: RecConfig,
 def tournament_lists(store: FeatureStore, requests: DataFrame, cfg: RecConfig, models: Models,
                      model_names: list[str] = MODELS) -> DataFrame:
     """Result lists of every model for every request, with a ``model`` column."""
-    resolved = rq.resolve_seeds(requests, store.track_keys())
+    resolved = materialize(rq.resolve_seeds(requests, store.track_keys()))
     lists = None
     for m in model_names:
         mcfg = cfg.with_(model_type=m)
-        scored = score_seed_candidates(store, requests, resolved, seed_candidates(store, resolved, m, mcfg.top_n_candidates),
-                                       mcfg, models)
-        picked = ranking.diversified_top_k(scored, store.item_attributes(), mcfg, fill=True)
-        out = result_rows(store, picked, scored, models, mcfg).withColumn("model", F.lit(m))
+        out = recommend_from_seeds(store, requests, mcfg, models, resolved=resolved).withColumn("model", F.lit(m))
         lists = out if lists is None else lists.unionByName(out)
-    return lists
+    return materialize(lists)
 
 
 def tournament_scoreboard(store: FeatureStore, requests: DataFrame, lists: DataFrame,
