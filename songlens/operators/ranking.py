@@ -56,7 +56,9 @@ def hybrid_score(candidates: DataFrame, requests: DataFrame, attrs: DataFrame, a
                  majority: DataFrame | None = None, assoc: DataFrame | None = None) -> DataFrame:
     """Blend text and audio similarity with genre, cluster and association terms.
 
-    ``alpha`` (query_id, alpha) overrides ``cfg.alpha`` per request; ``clusters``
+    Columns of ``candidates`` other than the standard ones (such as a model
+    name keying several lists per request) pass through. ``alpha`` (query_id,
+    alpha) overrides ``cfg.alpha`` per request; ``clusters``
     and ``majority`` enable the cluster bonus, ``assoc`` (query_id, co_track_id,
     confidence) the association bonus, when the config switches them on.
     """
@@ -90,7 +92,8 @@ def hybrid_score(candidates: DataFrame, requests: DataFrame, attrs: DataFrame, a
     penalty = F.when(F.col("in_genre"), F.lit(0.0)).otherwise(F.lit(cfg.genre_penalty))
     score = (F.col("_alpha") * F.col("text_sim") + (F.lit(1.0) - F.col("_alpha")) * F.col("audio_sim")
              + F.col("genre_bonus") - penalty + F.col("cluster_bonus") + F.col("assoc_bonus"))
-    return df.select("query_id", "row_idx", score.alias("score"), "text_sim", "audio_sim", "genre_bonus",
+    extra = [c for c in candidates.columns if c not in ("query_id", "row_idx", "text_sim", "cand_rank")]
+    return df.select("query_id", *extra, "row_idx", score.alias("score"), "text_sim", "audio_sim", "genre_bonus",
                      "cluster_bonus", "assoc_bonus", "in_genre")
 
 
@@ -153,10 +156,13 @@ def _second_pass(k: int, quota: int) -> str:
       END)"""
 
 
-def diversified_top_k(scored: DataFrame, attrs: DataFrame, cfg: RecConfig, fill: bool = True) -> DataFrame:
+def diversified_top_k(scored: DataFrame, attrs: DataFrame, cfg: RecConfig, fill: bool = True,
+                      keys: tuple[str, ...] = ("query_id",)) -> DataFrame:
     """``(query_id, rank, row_idx, score)``: greedy pick, then (with ``fill``) the top-up pass.
 
-    Rows are walked by score, then text similarity, descending, then row_idx.
+    Each list (one per value of ``keys``) holds at most the candidate count of
+    one request. Rows are walked by score, then text similarity, descending,
+    then row_idx.
     The de-duplication key is the canonical key, else the trimmed non-empty
     track id, else none (the row is unique). Artists compare as raw strings,
     with nulls as one artist.
@@ -166,10 +172,10 @@ def diversified_top_k(scored: DataFrame, attrs: DataFrame, cfg: RecConfig, fill:
     entry = F.struct((-F.col("score")).alias("ns"), (-F.col("text_sim")).alias("nt"), F.col("row_idx"),
                      F.col("dedupe_key").alias("dkey"), F.col("track_artist").alias("artist"),
                      F.col("in_genre"), F.col("score"))
-    grouped = rows.groupBy("query_id").agg(F.sort_array(F.collect_list(entry)).alias("_cands"))
+    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_cands"))
     state = grouped.withColumn("_state", F.expr(_first_pass(k, quota, cap)))
     if fill:
         state = state.withColumn("_state", F.expr(_second_pass(k, quota)))
-    picks = state.select("query_id", F.posexplode("_state.picks").alias("_pos", "p"))
-    return picks.select("query_id", (F.col("_pos") + 1).cast("int").alias("rank"),
+    picks = state.select(*keys, F.posexplode("_state.picks").alias("_pos", "p"))
+    return picks.select(*keys, (F.col("_pos") + 1).cast("int").alias("rank"),
                         F.col("p.row_idx").alias("row_idx"), F.col("p.score").alias("score"))

@@ -40,7 +40,7 @@ PROMPT_ROUTES = """
 WITH p AS (SELECT DISTINCT query_id, query_text, lyrics_mode FROM prompt_requests
            WHERE query_text IS NOT NULL AND regexp_matches(query_text, '[^\\s]')),
 w AS (SELECT query_id, lyrics_mode,
-             len(list_filter(regexp_split_to_array(query_text, '\\s+'), x -> x <> ''))::INT AS n_words FROM p)
+             len(list_filter(regexp_split_to_array(query_text, '\\s+'), lambda x: x <> ''))::INT AS n_words FROM p)
 SELECT query_id, n_words, CASE WHEN lyrics_mode OR n_words >= 20 THEN 'TFIDF_COSINE' ELSE 'SBERT_COSINE' END AS model
 FROM w
 """

@@ -40,13 +40,7 @@ def default_queries(store: FeatureStore, column: str = "playlist_id", n_queries:
 def model_lists(store: FeatureStore, queries: DataFrame, models: rec.Models, model_names=MODELS,
                 cfg: RecConfig = RecConfig()) -> DataFrame:
     """Result lists of each model for every query, with ``model_type``."""
-    resolved = rec.materialize(rq.resolve_seeds(queries, store.track_keys()))
-    out = None
-    for m in model_names:
-        lst = rec.recommend_from_seeds(store, queries, cfg.with_(model_type=m), models, resolved=resolved) \
-            .withColumn("model_type", F.lit(m))
-        out = lst if out is None else out.unionByName(lst)
-    return rec.materialize(out)
+    return rec.multi_model_lists(store, queries, cfg, models, list(model_names), model_col="model_type")
 
 
 def _list_metrics(store, queries, lists, list_key, k, resolved, attrs, answered, names=None):

@@ -103,7 +103,7 @@ def seed_candidates(store: FeatureStore, resolved: DataFrame, model: str,
 def audio_similarity(store: FeatureStore, candidates: DataFrame, resolved: DataFrame) -> DataFrame:
     """Cosine of each candidate's audio z-scores with its request's mean seed audio vector."""
     prof = rq.dense_seed_profile(resolved, store.audio_zscores(), "audio", 11, "audio_profile")
-    return (candidates.select("query_id", "row_idx")
+    return (candidates.select("query_id", "row_idx").distinct()
             .join(prof.select("query_id", "audio_profile"), "query_id")
             .join(store.audio_zscores(), "row_idx")
             .select("query_id", "row_idx", cosine(F.col("audio_profile"), F.col("audio")).alias("audio_sim")))
@@ -249,16 +249,32 @@ def recommend_from_text(store: FeatureStore, prompts: DataFrame, cfg: RecConfig,
 
 # -- tournament ---------------------------------------------------------------
 
+def multi_model_lists(store: FeatureStore, requests: DataFrame, cfg: RecConfig, models: Models,
+                      model_names: list[str] = MODELS, resolved: DataFrame | None = None,
+                      model_col: str = "model") -> DataFrame:
+    """Result lists of several retrieval models for every request, keyed by ``(query_id, model_col)``.
+
+    Each model runs its own exact search; the candidates of all models are then
+    excluded, scored and selected in one plan (scoring does not depend on the
+    model beyond ``text_sim``), so adding a model adds one search, not a
+    whole pipeline.
+    """
+    resolved = resolved if resolved is not None else materialize(rq.resolve_seeds(requests, store.track_keys()))
+    cands = None
+    for m in model_names:
+        c = seed_candidates(store, resolved, m, cfg.top_n_candidates).withColumn(model_col, F.lit(m))
+        cands = c if cands is None else cands.unionByName(c)
+    cands = materialize(cands)
+    keys = ["query_id", model_col]
+    scored = materialize(score_seed_candidates(store, requests, resolved, cands, cfg, models))
+    picked = ranking.diversified_top_k(scored, store.item_attributes(), cfg, fill=True, keys=tuple(keys))
+    return materialize(result_rows(store, picked, scored, models, cfg, keys=keys))
+
+
 def tournament_lists(store: FeatureStore, requests: DataFrame, cfg: RecConfig, models: Models,
                      model_names: list[str] = MODELS) -> DataFrame:
     """Result lists of every model for every request, with a ``model`` column."""
-    resolved = materialize(rq.resolve_seeds(requests, store.track_keys()))
-    lists = None
-    for m in model_names:
-        mcfg = cfg.with_(model_type=m)
-        out = recommend_from_seeds(store, requests, mcfg, models, resolved=resolved).withColumn("model", F.lit(m))
-        lists = out if lists is None else lists.unionByName(out)
-    return materialize(lists)
+    return multi_model_lists(store, requests, cfg, models, model_names)
 
 
 def tournament_scoreboard(store: FeatureStore, requests: DataFrame, lists: DataFrame,
