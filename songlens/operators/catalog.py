@@ -33,12 +33,25 @@ def cleaned_lyrics_table(raw: DataFrame, stop_words: list[str]) -> DataFrame:
             .select("lyrics", clean_lyrics(F.col("lyrics"), stop_words).alias("lyrics_clean")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the input has fewer partitions than the cluster has cores.
+
+    A large catalog arrives in many file splits and is left alone; a catalog
+    in one or two splits would otherwise run CPU-heavy per-row work in a
+    handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def clean_rows(raw: DataFrame, stop_words: list[str]) -> DataFrame:
     """English rows with cleaned lyrics of at least 60 characters (no row number yet).
 
     The language filter runs before the regex chain, so only English rows are cleaned.
     """
-    return (language_filter(raw)
+    return (spread(language_filter(raw))
             .withColumn("lyrics_clean", clean_lyrics(F.col("lyrics"), stop_words))
             .filter(F.length("lyrics_clean") >= MIN_CLEAN_CHARS))
 

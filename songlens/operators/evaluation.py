@@ -98,8 +98,9 @@ def genre_queries(clean: DataFrame, labels: DataFrame, column: str = "playlist_g
     """One query per largest genre: a seeded pool of 50 rows, then the seeds from the pool."""
     _check_column(column)
     top = (clean.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("group_value"))
-           .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n_seeds)
-           .orderBy(F.col("_n").desc(), F.col("group_value")).limit(n_queries).select("group_value"))
+           .agg(F.count(F.lit(1)).alias("_n"))
+           .orderBy(F.col("_n").desc(), F.col("group_value")).limit(n_queries)
+           .where(F.col("_n") >= n_seeds).select("group_value"))
     rows = (clean.select(F.col(column).alias("group_value"), "row_idx").join(F.broadcast(top), "group_value")
             .join(labels.select("row_idx", "label"), "row_idx"))
     pooled = _first_rows_by_hash(rows, "group_value", seed, pool, "_p")

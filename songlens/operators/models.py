@@ -26,7 +26,7 @@ from songlens.functions.vectors import zeros
 
 
 def word_vectors_fit(clean: DataFrame, dim: int = WORD_VECTOR_DIM, window: int = 5, min_count: int = 2,
-                     seed: int = 42, max_iter: int = 5, partitions: int = 4) -> DataFrame:
+                     seed: int = 42, max_iter: int = 1, partitions: int | None = None) -> DataFrame:
     """Skip-gram word vectors of the cleaned lyrics: ``(word, count, vector)``.
 
     Sentences are the rows' cleaned lyrics split on spaces. ``count`` is the
@@ -34,6 +34,8 @@ def word_vectors_fit(clean: DataFrame, dim: int = WORD_VECTOR_DIM, window: int =
     ``min_count`` times.
     """
     sentences = clean.select(space_tokens(F.col("lyrics_clean")).alias("tokens"))
+    if partitions is None:
+        partitions = min(clean.sparkSession.sparkContext.defaultParallelism, 64)
     w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, maxIter=max_iter,
                    numPartitions=partitions, inputCol="tokens", outputCol="_v")
     model = w2v.fit(sentences)
@@ -68,16 +70,20 @@ def audio_clusters(audio: DataFrame, k: int = 20, starts: int = 10, seed: int =
 
     Returns ``(row_idx, cluster)`` and the chosen centers.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     points = audio.select("row_idx", array_to_vector("audio").alias("features")).cache()
-    best = None
-    for i in range(starts):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-12, featuresCol="features",
+
+    def fit(i):
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features",
                     predictionCol="cluster")
         model = km.fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
+        return model.summary.trainingCost, i, model
+
+    # The starts are independent fits; they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=starts) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    model = min(fits, key=lambda f: (f[0], f[1]))[2]
     assigned = model.transform(points).select("row_idx", F.col("cluster").cast("int"))
     centers = [c.tolist() for c in model.clusterCenters()]
     return assigned, centers

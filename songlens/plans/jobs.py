@@ -24,6 +24,7 @@ from songlens.operators import requests as rq
 from songlens.operators import rules as rules_ops
 from songlens.plans import evaluate as evp
 from songlens.plans import recommend as rec
+from songlens.plans.outputs import save_report, save_table
 from songlens.plans.store import FeatureStore
 
 
@@ -282,12 +283,12 @@ def hybrid_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_from_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
-    return rec.recommend_from_seeds(st, _seeds(st), RecConfig(), _trained(st))
+    return rec.answer_seed_requests(st, _seeds(st), RecConfig(), _trained(st))
 
 
 def recommend_from_text_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
-    return rec.recommend_from_text(st, st.raw("prompt_requests"), PROMPT_CONFIG, _trained(st), "TFIDF_COSINE")
+    return rec.answer_prompt_requests(st, st.raw("prompt_requests"), PROMPT_CONFIG, _trained(st), "TFIDF_COSINE")
 
 
 def recommend_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +300,7 @@ def recommend_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
     lists = rec.tournament_lists(st, _seeds(st), TOURNAMENT_CONFIG, _trained(st))
-    return rec.tournament_scoreboard(st, _seeds(st), lists)
+    return save_table(st, rec.tournament_scoreboard(st, _seeds(st), lists), "seed_tournament")
 
 
 def offline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,16 +344,17 @@ def feedback_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
-    return reports.top_outliers(st.clean_catalog(), st.outliers())
+    return save_report(st, reports.top_outliers(st.clean_catalog(), st.outliers()), "top_outliers")
 
 
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
-    return reports.cluster_assignments(st.clean_catalog(), st.clusters())
+    return save_report(st, reports.cluster_assignments(st.clean_catalog(), st.clusters()), "cluster_assignments")
 
 
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_rules(_store(spark, data_dir).rules())
+    st = _store(spark, data_dir)
+    return save_report(st, reports.top_rules(st.rules()), "top_rules")
 
 
 def genre_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +422,8 @@ def baseline_same_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
-    return evp.evaluate_baselines(st, ev.group_queries(st.clean_catalog(), st.track_keys()))
+    return save_report(st, evp.evaluate_baselines(st, ev.group_queries(st.clean_catalog(), st.track_keys())),
+                       "baseline_metrics")
 
 
 # -- streams -------------------------------------------------------------------------------
@@ -441,3 +444,21 @@ def seed_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed requests answered as they arrive, with the trained models."""
     from songlens.streaming.requests_stream import answer_seed_stream
     return answer_seed_stream(_store(spark, data_dir), data_dir)
+
+
+# -- evaluation with trained models ------------------------------------------------------
+
+def _evaluation(st: FeatureStore):
+    return evp.evaluate_queries(st, ev.group_queries(st.clean_catalog(), st.track_keys()), _trained(st))
+
+
+def evaluate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-query metrics of six models (trained clusters), saved as CSV without the lists."""
+    st = _store(spark, data_dir)
+    return save_report(st, _evaluation(st)[0], "per_query_metrics")
+
+
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _store(spark, data_dir)
+    per_query, lists = _evaluation(st)
+    return save_report(st, evp.model_summary(per_query, evp.catalog_coverage(st, lists, MODELS)), "model_summary")

@@ -312,3 +312,29 @@ def tournament_scoreboard(store: FeatureStore, requests: DataFrame, lists: DataF
 def tournament_winner(scoreboard: DataFrame, lists: DataFrame) -> DataFrame:
     winners = scoreboard.where(F.col("model_rank") == 1).select("query_id", "model")
     return lists.join(winners, ["query_id", "model"], "left_semi").select(*RESULT_COLUMNS, "model")
+
+
+# -- batch answers with saved outputs -------------------------------------------------
+
+def answer_seed_requests(store: FeatureStore, requests: DataFrame, cfg: RecConfig = RecConfig(),
+                         models: Models | None = None, name: str = "seed_results") -> DataFrame:
+    """Validate a batch of seed requests, save the rejects, answer the rest in one plan and save the results.
+
+    Rejected requests (no seed names a catalog row) go to ``<name>_rejects`` so
+    the rest of the batch proceeds; results are saved keyed by query_id and rank.
+    """
+    from songlens.plans.outputs import save_table
+    resolved = materialize(rq.resolve_seeds(requests, store.track_keys()))
+    save_table(store, rq.seed_request_rejects(requests, resolved), name + "_rejects")
+    results = recommend_from_seeds(store, requests, cfg, models, resolved=resolved)
+    return save_table(store, results.repartition("query_id").sortWithinPartitions("query_id", "rank"), name)
+
+
+def answer_prompt_requests(store: FeatureStore, prompts: DataFrame, cfg: RecConfig, models: Models | None = None,
+                           model: str | None = "TFIDF_COSINE", name: str = "prompt_results",
+                           encoder_factory=None) -> DataFrame:
+    """Validate free-text requests, save the rejects (blank prompts), answer the rest and save the results."""
+    from songlens.plans.outputs import save_table
+    save_table(store, rq.prompt_request_rejects(prompts), name + "_rejects")
+    results = recommend_from_text(store, prompts, cfg, models, model, encoder_factory)
+    return save_table(store, results.repartition("query_id").sortWithinPartitions("query_id", "rank"), name)

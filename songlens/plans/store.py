@@ -84,8 +84,10 @@ class FeatureStore:
     def clean_catalog(self) -> DataFrame:
         """Clean English catalog with ``lyrics_clean`` and a stable ``row_idx``."""
         def build():
-            tagged = self.materialize("clean_catalog_sorted", lambda: catalog.sort_and_tag(
-                catalog.clean_rows(self.raw("song_catalog"), self.stop_words()), CATALOG_COLUMNS))
+            # Cleaned once: the range-partitioned sort reads its input twice (sample, then sort).
+            rows = self.materialize("clean_catalog_rows", lambda: catalog.clean_rows(
+                self.raw("song_catalog"), self.stop_words()))
+            tagged = self.materialize("clean_catalog_sorted", lambda: catalog.sort_and_tag(rows, CATALOG_COLUMNS))
             return catalog.finalize_clean_catalog(catalog.attach_row_index(tagged))
         return self.materialize("clean_catalog", build)
 
