@@ -449,7 +449,11 @@ def seed_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- evaluation with trained models ------------------------------------------------------
 
 def _evaluation(st: FeatureStore):
-    return evp.evaluate_queries(st, ev.group_queries(st.clean_catalog(), st.track_keys()), _trained(st))
+    def run():
+        per_query, lists = evp.evaluate_queries(st, ev.group_queries(st.clean_catalog(), st.track_keys()),
+                                                _trained(st))
+        return rec.materialize(per_query), lists
+    return st.value("trained_evaluation", run)
 
 
 def evaluate_queries(spark: SparkSession, data_dir: str) -> DataFrame:

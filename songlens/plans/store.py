@@ -66,6 +66,7 @@ class FeatureStore:
         return self.spark.read.parquet(self._paths[name])
 
     def value(self, name: str, compute):
+        """A computed value (model state or a materialized result) kept for the session's later jobs."""
         if name not in self._values:
             self._values[name] = compute()
         return self._values[name]
