@@ -62,8 +62,16 @@ def seed_counts(resolved: DataFrame) -> DataFrame:
 
 
 def sparse_seed_profiles(resolved: DataFrame, postings: DataFrame, value_col: str) -> DataFrame:
-    """Mean of the seeds' sparse vectors (repeats counted), not renormalized."""
+    """Mean of the seeds' sparse vectors (repeats counted), not renormalized.
+
+    ``postings`` is either a postings table ``(row_idx, term_id, value_col)`` or
+    its per-row form ``(row_idx, term_ids, values)``; the per-row form lets the
+    seed rows be picked with a join on one row per catalog row.
+    """
     n = seed_counts(resolved)
+    if "term_ids" in postings.columns:
+        postings = (postings.select("row_idx", F.explode(F.arrays_zip("term_ids", "values")).alias("_e"))
+                    .select("row_idx", F.col("_e.term_ids").alias("term_id"), F.col("_e.values").alias(value_col)))
     summed = (resolved.select("query_id", "row_idx").join(postings, "row_idx")
               .groupBy("query_id", "term_id").agg(F.sum(F.col(value_col).cast("double")).alias("_s")))
     return (summed.join(n, "query_id")

@@ -80,11 +80,12 @@ def _sparse_dot(q_terms, q_values, i_terms, i_values):
     """Dot products of b sparse request vectors with c sparse row vectors (b x c)."""
     b, c = len(q_terms), len(i_terms)
     vocab = np.unique(np.concatenate([np.asarray(t) for t in q_terms])) if b else np.array([])
-    dense_q = np.zeros((b, len(vocab)))
+    # Terms x requests, so gathering the rows of a term list is a contiguous copy.
+    dense_q = np.zeros((len(vocab), b))
     for i, (t, v) in enumerate(zip(q_terms, q_values)):
         if len(t):
-            dense_q[i, np.searchsorted(vocab, np.asarray(t))] += np.asarray(v, dtype=np.float64)
-    scores = np.zeros((b, c))
+            dense_q[np.searchsorted(vocab, np.asarray(t)), i] += np.asarray(v, dtype=np.float64)
+    scores = np.zeros((c, b))
     if len(vocab) == 0 or c == 0:
         return scores
     lens = np.fromiter((len(t) for t in i_terms), dtype=np.int64, count=c)
@@ -99,10 +100,10 @@ def _sparse_dot(q_terms, q_values, i_terms, i_values):
     step = max(1, CELL_BUDGET // max(b, 1))
     for s in range(0, len(pos), step):
         p, v, r = pos[s:s + step], vals[s:s + step], rows[s:s + step]
-        contrib = dense_q[:, p] * v
+        contrib = dense_q[p] * v[:, None]
         starts = np.concatenate([[0], np.nonzero(np.diff(r))[0] + 1])
-        scores[:, r[starts]] += np.add.reduceat(contrib, starts, axis=1)
-    return scores
+        scores[r[starts]] += np.add.reduceat(contrib, starts, axis=0)
+    return scores.T
 
 
 def _score_cell(kind, items, queries):
@@ -143,7 +144,8 @@ def _cell_function(kind, n):
 
 
 def blocked_top_n(items: DataFrame, queries: DataFrame, kind: str, n: int = TOP_N,
-                  items_per_chunk: int = ITEMS_PER_CHUNK, queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
+                  items_per_chunk: int = ITEMS_PER_CHUNK, queries_per_block: int = QUERIES_PER_BLOCK,
+                  n_items: int | None = None) -> DataFrame:
     """``(query_id, row_idx, text_sim, cand_rank)``: the min(n, N) best rows per request.
 
     ``items`` carries ``row_idx`` plus the model's row columns, ``queries``
@@ -151,10 +153,12 @@ def blocked_top_n(items: DataFrame, queries: DataFrame, kind: str, n: int = TOP_
     catalog row must be present in ``items``, with an empty or zero vector when
     it has no features, so that zero-similarity rows can still be candidates.
     """
-    n_items = items.count()
+    n_items = items.count() if n_items is None else n_items
     n_queries = queries.count()
-    chunks = max(1, math.ceil(n_items / items_per_chunk))
     blocks = max(1, math.ceil(n_queries / queries_per_block))
+    # Enough chunks for every core to score a cell, and no chunk above the size bound.
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    chunks = max(1, math.ceil(n_items / items_per_chunk), min(cores // blocks, math.ceil(n_items / 512)))
 
     def spread(df, hash_col, own, other, count_other):
         df = df.withColumn(own, F.pmod(F.xxhash64(hash_col), F.lit(count_other[0])).cast("int"))
@@ -163,6 +167,8 @@ def blocked_top_n(items: DataFrame, queries: DataFrame, kind: str, n: int = TOP_
         return df.withColumn(other, F.lit(0))
 
     it = spread(items, "row_idx", "_chunk", "_block", (chunks, blocks))
+    # Cells are shuffled by (chunk, block); requests are replicated once per chunk
+    # and catalog rows once per block, never per pair.
     qs = spread(queries, "query_id", "_block", "_chunk", (blocks, chunks))
     cells = (it.groupBy("_chunk", "_block").cogroup(qs.groupBy("_chunk", "_block"))
              .applyInPandas(_cell_function(kind, n), CANDIDATE_SCHEMA))

@@ -124,7 +124,7 @@ def ablation_lists(store: FeatureStore, queries: DataFrame, models: rec.Models,
                    variants: dict = ABLATIONS) -> DataFrame:
     """Lists of every variant; candidates are retrieved once and shared by all variants."""
     resolved = rec.materialize(rq.resolve_seeds(queries, store.track_keys()))
-    candidates = rec.seed_candidates(store, resolved, base.model_type, base.top_n_candidates)
+    candidates = rec.materialize(rec.seed_candidates(store, resolved, base.model_type, base.top_n_candidates))
     out = None
     for name, change in variants.items():
         cfg = base.with_(**change)

@@ -61,7 +61,7 @@ def seed_queries(store: FeatureStore, resolved: DataFrame, model: str) -> tuple[
         postings, rows, col = ((store.tfidf(), store.tfidf_rows(), "weight") if model == "TFIDF_COSINE"
                                else (store.bow(), store.bow_rows(), "count"))
         items = sparse_items(store, rows)
-        prof = rq.sparse_seed_profiles(resolved, postings, col)
+        prof = rq.sparse_seed_profiles(resolved, rows, col)
         return items, sparse_queries(answered, prof), "sparse_cosine"
     if model == "JACCARD":
         items = store.token_sets().select("row_idx", "tokens")
@@ -95,9 +95,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def seed_candidates(store: FeatureStore, resolved: DataFrame, model: str,
                     n: int = retrieval.TOP_N) -> DataFrame:
-    """Exact top-N rows of a model per request, materialized (it feeds scoring and exclusion)."""
+    """Exact top-N rows of a model per request."""
     items, queries, kind = seed_queries(store, resolved, model)
-    return materialize(retrieval.blocked_top_n(items, queries, kind, n))
+    return retrieval.blocked_top_n(items, queries, kind, n, n_items=store.n_rows())
 
 
 def audio_similarity(store: FeatureStore, candidates: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def recommend_from_seeds(store: FeatureStore, requests: DataFrame, cfg: RecConfi
     models = models or Models()
     resolved = resolved if resolved is not None else materialize(rq.resolve_seeds(requests, store.track_keys()))
     if candidates is None:
-        candidates = seed_candidates(store, resolved, cfg.model_type, cfg.top_n_candidates)
+        candidates = materialize(seed_candidates(store, resolved, cfg.model_type, cfg.top_n_candidates))
     scored = materialize(score_seed_candidates(store, requests, resolved, candidates, cfg, models))
     picked = ranking.diversified_top_k(scored, store.item_attributes(), cfg, fill=True)
     return result_rows(store, picked, scored, models, cfg)

@@ -76,10 +76,10 @@ class FeatureStore:
         """The stop list (a small fixed table; its size is checked before collecting)."""
         def load():
             words = self.raw("stop_words").select("word").where(F.col("word").isNotNull()).distinct()
-            n = words.count()
-            if n > MAX_STOP_WORDS:
-                raise ValueError(f"stop list has {n} words; at most {MAX_STOP_WORDS} are supported")
-            return sorted(r.word for r in words.collect())
+            rows = words.limit(MAX_STOP_WORDS + 1).collect()
+            if len(rows) > MAX_STOP_WORDS:
+                raise ValueError(f"stop list has more than {MAX_STOP_WORDS} words")
+            return sorted(r.word for r in rows)
         return self.value("stop_words", load)
 
     def clean_catalog(self) -> DataFrame:
