@@ -50,7 +50,7 @@ def ngram_vocabulary(term_counts: DataFrame, n_rows: int, max_features: int = MA
     stats = (term_counts.groupBy("term")
              .agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("cf"))
              .filter(F.col("df") >= min_df))
-    top = stats.orderBy(F.col("cf").desc(), F.col("term").asc()).limit(max_features)
+    top = top_terms(stats, max_features)
     # At most max_features rows: one ordered window over them is bounded.
     numbered = top.withColumn("term_id", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
     idf = F.log((F.lit(1.0) + F.lit(float(n_rows))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
@@ -58,6 +58,25 @@ def ngram_vocabulary(term_counts: DataFrame, n_rows: int, max_features: int = MA
                            idf.alias("idf"))
 
 
+def top_terms(stats: DataFrame, k: int, accuracy: int = 10_000) -> DataFrame:
+    """The k terms with the largest ``cf`` (ties by term), without merging every partition's top k.
+
+    A quantile sketch of ``cf`` gives a threshold that keeps a little more than
+    k terms; only those are sorted exactly. When the sketch keeps too few (many
+    ties at the threshold), the plain top-k is used.
+    """
+    stats = stats.checkpoint(eager=True)
+    n = stats.count()
+    if n <= 4 * k:
+        return stats.orderBy(F.col("cf").desc(), F.col("term").asc()).limit(k)
+    fraction = min(1.0, 2.0 * k / n + 2.0 / accuracy)
+    threshold = stats.agg(F.percentile_approx("cf", 1.0 - fraction, accuracy)).first()[0]
+    kept = stats.where(F.col("cf") >= threshold)
+    if kept.count() < k:
+        kept = stats
+    return kept.orderBy(F.col("cf").desc(), F.col("term").asc()).limit(k)
+
+
 def bow_postings(term_counts: DataFrame, vocabulary: DataFrame, key: str = "row_idx") -> DataFrame:
     """Raw counts of vocabulary terms per row; terms outside the vocabulary are ignored."""
     vocab = F.broadcast(vocabulary.select("term", "term_id"))

@@ -466,3 +466,13 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
     per_query, lists = _evaluation(st)
     return save_report(st, evp.model_summary(per_query, evp.catalog_coverage(st, lists, MODELS)), "model_summary")
+
+
+def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog exported as CSV, read back with typed columns (a CSV-to-Spark import)."""
+    from songlens.sources.csv_io import catalog_csv_scan as scan
+    from songlens.sources.csv_io import write_table_csv
+    st = _store(spark, data_dir)
+    path = output_dir(st, "clean_catalog_csv_scan")
+    write_table_csv(st.clean_catalog(), path)
+    return scan(spark, path)

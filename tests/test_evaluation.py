@@ -145,3 +145,15 @@ def test_csv_export_round_trip(ctx, tmp_tables):
         for x, y in zip(a, b):
             assert (x is None and (y is None or (isinstance(y, float) and math.isnan(y)))) or \
                    (x is not None and (x == y or (math.isnan(x) and math.isnan(y))))
+
+
+def test_csv_scan_types_round_trip(ctx, tmp_tables):
+    from songlens.sources.csv_io import catalog_csv_scan, write_table_csv
+    store, clean, _ = ctx
+    path = os.path.join(tmp_tables, "scan")
+    write_table_csv(store.clean_catalog(), path)
+    back = catalog_csv_scan(store.spark, path)
+    assert [f.dataType.simpleString() for f in back.schema.fields] == \
+        [f.dataType.simpleString() for f in store.clean_catalog().schema.fields]
+    got = back.toPandas().sort_values("row_idx").reset_index(drop=True)
+    pd.testing.assert_frame_equal(got, clean, check_dtype=False)

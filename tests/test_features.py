@@ -78,3 +78,13 @@ def test_rules_cap_at_fifty(spark):
     first = r.where(F.col("track_id") == "t000").orderBy("rule_rank").first()
     assert first.co_track_id == "t001"
     assert math.isclose(first.confidence, 1.0)
+
+
+def test_top_terms_sketch_path_matches_sort(spark):
+    import random
+    rng = random.Random(11)
+    rows = [(f"t{i:04d}", 2, rng.choice([rng.randint(1, 500), 7, 7, 300])) for i in range(2000)]
+    stats = spark.createDataFrame(rows, "term string, df long, cf long")
+    got = [r.term for r in text_features.top_terms(stats, 25).collect()]
+    expected = [t for t, _, _ in sorted(rows, key=lambda r: (-r[2], r[0]))[:25]]
+    assert sorted(got) == sorted(expected)
