@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables as views.
+"""SQL (DuckDB dialect) stating what some jobs return, over the raw tables as views.
 
 Each constant is named for what it computes; the test suite runs it in DuckDB
 and compares it with the Spark job.
@@ -45,10 +45,19 @@ SELECT query_id, n_words, CASE WHEN lyrics_mode OR n_words >= 20 THEN 'TFIDF_COS
 FROM w
 """
 
+# Likes, dislikes and voting requests per UTC day over distinct valid events.
+DAILY_VOTE_COUNTS = """
+WITH ev AS (SELECT DISTINCT event_id, ts, query_id, track_key, vote FROM track_feedback WHERE vote IN (1, -1))
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) FILTER (WHERE vote = 1) AS likes,
+       count(*) FILTER (WHERE vote = -1) AS dislikes, count(DISTINCT query_id) AS n_requests
+FROM ev GROUP BY 1
+"""
+
 ORACLES = {
     "language_filter": ENGLISH_ROWS_WITH_LYRICS,
     "latest_feedback": LATEST_VALID_VOTES,
     "feedback_rejects": QUARANTINED_VOTES,
     "feedback_success_rate": VOTE_SUCCESS_RATE,
     "route_prompt": PROMPT_ROUTES,
+    "daily_feedback_counts": DAILY_VOTE_COUNTS,
 }

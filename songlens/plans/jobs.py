@@ -80,7 +80,7 @@ def export_clean_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from songlens.sources.csv_io import read_catalog_csv_as_text, write_table_csv
     st = _store(spark, data_dir)
     path = output_dir(st, "clean_catalog_csv")
-    write_table_csv(st.clean_catalog(), path)
+    write_table_csv(st.clean_catalog(), path, replace=True)
     return read_catalog_csv_as_text(spark, path)
 
 
@@ -322,7 +322,7 @@ def offline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
                      ("per_query_metrics", per_query), ("model_summary", summary),
                      ("baseline_metrics", baselines), ("ablation_summary", abl_summary),
                      ("ablation_per_query", abl_per_query), ("failure_cases", evp.failure_cases(per_query))]:
-        write_table_csv(df, os.path.join(out, name))
+        write_table_csv(df, os.path.join(out, name), replace=True)
     return summary
 
 
@@ -474,5 +474,5 @@ def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     from songlens.sources.csv_io import write_table_csv
     st = _store(spark, data_dir)
     path = output_dir(st, "clean_catalog_csv_scan")
-    write_table_csv(st.clean_catalog(), path)
+    write_table_csv(st.clean_catalog(), path, replace=True)
     return scan(spark, path)

@@ -19,15 +19,20 @@ def output_path(store: FeatureStore, name: str) -> str:
 
 
 def save_table(store: FeatureStore, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table (replacing it) and return the table read back."""
+    """Write ``df`` as a Parquet table and return the table read back.
+
+    The store's own output folder is replaced; a caller's ``path`` must not exist yet.
+    """
+    owned = path is None
     path = path or output_path(store, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if owned else "errorifexists").parquet(path)
     return store.spark.read.parquet(path)
 
 
 def save_report(store: FeatureStore, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as headed CSV (replacing it) and return the rows that were written."""
+    """Write ``df`` as headed CSV and return the rows that were written (kept as Parquet too)."""
+    owned = path is None
     path = path or output_path(store, name + "_csv")
     kept = save_table(store, df, name)
-    write_table_csv(kept, path)
+    write_table_csv(kept, path, replace=owned)
     return kept

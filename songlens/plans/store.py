@@ -61,7 +61,8 @@ class FeatureStore:
         """Write ``build()`` once as ``name`` and return the table read back."""
         if name not in self._paths:
             df = build()
-            df.write.mode("overwrite").parquet(self.path(name))
+            # Each table is written once per store; an existing folder is never replaced.
+            df.write.mode("errorifexists").parquet(self.path(name))
             self._paths[name] = self.path(name)
         return self.spark.read.parquet(self._paths[name])
 

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run in DuckDB over the same tables."""
+"""Jobs compared with SQL statements of their results, run in DuckDB over the same tables."""
 
 import math
 import os
