@@ -259,12 +259,21 @@ def multi_model_lists(store: FeatureStore, requests: DataFrame, cfg: RecConfig,
     model beyond ``text_sim``), so adding a model adds one search, not a
     whole pipeline.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     resolved = resolved if resolved is not None else materialize(rq.resolve_seeds(requests, store.track_keys()))
-    cands = None
     for m in model_names:
-        c = seed_candidates(store, resolved, m, cfg.top_n_candidates).withColumn(model_col, F.lit(m))
-        cands = c if cands is None else cands.unionByName(c)
-    cands = materialize(cands)
+        seed_queries(store, resolved, m)  # build any missing feature tables before searching in parallel
+
+    def search(m):
+        return materialize(seed_candidates(store, resolved, m, cfg.top_n_candidates).withColumn(model_col, F.lit(m)))
+
+    # The searches are independent jobs; running them concurrently keeps all cores busy.
+    with ThreadPoolExecutor(max_workers=len(model_names)) as pool:
+        parts = list(pool.map(search, model_names))
+    cands = parts[0]
+    for c in parts[1:]:
+        cands = cands.unionByName(c)
     keys = ["query_id", model_col]
     scored = materialize(score_seed_candidates(store, requests, resolved, cands, cfg, models))
     picked = ranking.diversified_top_k(scored, store.item_attributes(), cfg, fill=True, keys=tuple(keys))
