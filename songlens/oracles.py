@@ -61,3 +61,134 @@ ORACLES = {
     "route_prompt": PROMPT_ROUTES,
     "daily_feedback_counts": DAILY_VOTE_COUNTS,
 }
+
+
+# White space as Python's str.isspace sees it (DuckDB's \s is ASCII only).
+_WS = r"\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+
+def _clean_text_sql(col: str) -> str:
+    """DuckDB expression cleaning lyrics: tags, case, links, non-letters, spaces, stop words."""
+    t = f"regexp_replace({col}, '(?i)\\[(chorus|verse|bridge|intro|outro|hook|pre-chorus|refrain)[^\\]\\n]*\\]', ' ', 'g')"
+    t = f"lower({t})"
+    t = f"regexp_replace({t}, '(http|www\\.)[^{_WS}]+', ' ', 'g')"
+    t = f"regexp_replace({t}, '[^a-z''{_WS}]', ' ', 'g')"
+    t = f"trim(regexp_replace({t}, '[{_WS}]+', ' ', 'g'))"
+    return (f"array_to_string(list_filter(string_split({t}, ' '), "
+            f"lambda w: w <> '' AND NOT list_contains(stops, w)), ' ')")
+
+
+_CATALOG_COLS = ("track_id, track_name, track_artist, track_popularity, track_album_id, track_album_name, "
+                 "track_album_release_date, playlist_name, playlist_id, playlist_genre, playlist_subgenre, lyrics, "
+                 "language, danceability, energy, loudness, speechiness, acousticness, instrumentalness, liveness, "
+                 "valence, tempo, key, mode")
+
+# The clean catalog: English rows with lyrics, cleaned text of 60+ characters, numbered in raw-column order.
+CLEAN_CATALOG = f"""
+WITH kept AS (
+  SELECT song_catalog.*, {_clean_text_sql('lyrics')} AS lyrics_clean
+  FROM song_catalog, (SELECT list(word) AS stops FROM stop_words) sw
+  WHERE lower(language) = 'en' AND lyrics IS NOT NULL),
+longer AS (SELECT * FROM kept WHERE length(lyrics_clean) >= 60),
+numbered AS (
+  SELECT *, (row_number() OVER (ORDER BY {', '.join(c.strip() + ' ASC NULLS FIRST' for c in _CATALOG_COLS.split(','))}) - 1)::BIGINT AS row_idx
+  FROM longer)
+SELECT track_id, track_name, track_artist,
+       CASE WHEN isnan(TRY_CAST(regexp_replace(track_popularity, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(regexp_replace(track_popularity, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS DOUBLE) END
+         AS track_popularity,
+       track_album_id, track_album_name, track_album_release_date, playlist_name, playlist_id, playlist_genre,
+       playlist_subgenre, lyrics, language, danceability, energy, loudness, speechiness, acousticness,
+       instrumentalness, liveness, valence, tempo, key, mode, lyrics_clean, row_idx
+FROM numbered
+"""
+
+# Each distinct raw lyric text with its cleaned form.
+CLEANED_LYRICS = f"""
+SELECT lyrics, {_clean_text_sql('lyrics')} AS lyrics_clean
+FROM (SELECT DISTINCT lyrics FROM song_catalog WHERE lyrics IS NOT NULL), (SELECT list(word) AS stops FROM stop_words) sw
+"""
+
+# Distinct words of each clean row's lyrics, sorted, with the set size.
+TOKEN_SETS = f"""
+WITH c AS ({CLEAN_CATALOG})
+SELECT row_idx, list_sort(list_distinct(list_filter(string_split(lyrics_clean, ' '), lambda w: w <> ''))) AS tokens,
+       len(list_distinct(list_filter(string_split(lyrics_clean, ' '), lambda w: w <> '')))::INT AS n_tokens
+FROM c
+"""
+
+# Playlists with at least five clean rows.
+ELIGIBLE_PLAYLISTS = f"""
+WITH c AS ({CLEAN_CATALOG})
+SELECT playlist_id AS group_value, count(*) AS n_rows FROM c WHERE playlist_id IS NOT NULL
+GROUP BY playlist_id HAVING count(*) >= 5
+"""
+
+# Most frequent genre per playlist (ties to the smallest; '' when no genre).
+PLAYLIST_MAJORITY_GENRE = f"""
+WITH c AS ({CLEAN_CATALOG}),
+counts AS (SELECT playlist_id, playlist_genre, count(*) AS n FROM c
+           WHERE playlist_id IS NOT NULL AND playlist_genre IS NOT NULL GROUP BY ALL),
+best AS (SELECT playlist_id, arg_min(playlist_genre, (-n, playlist_genre)) AS label FROM counts GROUP BY playlist_id)
+SELECT g.playlist_id AS group_value, coalesce(b.label, '') AS label
+FROM (SELECT DISTINCT playlist_id FROM c WHERE playlist_id IS NOT NULL) g LEFT JOIN best b USING (playlist_id)
+"""
+
+# Seeded MD5 split of playlists with two or more rows: 20% test, 10% val, rest train.
+PLAYLIST_SPLIT = f"""
+WITH c AS ({CLEAN_CATALOG}),
+g AS (SELECT playlist_id AS group_value FROM c WHERE playlist_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2),
+r AS (SELECT group_value, row_number() OVER (ORDER BY md5('42|' || group_value), group_value) - 1 AS p,
+             count(*) OVER () AS n FROM g)
+SELECT group_value, CASE WHEN p < floor(n * 0.2) THEN 'test' WHEN p < floor(n * 0.2) + floor(n * 0.1) THEN 'val'
+                         ELSE 'train' END AS split
+FROM r
+"""
+
+# Ordered track pairs sharing playlists, with the first track's playlist count.
+TRACK_PAIR_COUNTS = f"""
+WITH c AS ({CLEAN_CATALOG}),
+b AS (SELECT DISTINCT playlist_id, track_id FROM c WHERE playlist_id IS NOT NULL AND track_id IS NOT NULL),
+s AS (SELECT track_id, count(*) AS track_support FROM b GROUP BY track_id)
+SELECT x.track_id, y.track_id AS co_track_id, count(*) AS pair_count, any_value(s.track_support) AS track_support
+FROM b x JOIN b y ON x.playlist_id = y.playlist_id AND x.track_id <> y.track_id JOIN s ON s.track_id = x.track_id
+GROUP BY x.track_id, y.track_id
+"""
+
+# Each track's 50 most confident co-tracks.
+TOP_CO_TRACKS = f"""
+WITH p AS ({TRACK_PAIR_COUNTS}),
+r AS (SELECT track_id, co_track_id, pair_count / track_support AS confidence,
+             row_number() OVER (PARTITION BY track_id ORDER BY pair_count / track_support DESC, co_track_id) AS rule_rank
+      FROM p)
+SELECT track_id, co_track_id, confidence, rule_rank::INT AS rule_rank FROM r WHERE rule_rank <= 50
+"""
+
+# Exact median of each audio column, ignoring nulls and NaN.
+AUDIO_COLUMN_MEDIANS = f"""
+WITH c AS ({CLEAN_CATALOG}),
+long AS (UNPIVOT (SELECT danceability, energy, loudness, speechiness, acousticness, instrumentalness, liveness,
+                         valence, tempo, key, mode FROM c) ON COLUMNS(*) INTO NAME feature VALUE v)
+SELECT feature, quantile_cont(v, 0.5) FILTER (WHERE NOT isnan(v)) AS median FROM long GROUP BY feature
+"""
+
+# Distinct picker labels per genre with the first non-null track id.
+GENRE_LABELS = f"""
+WITH c AS ({CLEAN_CATALOG})
+SELECT playlist_genre AS genre, coalesce(track_name, '') || ' — ' || coalesce(track_artist, '') AS label,
+       arg_min(track_id, row_idx) FILTER (WHERE track_id IS NOT NULL) AS track_id
+FROM c WHERE playlist_genre IS NOT NULL GROUP BY 1, 2
+"""
+
+ORACLES.update({
+    "clean_catalog": CLEAN_CATALOG,
+    "clean_lyrics": CLEANED_LYRICS,
+    "token_sets": TOKEN_SETS,
+    "eligible_groups": ELIGIBLE_PLAYLISTS,
+    "majority_label": PLAYLIST_MAJORITY_GENRE,
+    "split_groups": PLAYLIST_SPLIT,
+    "cooccurrence_counts": TRACK_PAIR_COUNTS,
+    "association_rules": TOP_CO_TRACKS,
+    "audio_medians": AUDIO_COLUMN_MEDIANS,
+    "genre_catalog": GENRE_LABELS,
+})
