@@ -192,3 +192,40 @@ ORACLES.update({
     "audio_medians": AUDIO_COLUMN_MEDIANS,
     "genre_catalog": GENRE_LABELS,
 })
+
+_ROW_TERM_COUNTS = f"""
+c AS ({CLEAN_CATALOG}),
+toks AS (SELECT row_idx, regexp_extract_all(lyrics_clean, '[a-z0-9_]{{2,}}') AS t FROM c),
+terms AS (SELECT row_idx, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term
+          FROM toks),
+rc AS (SELECT row_idx, term, count(*) AS cnt FROM terms GROUP BY ALL),
+stats AS (SELECT term, count(*) AS df, sum(cnt) AS cf FROM rc GROUP BY term HAVING count(*) >= 2),
+top AS (SELECT * FROM stats ORDER BY cf DESC, term LIMIT 50000),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_id, df, cf::BIGINT AS cf,
+                 ln((1 + (SELECT count(*) FROM c)) / (1 + df)) + 1 AS idf FROM top)
+"""
+
+# Unigram and bigram vocabulary: df >= 2, top 50,000 by total count, smoothed idf.
+NGRAM_VOCABULARY = f"""
+WITH {_ROW_TERM_COUNTS}
+SELECT term, term_id, df, cf, idf FROM vocab
+"""
+
+# Raw vocabulary term counts per clean row.
+ROW_TERM_COUNTS = f"""
+WITH {_ROW_TERM_COUNTS}
+SELECT row_idx, term_id, cnt AS count FROM rc JOIN vocab USING (term)
+"""
+
+# Unit-length TF-IDF weights per clean row.
+ROW_TFIDF_WEIGHTS = f"""
+WITH {_ROW_TERM_COUNTS},
+raw AS (SELECT row_idx, term_id, cnt * idf AS w FROM rc JOIN vocab USING (term))
+SELECT row_idx, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY row_idx)) AS weight FROM raw
+"""
+
+ORACLES.update({
+    "ngram_vocabulary": NGRAM_VOCABULARY,
+    "bow_vectors": ROW_TERM_COUNTS,
+    "tfidf_vectors": ROW_TFIDF_WEIGHTS,
+})
