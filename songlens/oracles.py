@@ -229,3 +229,50 @@ ORACLES.update({
     "bow_vectors": ROW_TERM_COUNTS,
     "tfidf_vectors": ROW_TFIDF_WEIGHTS,
 })
+
+
+def _ws_trim(col: str) -> str:
+    return f"regexp_replace({col}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+_RESOLVED = f"""
+c AS ({CLEAN_CATALOG}),
+k AS (SELECT lower({_ws_trim('track_name')}) || ' — ' || lower({_ws_trim('track_artist')}) AS lookup_key,
+             min(row_idx) AS row_idx
+      FROM c WHERE track_name IS NOT NULL AND track_artist IS NOT NULL GROUP BY 1),
+r AS (SELECT query_id, any_value(seeds) AS seeds FROM seed_requests GROUP BY query_id),
+s AS (SELECT query_id, unnest(range(len(coalesce(seeds, []))))::INT AS seed_pos, unnest(coalesce(seeds, [])) AS seed
+      FROM r),
+resolved AS (SELECT query_id, seed_pos, seed, k.row_idx FROM s JOIN k ON lower({_ws_trim('seed')}) = k.lookup_key)
+"""
+
+# Seed labels resolved to the first clean row with the same trimmed, lower-cased key.
+RESOLVED_SEEDS = f"""
+WITH {_RESOLVED}
+SELECT query_id, seed_pos, seed, row_idx FROM resolved
+"""
+
+# Requests that cannot be answered: no seed resolves, or a blank prompt.
+UNANSWERABLE_REQUESTS = f"""
+WITH {_RESOLVED}
+SELECT DISTINCT query_id, 'seed' AS kind, 'no_valid_seed' AS reason FROM seed_requests
+WHERE query_id NOT IN (SELECT query_id FROM resolved)
+UNION ALL
+SELECT DISTINCT query_id, 'prompt' AS kind, 'empty_prompt' AS reason FROM prompt_requests
+WHERE query_text IS NULL OR NOT regexp_matches(query_text, '[^{_WS}]')
+"""
+
+# Union of the resolved seeds' word sets per request.
+SEED_WORD_UNION = f"""
+WITH {_RESOLVED},
+w AS (SELECT query_id, unnest(list_filter(string_split(lyrics_clean, ' '), lambda x: x <> '')) AS word
+      FROM resolved JOIN c USING (row_idx))
+SELECT query_id, list_sort(list_distinct(list(word))) AS tokens, len(list_distinct(list(word)))::INT AS n_tokens
+FROM w GROUP BY query_id
+"""
+
+ORACLES.update({
+    "resolve_seeds": RESOLVED_SEEDS,
+    "request_rejects": UNANSWERABLE_REQUESTS,
+    "seed_token_union": SEED_WORD_UNION,
+})
