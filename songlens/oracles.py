@@ -235,8 +235,7 @@ def _ws_trim(col: str) -> str:
     return f"regexp_replace({col}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
 
 
-_RESOLVED = f"""
-c AS ({CLEAN_CATALOG}),
+_RESOLVED_BODY = f"""
 k AS (SELECT lower({_ws_trim('track_name')}) || ' — ' || lower({_ws_trim('track_artist')}) AS lookup_key,
              min(row_idx) AS row_idx
       FROM c WHERE track_name IS NOT NULL AND track_artist IS NOT NULL GROUP BY 1),
@@ -246,6 +245,11 @@ s AS (SELECT query_id, unnest(range(len(coalesce(seeds, []))))::INT AS seed_pos,
 resolved AS (SELECT query_id, seed_pos, seed, k.row_idx FROM s JOIN k ON lower({_ws_trim('seed')}) = k.lookup_key)
 """
 
+_RESOLVED = f"""
+c AS ({CLEAN_CATALOG}),
+{_RESOLVED_BODY}
+"""
+
 # Seed labels resolved to the first clean row with the same trimmed, lower-cased key.
 RESOLVED_SEEDS = f"""
 WITH {_RESOLVED}
@@ -276,3 +280,41 @@ ORACLES.update({
     "request_rejects": UNANSWERABLE_REQUESTS,
     "seed_token_union": SEED_WORD_UNION,
 })
+
+
+_TFIDF_AND_SEEDS = f"""
+{_ROW_TERM_COUNTS},
+rawt AS (SELECT row_idx, term_id, cnt * idf AS w FROM rc JOIN vocab USING (term)),
+tf AS (SELECT row_idx, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY row_idx)) AS weight FROM rawt),
+{_RESOLVED_BODY},
+nseeds AS (SELECT query_id, count(*) AS n FROM resolved GROUP BY query_id),
+prof AS (SELECT query_id, term_id, sum(weight) / any_value(n) AS weight
+         FROM resolved JOIN tf USING (row_idx) JOIN nseeds USING (query_id) GROUP BY query_id, term_id)
+"""
+
+# Mean TF-IDF vector of each request's resolved seeds.
+SEED_TFIDF_PROFILES = f"""
+WITH {_TFIDF_AND_SEEDS}
+SELECT query_id, term_id, weight FROM prof WHERE weight <> 0
+"""
+
+# Top 200 clean rows per request by cosine with the seed TF-IDF profile (ties by row_idx).
+SEED_TFIDF_NEIGHBOURS = f"""
+WITH {_TFIDF_AND_SEEDS},
+pn AS (SELECT query_id, sqrt(sum(weight * weight)) AS n FROM prof GROUP BY query_id),
+rn AS (SELECT row_idx, sqrt(sum(weight * weight)) AS n FROM tf GROUP BY row_idx),
+dots AS (SELECT query_id, row_idx, sum(p.weight * t.weight) AS d FROM prof p JOIN tf t USING (term_id) GROUP BY ALL),
+pairs AS (SELECT q.query_id, c.row_idx FROM (SELECT DISTINCT query_id FROM resolved) q, c),
+sims AS (SELECT query_id, row_idx,
+                CASE WHEN coalesce(pn.n, 0) = 0 OR coalesce(rn.n, 0) = 0 THEN 0.0
+                     ELSE coalesce(d, 0.0) / (pn.n * rn.n) END AS text_sim
+         FROM pairs LEFT JOIN dots USING (query_id, row_idx) LEFT JOIN pn USING (query_id) LEFT JOIN rn USING (row_idx)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(text_sim, 12) DESC, row_idx) AS cand_rank
+           FROM sims)
+SELECT query_id, row_idx, text_sim, cand_rank::INT AS cand_rank FROM ranked WHERE cand_rank <= 200
+"""
+
+ORACLES.update({
+    "seed_tfidf_profiles": SEED_TFIDF_PROFILES,
+    "knn_tfidf": SEED_TFIDF_NEIGHBOURS,
+})
