@@ -74,9 +74,14 @@ def calibration(normalized: DataFrame, votes: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("vote") == -1, F.col("norm_score"))).alias("mean_disliked"))
 
 
+def utc_day(ts) -> F.Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """Per UTC day of vote time: likes, dislikes and distinct voting requests (batch form)."""
-    v = valid_votes(distinct_events(events)).withColumn("day", F.to_date("ts"))
+    v = valid_votes(distinct_events(events)).withColumn("day", utc_day(F.col("ts")))
     return v.groupBy("day").agg(F.count_if(F.col("vote") == 1).alias("likes"),
                                 F.count_if(F.col("vote") == -1).alias("dislikes"),
                                 F.count_distinct("query_id").alias("n_requests"))

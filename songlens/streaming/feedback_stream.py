@@ -81,13 +81,13 @@ def daily_counts_query(store: FeatureStore, data_dir: str, root: str, max_files_
         newest = seen.select("ts").unionByName(fresh.select("ts")).agg(F.max("ts")).first()[0]
         horizon = F.lit(newest) - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")
         seen_next = seen.unionByName(fresh.select("event_id", "ts")).where(F.col("ts") >= horizon)
-        counted = (fb.valid_votes(fresh).withColumn("day", F.to_date("ts"))
+        counted = (fb.valid_votes(fresh).withColumn("day", fb.utc_day(F.col("ts")))
                    .groupBy("day", "query_id").agg(F.count_if(F.col("vote") == 1).alias("likes"),
                                                    F.count_if(F.col("vote") == -1).alias("dislikes")))
         day_req_next = (per_day_req.unionByName(counted).groupBy("day", "query_id")
                         .agg(F.sum("likes").cast("long").alias("likes"), F.sum("dislikes").cast("long").alias("dislikes")))
         day_req_next = day_req_next.checkpoint(eager=True)
-        closed_before = F.to_date(horizon) - F.lit(1)
+        closed_before = fb.utc_day(horizon) - F.lit(1)
         closing = (day_req_next.where(F.col("day") <= closed_before).join(emitted, "day", "left_anti")
                    .groupBy("day").agg(F.sum("likes").cast("long").alias("likes"),
                                        F.sum("dislikes").cast("long").alias("dislikes"),
