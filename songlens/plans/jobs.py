@@ -95,8 +95,7 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_word_vectors": st.doc_word_vectors, "audio_clusters": st.clusters,
         "isolation_outliers": st.outliers, "cooccurrence": st.cooccurrence, "association_rules": st.rules,
     }
-    rows = [(name, st.path(name if name not in ("audio_clusters", "isolation_outliers") else name),
-             build().count()) for name, build in tables.items()]
+    rows = [(name, st.path(name), build().count()) for name, build in tables.items()]
     return spark.createDataFrame(rows, "table string, path string, n_rows long")
 
 

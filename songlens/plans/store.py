@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,10 @@ class FeatureStore:
         self.location = location
         self._paths: dict[str, str] = {}
         self._values: dict[str, object] = {}
+        # Jobs may build tables from several driver threads: one lock per table name,
+        # so a thread builds a table once while others wait only for that table.
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.RLock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "FeatureStore":
@@ -54,23 +59,29 @@ class FeatureStore:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _name_lock(self, name: str) -> threading.RLock:
+        with self._guard:
+            return self._locks.setdefault(name, threading.RLock())
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
     def materialize(self, name: str, build) -> DataFrame:
         """Write ``build()`` once as ``name`` and return the table read back."""
-        if name not in self._paths:
-            df = build()
-            # Each table is written once per store; an existing folder is never replaced.
-            df.write.mode("errorifexists").parquet(self.path(name))
-            self._paths[name] = self.path(name)
+        with self._name_lock("table:" + name):
+            if name not in self._paths:
+                df = build()
+                # Each table is written once per store; an existing folder is never replaced.
+                df.write.mode("errorifexists").parquet(self.path(name))
+                self._paths[name] = self.path(name)
         return self.spark.read.parquet(self._paths[name])
 
     def value(self, name: str, compute):
         """A computed value (model state or a materialized result) kept for the session's later jobs."""
-        if name not in self._values:
-            self._values[name] = compute()
-        return self._values[name]
+        with self._name_lock("value:" + name):
+            if name not in self._values:
+                self._values[name] = compute()
+            return self._values[name]
 
     # -- catalog --------------------------------------------------------------
     def stop_words(self) -> list[str]:
