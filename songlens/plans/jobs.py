@@ -299,7 +299,9 @@ def recommend_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
     lists = rec.tournament_lists(st, _seeds(st), TOURNAMENT_CONFIG, _trained(st))
-    return save_table(st, rec.tournament_scoreboard(st, _seeds(st), lists), "seed_tournament")
+    board = rec.tournament_scoreboard(st, _seeds(st), lists)
+    return save_table(st, board.repartition("query_id").sortWithinPartitions("query_id", "model_rank"),
+                      "seed_tournament")
 
 
 def offline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

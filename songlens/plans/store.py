@@ -222,4 +222,6 @@ class FeatureStore:
 
     def rules(self) -> DataFrame:
         from songlens.operators import rules
-        return self.materialize("association_rules", lambda: rules.association_rules(self.cooccurrence()))
+        # Saved keyed by track_id: one track's rules sit together, in rank order.
+        return self.materialize("association_rules", lambda: rules.association_rules(self.cooccurrence())
+                                .repartition("track_id").sortWithinPartitions("track_id", "rule_rank"))
