@@ -318,3 +318,59 @@ ORACLES.update({
     "seed_tfidf_profiles": SEED_TFIDF_PROFILES,
     "knn_tfidf": SEED_TFIDF_NEIGHBOURS,
 })
+
+_CURRENT_VECTORS = f"""
+valid AS (SELECT * FROM lyric_embeddings
+          WHERE embedding IS NOT NULL AND len(embedding) = 64
+            AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+            AND list_bool_or(list_transform(embedding, lambda x: x <> 0))),
+cur AS (SELECT track_id, arg_max(embedding, (encoded_at, encoder)) AS e FROM valid GROUP BY track_id),
+unit AS (SELECT track_id, list_transform(e, lambda x: CAST(x::DOUBLE / sqrt(list_sum(list_transform(e, lambda y: y::DOUBLE * y::DOUBLE))) AS FLOAT)) AS embedding
+         FROM cur),
+vec AS (SELECT c.row_idx, coalesce(u.embedding, list_transform(range(64), lambda i: 0::FLOAT)) AS embedding,
+               u.embedding IS NOT NULL AS has_vector
+        FROM c LEFT JOIN unit u USING (track_id))
+"""
+
+# Each clean row's latest valid lyric vector (unit length), or zeros.
+CURRENT_LYRIC_VECTORS = f"""
+WITH c AS ({CLEAN_CATALOG}), {_CURRENT_VECTORS}
+SELECT row_idx, embedding, has_vector FROM vec
+"""
+
+# Top 200 clean rows per request by cosine with the mean seed lyric vector (ties by row_idx).
+SEED_VECTOR_NEIGHBOURS = f"""
+WITH c AS ({CLEAN_CATALOG}), {_CURRENT_VECTORS}, {_RESOLVED_BODY},
+elems AS (SELECT query_id, unnest(range(64)) AS i, unnest(embedding) AS x FROM resolved JOIN vec USING (row_idx)),
+means AS (SELECT query_id, i, avg(x::DOUBLE) AS m FROM elems GROUP BY query_id, i),
+prof AS (SELECT query_id, list(m ORDER BY i) AS p FROM means GROUP BY query_id),
+sims AS (SELECT query_id, row_idx,
+                CASE WHEN list_dot_product(p, p) = 0 OR list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[]) = 0 THEN 0.0
+                     ELSE list_dot_product(p, embedding::DOUBLE[]) /
+                          (sqrt(list_dot_product(p, p)) * sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[]))) END
+                  AS text_sim
+         FROM prof, vec),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(text_sim, 12) DESC, row_idx) AS cand_rank
+           FROM sims)
+SELECT query_id, row_idx, text_sim, cand_rank::INT AS cand_rank FROM ranked WHERE cand_rank <= 200
+"""
+
+# Top 200 clean rows per request by word-set Jaccard with the seeds' word union (ties by row_idx).
+SEED_WORDSET_NEIGHBOURS = f"""
+WITH c AS ({CLEAN_CATALOG}), {_RESOLVED_BODY},
+rows_w AS (SELECT row_idx, list_distinct(list_filter(string_split(lyrics_clean, ' '), lambda x: x <> '')) AS w FROM c),
+u AS (SELECT query_id, list_distinct(flatten(list(w))) AS uw FROM resolved JOIN rows_w USING (row_idx) GROUP BY query_id),
+sims AS (SELECT query_id, row_idx,
+                CASE WHEN len(list_distinct(uw || w)) = 0 THEN 0.0
+                     ELSE len(list_intersect(uw, w))::DOUBLE / len(list_distinct(uw || w)) END AS text_sim
+         FROM u, rows_w),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(text_sim, 12) DESC, row_idx) AS cand_rank
+           FROM sims)
+SELECT query_id, row_idx, text_sim, cand_rank::INT AS cand_rank FROM ranked WHERE cand_rank <= 200
+"""
+
+ORACLES.update({
+    "current_lyric_vectors": CURRENT_LYRIC_VECTORS,
+    "knn_dense_cosine": SEED_VECTOR_NEIGHBOURS,
+    "knn_jaccard": SEED_WORDSET_NEIGHBOURS,
+})

@@ -23,6 +23,8 @@ def _duck(folder):
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(round(x, 6) if isinstance(x, float) else x for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
