@@ -374,3 +374,19 @@ ORACLES.update({
     "knn_dense_cosine": SEED_VECTOR_NEIGHBOURS,
     "knn_jaccard": SEED_WORDSET_NEIGHBOURS,
 })
+
+_AUDIO = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness",
+          "valence", "tempo", "key", "mode"]
+
+# Median-filled, z-scored audio vector of each clean row (population deviation, 1 when constant).
+AUDIO_ZSCORES = f"""
+WITH c AS ({CLEAN_CATALOG}),
+med AS (SELECT {', '.join(f'quantile_cont({a}, 0.5) FILTER (WHERE NOT isnan({a})) AS m_{a}' for a in _AUDIO)} FROM c),
+f AS (SELECT row_idx, {', '.join(f'CASE WHEN {a} IS NULL OR isnan({a}) THEN m_{a} ELSE {a} END AS {a}' for a in _AUDIO)}
+      FROM c, med),
+st AS (SELECT {', '.join(f'avg({a}) AS a_{a}, stddev_pop({a}) AS s_{a}' for a in _AUDIO)} FROM f)
+SELECT row_idx, [{', '.join(f'({a} - a_{a}) / CASE WHEN s_{a} = 0 THEN 1 ELSE s_{a} END' for a in _AUDIO)}] AS audio
+FROM f, st
+"""
+
+ORACLES["audio_zscores"] = AUDIO_ZSCORES
