@@ -390,3 +390,42 @@ FROM f, st
 """
 
 ORACLES["audio_zscores"] = AUDIO_ZSCORES
+
+# The 200 most confident rules overall.
+TOP_RULES = f"""
+WITH r AS ({TOP_CO_TRACKS})
+SELECT track_id, co_track_id, confidence FROM r ORDER BY confidence DESC, track_id, co_track_id LIMIT 200
+"""
+
+# Each genre's four most popular distinct picker labels (nulls last, ties by row_idx).
+POPULAR_LABELS = f"""
+WITH c AS ({CLEAN_CATALOG}),
+l AS (SELECT playlist_genre AS genre, coalesce(track_name, '') || ' — ' || coalesce(track_artist, '') AS label,
+             row_idx, track_popularity FROM c WHERE playlist_genre IS NOT NULL),
+firsts AS (SELECT genre, label, arg_min(track_popularity, (track_popularity IS NULL, -coalesce(track_popularity, 0), row_idx)) AS popularity,
+                  min((track_popularity IS NULL, -coalesce(track_popularity, 0), row_idx)) AS k
+           FROM l GROUP BY genre, label),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY k) AS pos FROM firsts)
+SELECT genre, pos::INT AS pos, label, popularity FROM ranked WHERE pos <= 4
+"""
+
+# Each valid prompt's unit-length TF-IDF weights over the catalog vocabulary.
+PROMPT_TFIDF_WEIGHTS = f"""
+WITH {_ROW_TERM_COUNTS},
+p AS (SELECT query_id, any_value(query_text) AS query_text FROM prompt_requests GROUP BY query_id),
+pc AS (SELECT query_id, {_clean_text_sql('query_text')} AS pclean
+       FROM p, (SELECT list(word) AS stops FROM stop_words) sw
+       WHERE query_text IS NOT NULL AND regexp_matches(query_text, '[^{_WS}]')),
+pt AS (SELECT query_id, regexp_extract_all(pclean, '[a-z0-9_]{{2,}}') AS t FROM pc),
+pterms AS (SELECT query_id, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term
+           FROM pt),
+pcnt AS (SELECT query_id, term, count(*) AS cnt FROM pterms GROUP BY ALL),
+pw AS (SELECT query_id, term_id, cnt * idf AS w FROM pcnt JOIN vocab USING (term))
+SELECT query_id, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY query_id)) AS weight FROM pw
+"""
+
+ORACLES.update({
+    "top_rules": TOP_RULES,
+    "popular_per_genre": POPULAR_LABELS,
+    "prompt_tfidf_vectors": PROMPT_TFIDF_WEIGHTS,
+})
