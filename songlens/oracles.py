@@ -429,3 +429,44 @@ ORACLES.update({
     "popular_per_genre": POPULAR_LABELS,
     "prompt_tfidf_vectors": PROMPT_TFIDF_WEIGHTS,
 })
+
+# Top 200 clean rows per request by cosine with the mean seed term-count vector (ties by row_idx).
+SEED_COUNT_NEIGHBOURS = f"""
+WITH {_ROW_TERM_COUNTS},
+bow AS (SELECT row_idx, term_id, cnt::DOUBLE AS weight FROM rc JOIN vocab USING (term)),
+{_RESOLVED_BODY},
+nseeds AS (SELECT query_id, count(*) AS n FROM resolved GROUP BY query_id),
+prof AS (SELECT query_id, term_id, sum(weight) / any_value(n) AS weight
+         FROM resolved JOIN bow USING (row_idx) JOIN nseeds USING (query_id) GROUP BY query_id, term_id),
+pn AS (SELECT query_id, sqrt(sum(weight * weight)) AS n FROM prof GROUP BY query_id),
+rn AS (SELECT row_idx, sqrt(sum(weight * weight)) AS n FROM bow GROUP BY row_idx),
+dots AS (SELECT query_id, row_idx, sum(p.weight * t.weight) AS d FROM prof p JOIN bow t USING (term_id) GROUP BY ALL),
+pairs AS (SELECT q.query_id, c.row_idx FROM (SELECT DISTINCT query_id FROM resolved) q, c),
+sims AS (SELECT query_id, row_idx,
+                CASE WHEN coalesce(pn.n, 0) = 0 OR coalesce(rn.n, 0) = 0 THEN 0.0
+                     ELSE coalesce(d, 0.0) / (pn.n * rn.n) END AS text_sim
+         FROM pairs LEFT JOIN dots USING (query_id, row_idx) LEFT JOIN pn USING (query_id) LEFT JOIN rn USING (row_idx)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(text_sim, 12) DESC, row_idx) AS cand_rank
+           FROM sims)
+SELECT query_id, row_idx, text_sim, cand_rank::INT AS cand_rank FROM ranked WHERE cand_rank <= 200
+"""
+
+# Top 200 clean rows per request by 1 / (1 + Euclidean distance) to the mean seed lyric vector.
+SEED_VECTOR_DISTANCE_NEIGHBOURS = f"""
+WITH c AS ({CLEAN_CATALOG}), {_CURRENT_VECTORS}, {_RESOLVED_BODY},
+elems AS (SELECT query_id, unnest(range(64)) AS i, unnest(embedding) AS x FROM resolved JOIN vec USING (row_idx)),
+means AS (SELECT query_id, i, avg(x::DOUBLE) AS m FROM elems GROUP BY query_id, i),
+prof AS (SELECT query_id, list(m ORDER BY i) AS p FROM means GROUP BY query_id),
+sims AS (SELECT query_id, row_idx,
+                1.0 / (1.0 + sqrt(list_sum(list_transform(range(64), lambda i: (p[i + 1] - embedding[i + 1]::DOUBLE) ** 2))))
+                  AS text_sim
+         FROM prof, vec),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(text_sim, 12) DESC, row_idx) AS cand_rank
+           FROM sims)
+SELECT query_id, row_idx, text_sim, cand_rank::INT AS cand_rank FROM ranked WHERE cand_rank <= 200
+"""
+
+ORACLES.update({
+    "knn_bow": SEED_COUNT_NEIGHBOURS,
+    "knn_dense_euclidean": SEED_VECTOR_DISTANCE_NEIGHBOURS,
+})
