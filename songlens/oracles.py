@@ -470,3 +470,37 @@ ORACLES.update({
     "knn_bow": SEED_COUNT_NEIGHBOURS,
     "knn_dense_euclidean": SEED_VECTOR_DISTANCE_NEIGHBOURS,
 })
+
+_SEED_AUDIO_PROFILES = f"""
+z AS ({AUDIO_ZSCORES}),
+r AS ({RESOLVED_SEEDS}),
+ael AS (SELECT query_id, unnest(range(11)) AS i, unnest(audio) AS x FROM r JOIN z USING (row_idx)),
+ame AS (SELECT query_id, i, avg(x) AS m FROM ael GROUP BY query_id, i),
+ap AS (SELECT query_id, list(m ORDER BY i) AS p FROM ame GROUP BY query_id)
+"""
+
+# Audio cosine of each sentence-vector candidate with its request's mean seed audio vector.
+CANDIDATE_AUDIO_SIMILARITY = f"""
+WITH k AS ({SEED_VECTOR_NEIGHBOURS}), {_SEED_AUDIO_PROFILES}
+SELECT k.query_id, k.row_idx,
+       CASE WHEN list_dot_product(p, p) = 0 OR list_dot_product(audio, audio) = 0 THEN 0.0
+            ELSE list_dot_product(p, audio) / (sqrt(list_dot_product(p, p)) * sqrt(list_dot_product(audio, audio))) END
+         AS audio_sim
+FROM k JOIN ap USING (query_id) JOIN z USING (row_idx)
+"""
+
+# Mean seed lyric vector and mean seed audio vector of each request.
+SEED_DENSE_PROFILES = f"""
+WITH {_SEED_AUDIO_PROFILES},
+v AS ({CURRENT_LYRIC_VECTORS}),
+tel AS (SELECT query_id, unnest(range(64)) AS i, unnest(embedding) AS x FROM r JOIN v USING (row_idx)),
+tme AS (SELECT query_id, i, avg(x::DOUBLE) AS m FROM tel GROUP BY query_id, i),
+tp AS (SELECT query_id, list(m ORDER BY i) AS text_profile FROM tme GROUP BY query_id),
+n AS (SELECT query_id, count(*)::INT AS n_seeds FROM r GROUP BY query_id)
+SELECT query_id, n_seeds, text_profile, p AS audio_profile FROM n JOIN tp USING (query_id) JOIN ap USING (query_id)
+"""
+
+ORACLES.update({
+    "audio_similarity": CANDIDATE_AUDIO_SIMILARITY,
+    "seed_dense_profiles": SEED_DENSE_PROFILES,
+})
