@@ -504,3 +504,25 @@ ORACLES.update({
     "audio_similarity": CANDIDATE_AUDIO_SIMILARITY,
     "seed_dense_profiles": SEED_DENSE_PROFILES,
 })
+
+# Text weight per request from seed coherence: squared length of the mean unit vector, lyrics vs audio.
+SEED_COHERENCE_ALPHA = f"""
+WITH {_SEED_AUDIO_PROFILES},
+v AS ({CURRENT_LYRIC_VECTORS}),
+tu AS (SELECT query_id, embedding, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS nrm
+       FROM r JOIN v USING (row_idx)),
+tel AS (SELECT query_id, nrm, unnest(range(64)) AS i, unnest(embedding) AS x FROM tu),
+tme AS (SELECT query_id, i, avg(CASE WHEN nrm = 0 THEN 0.0 ELSE x::DOUBLE / nrm END) AS m FROM tel GROUP BY query_id, i),
+tc AS (SELECT query_id, sum(m * m) AS t FROM tme GROUP BY query_id),
+au AS (SELECT query_id, audio, sqrt(list_dot_product(audio, audio)) AS nrm FROM r JOIN z USING (row_idx)),
+ael2 AS (SELECT query_id, nrm, unnest(range(11)) AS i, unnest(audio) AS x FROM au),
+ame2 AS (SELECT query_id, i, avg(CASE WHEN nrm = 0 THEN 0.0 ELSE x / nrm END) AS m FROM ael2 GROUP BY query_id, i),
+ac AS (SELECT query_id, sum(m * m) AS a FROM ame2 GROUP BY query_id),
+n AS (SELECT query_id, count(*) AS n FROM r GROUP BY query_id)
+SELECT query_id,
+       CASE WHEN n < 2 OR t + a <= 0 THEN 0.8 ELSE least(0.9, greatest(0.2, t / (t + a))) END AS alpha,
+       t AS text_coherence, a AS audio_coherence
+FROM n JOIN tc USING (query_id) JOIN ac USING (query_id)
+"""
+
+ORACLES["auto_alpha"] = SEED_COHERENCE_ALPHA
