@@ -526,3 +526,46 @@ FROM n JOIN tc USING (query_id) JOIN ac USING (query_id)
 """
 
 ORACLES["auto_alpha"] = SEED_COHERENCE_ALPHA
+
+
+def _canonical_sql(name: str, artist: str) -> str:
+    """DuckDB canonical key of a title and artist (word boundaries are ASCII in DuckDB)."""
+    t = f"regexp_replace(lower({name}), '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+    t = f"regexp_replace({t}, '\\([^)\\n]*\\)|\\[[^\\]\\n]*\\]', ' ', 'g')"
+    t = f"regexp_replace({t}, '[{_WS}]*-[^\\n]*$', ' ')"
+    t = f"regexp_replace({t}, '\\b(remaster(ed)?|mix|version|edit|mono|stereo|live|feat|featuring)\\b', ' ', 'g')"
+    t = f"regexp_replace({t}, '[^a-z0-9{_WS}]', ' ', 'g')"
+    t = f"regexp_replace(regexp_replace({t}, '[{_WS}]+', ' ', 'g'), '^ | $', '', 'g')"
+    a = f"regexp_replace(lower({artist}), '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+    a = f"regexp_replace(regexp_replace({a}, '\\b(feat|featuring)\\b[^\\n]*$', ' '), '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+    a = f"regexp_replace({a}, '[^a-z0-9{_WS}]', ' ', 'g')"
+    a = f"regexp_replace(regexp_replace({a}, '[{_WS}]+', ' ', 'g'), '^ | $', '', 'g')"
+    return f"{t} || '|' || {a}"
+
+
+# Display label, lookup key and canonical key of each clean row.
+TRACK_KEYS = f"""
+WITH c AS ({CLEAN_CATALOG})
+SELECT row_idx,
+       CASE WHEN track_name IS NULL OR track_artist IS NULL THEN NULL ELSE track_name || ' — ' || track_artist END AS label,
+       CASE WHEN track_name IS NULL OR track_artist IS NULL THEN NULL
+            ELSE lower({_ws_trim('track_name')}) || ' — ' || lower({_ws_trim('track_artist')}) END AS lookup_key,
+       CASE WHEN track_name IS NULL OR track_artist IS NULL THEN NULL
+            ELSE {_canonical_sql('track_name', 'track_artist')} END AS canonical_key
+FROM c
+"""
+
+ORACLES["track_keys"] = TRACK_KEYS
+
+# Sentence-vector candidates minus rows that are, or share a key or trimmed track id with, a resolved seed.
+CANDIDATES_WITHOUT_SEEDS = f"""
+WITH k AS ({SEED_VECTOR_NEIGHBOURS}), r AS ({RESOLVED_SEEDS}), tk AS ({TRACK_KEYS}), c AS ({CLEAN_CATALOG}),
+keyed AS (SELECT tk.*, nullif({_ws_trim('c.track_id')}, '') AS tid FROM tk JOIN c USING (row_idx)),
+sk AS (SELECT r.query_id, keyed.* FROM r JOIN keyed USING (row_idx))
+SELECT k.query_id, k.row_idx, k.text_sim, k.cand_rank
+FROM k JOIN keyed x USING (row_idx)
+WHERE NOT EXISTS (SELECT 1 FROM sk WHERE sk.query_id = k.query_id AND (sk.row_idx = k.row_idx
+      OR sk.lookup_key = x.lookup_key OR sk.canonical_key = x.canonical_key OR sk.tid = x.tid))
+"""
+
+ORACLES["exclude_seeds"] = CANDIDATES_WITHOUT_SEEDS
