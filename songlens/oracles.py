@@ -569,3 +569,36 @@ WHERE NOT EXISTS (SELECT 1 FROM sk WHERE sk.query_id = k.query_id AND (sk.row_id
 """
 
 ORACLES["exclude_seeds"] = CANDIDATES_WITHOUT_SEEDS
+
+# Strongest rule confidence from any resolved seed's track to each co-track.
+SEED_RULE_SCORES = f"""
+WITH r AS ({RESOLVED_SEEDS}), c AS ({CLEAN_CATALOG}), rules AS ({TOP_CO_TRACKS})
+SELECT r.query_id, rules.co_track_id, max(rules.confidence) AS confidence
+FROM r JOIN c USING (row_idx) JOIN rules ON rules.track_id = c.track_id
+GROUP BY r.query_id, rules.co_track_id
+"""
+
+# TF-IDF cosine and word-set Jaccard of every pair of resolved seed positions of a request.
+SEED_PAIR_SIMILARITY = f"""
+WITH r AS ({RESOLVED_SEEDS}), tf AS ({ROW_TFIDF_WEIGHTS}), c AS ({CLEAN_CATALOG}),
+w AS (SELECT row_idx, list_distinct(list_filter(string_split(lyrics_clean, ' '), lambda x: x <> '')) AS ws FROM c),
+n AS (SELECT row_idx, sqrt(sum(weight * weight)) AS nrm FROM tf GROUP BY row_idx),
+pairs AS (SELECT a.query_id, a.seed_pos AS pos_a, b.seed_pos AS pos_b, a.row_idx AS row_a, b.row_idx AS row_b
+          FROM r a JOIN r b ON a.query_id = b.query_id AND a.seed_pos < b.seed_pos),
+dots AS (SELECT p.query_id, p.pos_a, p.pos_b, sum(ta.weight * tb.weight) AS d
+         FROM pairs p JOIN tf ta ON ta.row_idx = p.row_a JOIN tf tb ON tb.row_idx = p.row_b AND tb.term_id = ta.term_id
+         GROUP BY ALL)
+SELECT p.query_id, p.pos_a, p.pos_b, p.row_a, p.row_b,
+       CASE WHEN coalesce(na.nrm, 0) * coalesce(nb.nrm, 0) = 0 THEN 0.0 ELSE coalesce(d.d, 0.0) / (na.nrm * nb.nrm) END
+         AS tfidf_cosine,
+       CASE WHEN len(list_distinct(wa.ws || wb.ws)) = 0 THEN 0.0
+            ELSE len(list_intersect(wa.ws, wb.ws))::DOUBLE / len(list_distinct(wa.ws || wb.ws)) END AS jaccard
+FROM pairs p LEFT JOIN dots d USING (query_id, pos_a, pos_b)
+LEFT JOIN n na ON na.row_idx = p.row_a LEFT JOIN n nb ON nb.row_idx = p.row_b
+JOIN w wa ON wa.row_idx = p.row_a JOIN w wb ON wb.row_idx = p.row_b
+"""
+
+ORACLES.update({
+    "seed_association_scores": SEED_RULE_SCORES,
+    "pair_similarity": SEED_PAIR_SIMILARITY,
+})
