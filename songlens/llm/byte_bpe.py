@@ -101,3 +101,14 @@ def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "tokens.ids", into: str
         return pa.array([bpe.decode(row.as_py() or []) for row in rows], pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(decode, "binary").asNondeterministic()(F.col(ids)))
+
+
+def count_tokens(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "n_tokens") -> DataFrame:
+    """Add the number of tokens of each text, 0 for null."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def count(texts: pa.Array) -> pa.Array:
+        bpe = tokenizer(shared.value)
+        return pa.array([len(bpe.encode(value.as_py() or "")) for value in texts], pa.int64())
+
+    return docs.withColumn(into, F.arrow_udf(count, "long").asNondeterministic()(F.col(text)))

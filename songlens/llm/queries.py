@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlens.llm import byte_bpe, decontamination, language_id, quality, toxicity, warc
+from songlens.llm import byte_bpe, decontamination, language_id, near_duplicates, ngram_model, quality, token_rollups, toxicity, warc
 from songlens.llm.tables import new_folder, read_table
 
 
@@ -72,3 +72,38 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path, date=f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document the smallest id of its group of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def score_documents_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document with an n-gram model of all documents but every tenth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
+    model = ngram_model.fit_ngram_model(docs.where(~held_out))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "lm.base_score", "lm.score")
+
+
+def roll_up_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals after three batches: all documents, those labelled as poor withdrawn, other languages counted anew.
+
+    The third batch counts documents that are not English with the tokenizer for
+    many languages, which moves them to that tokenizer's totals.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    poor = read_table(spark, folder, "labels").where("quality = 0").select("doc_id").distinct()
+
+    def counted(rows: DataFrame, tokenizer: str, revision: int) -> DataFrame:
+        return byte_bpe.count_tokens(rows, tokenizer_ranks(tokenizer)).select(
+            "doc_id", F.lit(revision).alias("revision"), "source", "lang", F.lit(tokenizer).alias("tokenizer"), "n_tokens")
+
+    store = token_rollups.TokenRollups(spark)
+    store.commit("load", counted(docs, "byte_bpe_50k", 1))
+    store.commit("withdraw", store.counts().join(poor, "doc_id", "left_semi").withColumns({"revision": F.lit(2), "n_tokens": F.lit(None).cast("long")}))
+    current = store.counts().where("n_tokens IS NOT NULL").select("doc_id")
+    store.commit("recount", counted(docs.where("lang <> 'en'"), "byte_bpe_multi_50k", 3).join(current, "doc_id", "left_semi"))
+    return store.totals()
