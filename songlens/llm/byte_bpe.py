@@ -8,11 +8,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
+from songlens.llm.tables import with_column_in_parts
+
 # White space as Unicode defines it; the regex module's own \s also takes four control characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = regex.compile(
@@ -34,6 +37,8 @@ class ByteBpe:
         self.vocabulary = {self._mapped(token): rank for token, rank in ranks.items()}
         to_byte = {char: byte for byte, char in self.characters.items()}
         self.tokens = {rank: bytes(to_byte[c] for c in token) for token, rank in self.vocabulary.items()}
+        self.sizes = np.zeros(max(self.tokens, default=0) + 1, np.int32)
+        self.sizes[list(self.tokens)] = list(map(len, self.tokens.values()))
         self.model = BPE(self.vocabulary, self._merges(ranks))
         self.pieces = lru_cache(cache)(self._piece)
 
@@ -53,14 +58,15 @@ class ByteBpe:
         return merges
 
     def _piece(self, piece: str) -> bytes:
-        """The pairs (token id, bytes covered) of one piece, as packed 32-bit integers."""
-        tokens = self.model.tokenize(self._mapped(piece.encode()))
-        return array("i", [n for t in tokens for n in (t.id, t.offsets[1] - t.offsets[0])]).tobytes()
+        """The token ids of one piece, as packed 32-bit integers."""
+        plain = piece.isascii() and piece.isprintable()
+        mapped = piece.replace(" ", self.characters[32]) if plain else self._mapped(piece.encode())
+        return array("i", [token.id for token in self.model.tokenize(mapped)]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        """One row for each token: its id, and how many bytes of the text it covers."""
+        """The token ids of a text; ``sizes`` has the bytes that each id covers."""
         short, long = self.pieces, self._piece
-        return np.frombuffer(b"".join([short(p) if len(p) < 64 else long(p) for p in SPLIT.findall(text)]), np.int32).reshape(-1, 2)
+        return np.frombuffer(b"".join([short(p) if len(p) < 64 else long(p) for p in SPLIT.findall(text)]), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of the tokens; a character split between tokens is whole again."""
@@ -82,25 +88,25 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str =
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, ids, ends = tokenizer(shared.value), [], []
-        for value in texts:
-            pairs = bpe.encode(value.as_py() or "")
-            ids.append(pairs[:, 0])
-            ends.append(np.cumsum(pairs[:, 1], dtype=np.int64))
+        bpe = tokenizer(shared.value)
+        ids = [bpe.encode(value.as_py() or "") for value in texts]
+        ends = [np.cumsum(bpe.sizes[own], dtype=np.int64) for own in ids]
         return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int64()))], ["ids", "ends"])
 
-    return docs.withColumn(into, F.arrow_udf(encode, "ids array<int>, ends array<long>").asNondeterministic()(F.col(text)))
+    return with_column_in_parts(docs, text, into, "ids array<int>, ends array<long>", encode)
 
 
-def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "tokens.ids", into: str = "decoded") -> DataFrame:
+def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the bytes of the token ids (empty where there are none)."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(rows: pa.Array) -> pa.Array:
         bpe = tokenizer(shared.value)
-        return pa.array([bpe.decode(row.as_py() or []) for row in rows], pa.binary())
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        edges = np.cumsum(np.append(0, pa.compute.fill_null(pa.compute.list_value_length(rows), 0))).tolist()
+        return pa.array([bpe.decode(ids[a:b].tolist()) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
 
-    return docs.withColumn(into, F.arrow_udf(decode, "binary").asNondeterministic()(F.col(ids)))
+    return with_column_in_parts(docs, ids, into, "binary", decode)
 
 
 def count_tokens(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "n_tokens") -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from songlens.session import ship_package, storage_root
 
@@ -27,6 +30,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_column_in_parts(df: DataFrame, source: str, into: str, kind: str, compute: Callable[[pa.Array], pa.Array],
+                         part_bytes: int = 1 << 20) -> DataFrame:
+    """Add a column computed from another, a few rows at a time.
+
+    For results that are much larger than their source: no batch that a task
+    holds has more than ``part_bytes`` bytes of the source, or one row.
+    """
+    df = df.drop(into)
+    at = df.columns.index(source)
+    schema = T.StructType([*df.schema.fields, T.StructField(into, T._parse_datatype_string(kind))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = max(1, int(part_bytes * len(batch) / (batch.column(at).nbytes + 1)))
+            for first in range(0, len(batch), rows):
+                part = batch.slice(first, rows)
+                yield pa.RecordBatch.from_arrays([*part.columns, compute(part.column(at))], [*part.schema.names, into])
+
+    return df.mapInArrow(run, schema)
+
+
 def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "left", share: float = 0.001,
              pieces: int = 64) -> DataFrame:
     """Join ``left`` to ``right``, which has one row per ``key``, though a few keys hold much of ``left``.
