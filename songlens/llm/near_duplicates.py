@@ -15,6 +15,8 @@ from songlens.llm.text_arrays import LOWER, NOT_SPACE, find_words, hash_windows,
 WIDTH = 5
 IDF_BITS = 18
 BANDS, ROWS = 12, 4
+# Texts that are 0.8 alike agree in 38 of the 48 samples, give or take 2.8; four times that below is out of the question.
+LEAST_AGREEMENT = 27
 
 
 def shingle_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,6 +105,15 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (weight_a.sum() + weight_b.sum() - shared)) if len(in_a) else 0.0
 
 
+def _star_pairs(keys: DataFrame, samples: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each id with the smallest id that shares a key, if their samples agree often enough."""
+    heads = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = keys.join(heads, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    pairs = pairs.join(samples.toDF("a", "sample_a"), "a").join(samples.toDF("b", "sample_b"), "b")
+    equal = F.aggregate(F.zip_with("sample_a", "sample_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    return saved(pairs.where(equal >= LEAST_AGREEMENT).select("a", "b"), "pairs")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs (a, b) whose texts are at least ``threshold`` alike.
 
@@ -111,7 +122,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: fl
     """
     shared = texts.sparkSession.sparkContext.broadcast(idf)
     pairs = pairs.select("a", "b", F.pmod(F.xxhash64("a"), F.lit(256)).alias("piece"))
-    needed = pairs.select(F.col("a").alias("id"), "b", "piece").union(pairs.select("b", "b", "piece").distinct())
+    needed = saved(pairs.select(F.col("a").alias("id"), "b", "piece").union(pairs.select("b", "b", "piece").distinct()), "needed-texts")
     rows = needed.join(texts, "id").repartition("b", "piece").sortWithinPartitions("b", "piece", F.col("id") != F.col("b")) \
         .select("id", "b", "text")
 
@@ -158,36 +169,40 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """One row per document: its key and ``class_id``, the smallest key of its group of near copies.
 
     Exact copies are grouped first and stand for one text. Texts that share a
-    band are compared with the band's smallest key; where a band then still holds
-    several groups, all of its texts are compared with the smallest of each other
-    group. Groups are what such links connect. Texts without words, and rows
-    without a key, stand alone; repeated rows with one key share a class.
+    band are compared with the band's smallest key. Where a band then still holds
+    several groups, as when many texts share a passage, its texts are compared
+    again within each two bands that they share, where hardly any strangers meet.
+    Groups are what such links connect. Texts without words, and rows without a
+    key, stand alone; repeated rows with one key share a class.
     """
     idf = shingle_idf(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def sample(texts: pa.Array) -> pa.Array:
-        return pa.array([band_keys(weighted_samples(s, weights(s, n, shared.value))).view(np.int64) if len(s) else None
-                         for s, n in shingle_counts(texts)], pa.list_(pa.int64()))
-
-    sampled = saved(docs.select(F.col(key).alias("id"), F.md5(text).alias("same"), F.arrow_udf(sample, "array<long>")(F.col(text)).alias("bands")), "samples")
+        found = [weighted_samples(s, weights(s, n, shared.value)) if len(s) else None for s, n in shingle_counts(texts)]
+        return pa.StructArray.from_arrays([
+            pa.array([None if x is None else band_keys(x).view(np.int64) for x in found], pa.list_(pa.int64())),
+            pa.array([None if x is None else x.astype(np.uint8).view(np.int8) for x in found], pa.list_(pa.int8()))], ["bands", "samples"])
+
+    sampled = docs.select(F.col(key).alias("id"), F.md5(text).alias("same"),
+                          F.arrow_udf(sample, "bands array<long>, samples array<tinyint>").asNondeterministic()(F.col(text)).alias("s"))
+    sampled = saved(sampled.select("id", "same", "s.bands", "s.samples"), "samples")
     keyed = sampled.where("bands IS NOT NULL AND id IS NOT NULL")
-    originals = saved(keyed.groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "originals")
-    bands = originals.select("id", F.explode("bands").alias("band"))
-    shared_bands = bands.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(bands.join(shared_bands, "band"), "bands")
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(originals.select("id", "same"), "id") \
-        .where(F.md5("text") == F.col("same")).select("id", "text")
-    first = _verified(members.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), texts, idf, threshold)
+    originals = saved(keyed.groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")), "originals")
+    samples = originals.groupBy("id").agg(F.first("samples").alias("samples"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+
+    bands = originals.select("id", F.explode("bands").alias("key"))
+    first = _verified(_star_pairs(bands, samples), texts, idf, threshold)
     classes = connected(first)
-    grouped = members.select("id", "band").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    heads = grouped.groupBy("band", "class").agg(F.min("id").alias("b"))
-    mixed = heads.groupBy("band").count().where("count > 1").select("band")
-    heads = heads.join(mixed, "band").withColumnRenamed("class", "other")
-    tried = members.select(F.col("id").alias("a"), "b")
-    cross = grouped.join(heads, "band").where("class <> other").select(F.col("id").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti")
-    second = _verified(cross, texts, idf, threshold)
-    classes = connected(first.union(second))
+    several = bands.join(classes, "id", "left").groupBy("key").agg(F.min(F.coalesce("class", "id")).alias("low"), F.max(F.coalesce("class", "id")).alias("high"))
+    unsure = bands.join(several.where("low < high").select("key"), "key").select("id").distinct()
+    two_bands = F.flatten(F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y))))
+    pairs = _star_pairs(originals.join(unsure, "id").select("id", F.explode(two_bands).alias("key")), samples)
+    known = classes.union(classes.select("class", "class").distinct())
+    pairs = pairs.join(known.toDF("a", "class_a"), "a", "left").join(known.toDF("b", "class_b"), "b", "left") \
+        .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+    classes = connected(first.union(_verified(pairs, texts, idf, threshold)))
     named = originals.join(classes, "id", "left").select("same", F.coalesce("class", "id").alias("class_id"))
     copies = join_hot(keyed.select("id", "same"), named, "same").select(F.col("id").alias(key), "class_id")
     return copies.union(sampled.where("bands IS NULL OR id IS NULL").select("id", F.col("id").alias("class_id")))

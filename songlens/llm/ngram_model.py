@@ -30,7 +30,7 @@ from songlens.llm.text_arrays import LOWER, NOT_SPACE, find_words, hash_words, u
 END = np.uint64(0)
 DISCOUNT = 0.5
 STEP = 1 / 32  # of the quantised base-10 logarithms, from 0 down to -8
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 
 
 def quantised(p: np.ndarray) -> np.ndarray:
