@@ -14,6 +14,8 @@ from songlens.llm.text_arrays import LOWER, NOT_SPACE, find_words, hash_windows,
 
 WIDTH = 5
 IDF_BITS = 18
+# How much more a shingle of one text weighs than one that every text holds.
+IDF_SHARE = 0.25
 BANDS, ROWS = 12, 4
 # Texts that are 0.8 alike agree in 38 of the 48 samples, give or take 2.8; four times that below is out of the question.
 LEAST_AGREEMENT = 27
@@ -39,10 +41,12 @@ def shingle_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def shingle_idf(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """The inverse document frequency of shingles, by hash bucket, over all texts.
+    """The weight of shingles by their document frequency, by hash bucket, over all texts.
 
-    The table has a fixed size, so its rarest values level off where a bucket's
-    own shingles are as rare as the others in it; what many texts share stands out.
+    It falls from 1 + IDF_SHARE for a shingle of one text to 1 for one in every
+    text: what many texts share counts for less, but the shingles of a large group of near copies,
+    which are all frequent, still outweigh the few that differ. The table has a
+    fixed size; the rarest shingles level off at the usual load of a bucket.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((1 << IDF_BITS) + 1, np.int64)
@@ -56,7 +60,7 @@ def shingle_idf(docs: DataFrame, text: str = "text") -> np.ndarray:
     rows = docs.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     held = np.zeros((1 << IDF_BITS) + 1, np.int64)
     held[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return (np.log((1 + held[-1]) / (1 + held[:-1])) + 0.1).astype(np.float32)
+    return (1 + IDF_SHARE * np.log((2 + held[-1]) / (1 + held[:-1])) / np.log(2 + held[-1])).astype(np.float32)
 
 
 def weights(shingles: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -123,7 +127,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: fl
     shared = texts.sparkSession.sparkContext.broadcast(idf)
     pairs = pairs.select("a", "b", F.pmod(F.xxhash64("a"), F.lit(256)).alias("piece"))
     needed = saved(pairs.select(F.col("a").alias("id"), "b", "piece").union(pairs.select("b", "b", "piece").distinct()), "needed-texts")
-    rows = needed.join(texts, "id").repartition("b", "piece").sortWithinPartitions("b", "piece", F.col("id") != F.col("b")) \
+    # Always a shuffled join: whether the ids would fit into a broadcast changes as the collection grows.
+    rows = needed.hint("merge").join(texts, "id").repartition("b", "piece").sortWithinPartitions("b", "piece", F.col("id") != F.col("b")) \
         .select("id", "b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
