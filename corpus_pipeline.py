@@ -37,11 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    ranks = tokenizer_ranks("byte_bpe_50k")
-    tokens = byte_bpe.encode_texts(docs.select("doc_id", "text", "lang", "source"), ranks).withColumn("ids", F.col("tokens.ids")).drop("tokens")
-    tokens = byte_bpe.decode_ids(tokens, ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    tokens = byte_bpe.encode_texts(docs.select("doc_id", "text", "lang", "source"), tokenizer_ranks("byte_bpe_50k"))
+    return tokens.select("doc_id", "lang", "source", "tokens.ids", F.size("tokens.ids").alias("n_tokens"), "tokens.round_trip")
 
 
 STAGES = [("quality_rules", quality_rules), ("language_id", language), ("near_dedup", near_dedup),

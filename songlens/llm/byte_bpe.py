@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +32,19 @@ def byte_characters() -> list[str]:
 class ByteBpe:
     """Encodes texts piece by piece and decodes ids back to bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], cache: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], cache: int = 100_000):
+        self.ranks = ranks
         self.characters = dict(enumerate(byte_characters()))
-        self.vocabulary = {self._mapped(token): rank for token, rank in ranks.items()}
-        to_byte = {char: byte for byte, char in self.characters.items()}
-        self.tokens = {rank: bytes(to_byte[c] for c in token) for token, rank in self.vocabulary.items()}
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = np.zeros(max(self.tokens, default=0) + 1, np.int32)
         self.sizes[list(self.tokens)] = list(map(len, self.tokens.values()))
-        self.model = BPE(self.vocabulary, self._merges(ranks))
         self.pieces = lru_cache(cache)(self._piece)
 
+    @cached_property
+    def model(self) -> BPE:
+        """The library's model over byte characters; only encoding needs it."""
+        return BPE({self._mapped(token): rank for token, rank in self.ranks.items()}, self._merges(self.ranks))
+
     def _mapped(self, data: bytes) -> str:
         return data.decode("latin-1").translate(self.characters)
 
@@ -80,8 +83,9 @@ def tokenizer(ranks: bytes) -> ByteBpe:
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "tokens") -> DataFrame:
-    """Add a struct: token ``ids`` and the byte offset at which each token ``ends`` in the UTF-8 text.
+    """Add a struct: token ``ids``, the byte offset at which each token ``ends`` in the UTF-8 text, and ``round_trip``.
 
+    ``round_trip`` tells whether the ids decode to the same bytes again.
     A null or empty text has no tokens. Texts that look like special tokens are
     ordinary text. Lone pieces of any length are encoded whole.
     """
@@ -89,11 +93,14 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str =
 
     def encode(texts: pa.Array) -> pa.Array:
         bpe = tokenizer(shared.value)
-        ids = [bpe.encode(value.as_py() or "") for value in texts]
+        values = [value.as_py() or "" for value in texts]
+        ids = [bpe.encode(value) for value in values]
+        same = [bpe.decode(own.tolist()) == value.encode() for own, value in zip(ids, values)]
         ends = [np.cumsum(bpe.sizes[own], dtype=np.int64) for own in ids]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int64()))], ["ids", "ends"])
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int64())), pa.array(same, pa.bool_())],
+                                          ["ids", "ends", "round_trip"])
 
-    return with_column_in_parts(docs, text, into, "ids array<int>, ends array<long>", encode)
+    return with_column_in_parts(docs, text, into, "ids array<int>, ends array<long>, round_trip boolean", encode)
 
 
 def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
