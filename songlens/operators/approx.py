@@ -2,7 +2,7 @@
 
 Rows are unit-normalized and clustered with MLlib k-means into about sqrt(N)
 cells. Each request ranks the cell centers (a small exact search), probes the
-best cells until they hold several times N_top rows, and scores only the rows of
+best fifth of them, and more until they hold several times N_top rows, and scores only the rows of
 those cells exactly. The probe is an equi-join on the cell id, so work grows
 with the probed share of the catalog instead of with all rows.
 """
@@ -20,7 +20,7 @@ from songlens.functions.vectors import cosine, unit
 from songlens.operators.retrieval import blocked_top_n
 
 
-def approx_top_n(items: DataFrame, queries: DataFrame, n: int = 200, pool_factor: int = 8,
+def approx_top_n(items: DataFrame, queries: DataFrame, n: int = 200, pool_factor: int = 8, probe_share: float = 0.2,
                  seed: int = 42) -> DataFrame:
     """``(query_id, row_idx, text_sim, cand_rank)`` from ``items(row_idx, vector)`` and ``queries(query_id, profile)``."""
     n_items = items.count()
@@ -32,13 +32,13 @@ def approx_top_n(items: DataFrame, queries: DataFrame, n: int = 200, pool_factor
                .createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                 "row_idx long, vector array<double>"))
     sizes = assigned.groupBy(F.col("cell").alias("row_idx")).agg(F.count(F.lit(1)).alias("_size"))
-    # Every cell is ranked (about sqrt(N) per request); probing stops once the pool is full.
+    # Every cell is ranked (about sqrt(N) per request). A fixed share is always probed: one large cell may fill the pool.
     ranked_cells = blocked_top_n(centers, queries, "dense_cosine", cells)
     pool = min(n_items, pool_factor * n)
     w = Window.partitionBy("query_id").orderBy("cand_rank").rowsBetween(Window.unboundedPreceding, -1)
     probed = (ranked_cells.join(sizes, "row_idx")
               .withColumn("_before", F.coalesce(F.sum("_size").over(w), F.lit(0)))
-              .where(F.col("_before") < pool)
+              .where((F.col("_before") < pool) | (F.col("cand_rank") <= math.ceil(probe_share * cells)))
               .select("query_id", F.col("row_idx").alias("cell")))
     scored = (probed.join(queries.select("query_id", "profile"), "query_id")
               .join(assigned, "cell")

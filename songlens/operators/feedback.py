@@ -43,6 +43,27 @@ def latest_votes(events: DataFrame) -> DataFrame:
                     F.col("_l.event_id").alias("event_id")))
 
 
+def votes_with_track(votes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Current votes with the ``track_id`` they reach (null: none), by the track's id or else by ``title_artist``.
+
+    A title and artist that several tracks share stand for the smallest id.
+    """
+    tracks = catalog.select(unicode_trim(F.col("track_id")).alias("track_id"),
+                            unicode_trim(F.concat("track_name", F.lit("_"), "track_artist")).alias("name")).where("track_id <> ''")
+    ids = tracks.select(F.col("track_id").alias("track_key"), F.col("track_id").alias("_by_id")).distinct()
+    names = tracks.where("name IS NOT NULL").groupBy(F.col("name").alias("track_key")).agg(F.min("track_id").alias("_by_name"))
+    return (votes.join(ids, "track_key", "left").join(names, "track_key", "left")
+            .withColumn("track_id", F.coalesce("_by_id", "_by_name")).drop("_by_id", "_by_name"))
+
+
+def votes_per_track(reached: DataFrame) -> DataFrame:
+    """Likes, dislikes and share of likes of each track; each request counts once, by its latest vote."""
+    latest = (reached.where("track_id IS NOT NULL").groupBy("query_id", "track_id")
+              .agg(F.max_by("vote", F.struct("ts", "event_id")).alias("vote")))
+    likes, dislikes = F.count_if(F.col("vote") == 1), F.count_if(F.col("vote") == -1)
+    return latest.groupBy("track_id").agg(likes.alias("likes"), dislikes.alias("dislikes"), (likes / (likes + dislikes)).alias("rate"))
+
+
 def success_rate(votes: DataFrame) -> DataFrame:
     agg = votes.groupBy("query_id").agg(F.count_if(F.col("vote") == 1).alias("likes"),
                                         F.count_if(F.col("vote") == -1).alias("dislikes"))

@@ -24,6 +24,8 @@ from songlens.functions.vectors import zeros
 
 # -- word vectors --------------------------------------------------------------
 
+ROWS_PER_PARTITION = 1000  # of word-vector training, so that the vectors don't depend on the cluster
+
 
 def word_vectors_fit(clean: DataFrame, dim: int = WORD_VECTOR_DIM, window: int = 5, min_count: int = 2,
                      seed: int = 42, max_iter: int = 1, partitions: int | None = None) -> DataFrame:
@@ -34,10 +36,10 @@ def word_vectors_fit(clean: DataFrame, dim: int = WORD_VECTOR_DIM, window: int =
     ``min_count`` times.
     """
     sentences = clean.select(space_tokens(F.col("lyrics_clean")).alias("tokens"))
-    if partitions is None:
-        partitions = min(clean.sparkSession.sparkContext.defaultParallelism, 64)
+    n_rows, longest = sentences.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("tokens")), F.lit(1))).first()
+    partitions = partitions or max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, maxIter=max_iter,
-                   numPartitions=partitions, inputCol="tokens", outputCol="_v")
+                   numPartitions=partitions, maxSentenceLength=max(1, longest), inputCol="tokens", outputCol="_v")
     model = w2v.fit(sentences)
     vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
     counts = (sentences.select(F.explode("tokens").alias("word")).groupBy("word")
@@ -92,7 +94,7 @@ def audio_clusters(audio: DataFrame, k: int = 20, starts: int = 10, seed: int =
 # -- isolation forest -------------------------------------------------------------
 
 EULER_GAMMA = 0.5772156649
-SAMPLE_CAP = 65_536  # rows of the shared hash sample the trees draw from
+HASH_RANGE = 1 << 40
 
 
 def average_path(n):
@@ -145,25 +147,42 @@ def path_lengths(tree: np.ndarray, points: np.ndarray) -> np.ndarray:
     return tree[node, 5] + average_path(tree[node, 4])
 
 
+def exact_quantile(df: DataFrame, column: str, share: float, n: int, accuracy: int = 100_000) -> float:
+    """The quantile of ``n`` non-null values with linear interpolation.
+
+    A sketch gives a value surely below it; only the few values from there on are ordered.
+    """
+    if not n:
+        return 0.0
+    place = share * (n - 1)
+    below = df.agg(F.percentile_approx(column, max(0.0, share - 2 / accuracy), accuracy)).first()[0]
+    skipped = df.where(F.col(column) < below).count()
+    first = math.floor(place)
+    if skipped > first:
+        below, skipped = float("-inf"), 0
+    pair = [row[0] for row in df.where(F.col(column) >= below).select(column).orderBy(column).offset(first - skipped).limit(2).collect()]
+    return pair[0] + (place - first) * (pair[-1] - pair[0])
+
+
 def isolation_forest(audio: DataFrame, trees: int = 200, max_samples: int = 256, contamination: float = 0.02,
                      seed: int = 42) -> DataFrame:
     """``(row_idx, outlier_score, outlier_flag)``: isolation-forest scores, the lowest 2% flagged -1.
 
-    A bounded hash sample (at most ``SAMPLE_CAP`` rows) is drawn once; each tree
-    takes its ``m = min(256, N)`` rows from it by its own hash order, so the
-    catalog is never crossed with the trees. Trees grow in parallel, one group
-    per tree; the forest is broadcast and rows are scored in Arrow batches.
-    ``outlier_score`` is the raw score minus its ``contamination`` quantile.
+    Each tree takes the ``m = min(256, N)`` rows that come first in its own hash
+    order. Rows go only to trees in which their hash is low enough to be among
+    them, so every row can be drawn and about ``4 x m`` rows move for each tree.
+    Trees grow in parallel, one group per tree; the forest is broadcast and rows
+    are scored in Arrow batches. ``outlier_score`` is the raw score minus its
+    ``contamination`` quantile over all rows, with linear interpolation.
     """
     spark = audio.sparkSession
     n = audio.count()
     m = min(max_samples, n)
     depth_limit = int(math.ceil(math.log2(m))) if m > 1 else 0
-    fraction = min(1.0, 2.0 * SAMPLE_CAP / max(n, 1))
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("row_idx")), F.lit(1 << 30)) / float(1 << 30))
-    sample = audio.where(u < fraction) if fraction < 1.0 else audio
-    per_tree = (sample.select("row_idx", "audio", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-                .withColumn("_h", F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col("row_idx"))))
+    limit = min(HASH_RANGE, int(HASH_RANGE * 4.0 * max_samples / max(n, 1)))
+    order = lambda tree: F.pmod(F.xxhash64(F.lit(seed + 1), tree, F.col("row_idx")), F.lit(HASH_RANGE))
+    low = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: order(tree) < limit)
+    per_tree = audio.select("row_idx", "audio", F.explode(low).alias("tree")).withColumn("_h", order(F.col("tree")))
     w = Window.partitionBy("tree").orderBy("_h", "row_idx")
     chosen = per_tree.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m)
 
@@ -193,7 +212,8 @@ def isolation_forest(audio: DataFrame, trees: int = 200, max_samples: int = 256,
             yield pd.DataFrame({"row_idx": pdf["row_idx"].to_numpy(), "raw": -np.power(2.0, -mean_path / scale)})
 
     raw = audio.select("row_idx", "audio").mapInPandas(score, "row_idx long, raw double")
-    cut = raw.agg(F.percentile_approx("raw", contamination, 100_000).alias("p")).first()["p"]
+    raw = raw.checkpoint()
+    cut = exact_quantile(raw, "raw", contamination, n)
     shifted = raw.withColumn("outlier_score", F.col("raw") - F.lit(cut))
     return shifted.select("row_idx", "outlier_score",
                           F.when(F.col("outlier_score") < 0, F.lit(-1)).otherwise(F.lit(1)).cast("int")

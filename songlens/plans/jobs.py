@@ -11,6 +11,7 @@ association rules); the functions in :mod:`songlens.plans.recommend` and
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ def _store(spark: SparkSession, data_dir: str) -> FeatureStore:
 
 
 def output_dir(store: FeatureStore, name: str) -> str:
-    """Folder for a job's exported files, inside the store's shared location."""
-    return os.path.join(store.location, "exports", name)
+    """A new folder for a job's exported files, inside the store's shared location."""
+    return os.path.join(store.location, "exports", f"{name}-{uuid.uuid4().hex}")
 
 
 # -- catalog and text features ----------------------------------------------------
@@ -285,6 +286,15 @@ def recommend_from_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.answer_seed_requests(st, _seeds(st), RecConfig(), _trained(st))
 
 
+def recommend_from_saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed requests answered from saved features, learned clusters and outlier scores.
+
+    What an earlier session saved for the same input files is read, not built again.
+    """
+    st = FeatureStore(spark, data_dir)
+    return rec.answer_seed_requests(st, _seeds(st), RecConfig(), rec.Models(st.clusters(), st.outliers()))
+
+
 def recommend_from_text_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
     return rec.answer_prompt_requests(st, st.raw("prompt_requests"), PROMPT_CONFIG, _trained(st), "TFIDF_COSINE")
@@ -333,6 +343,19 @@ def latest_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.latest_votes(_store(spark, data_dir).raw("track_feedback"))
 
 
+def votes_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current likes and dislikes of each catalog track over all requests."""
+    st = _store(spark, data_dir)
+    return fb.votes_per_track(fb.votes_with_track(fb.latest_votes(st.raw("track_feedback")), st.raw("song_catalog")))
+
+
+def votes_without_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current votes whose key names no catalog track."""
+    st = _store(spark, data_dir)
+    votes = fb.votes_with_track(fb.latest_votes(st.raw("track_feedback")), st.raw("song_catalog"))
+    return votes.where("track_id IS NULL").select("query_id", "track_key", "vote", "ts", "event_id")
+
+
 def feedback_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.feedback_rejects(_store(spark, data_dir).raw("track_feedback"))
 

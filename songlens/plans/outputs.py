@@ -1,12 +1,14 @@
 """Saving job outputs: result tables as Parquet, reports as headed CSV.
 
-Outputs go under the feature store's folder (``<store>/outputs/<name>``),
-replacing the previous version; callers may pass any other folder.
+Outputs go under the feature store's folder (``<store>/outputs/<name>-<id>``).
+Each save makes a new version, so results read from an earlier one stay good;
+callers may pass any other folder.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -15,24 +17,18 @@ from songlens.sources.csv_io import write_table_csv
 
 
 def output_path(store: FeatureStore, name: str) -> str:
-    return os.path.join(store.location, "outputs", name)
+    return os.path.join(store.location, "outputs", f"{name}-{uuid.uuid4().hex}")
 
 
 def save_table(store: FeatureStore, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the table read back.
-
-    The store's own output folder is replaced; a caller's ``path`` must not exist yet.
-    """
-    owned = path is None
+    """Write ``df`` as a new Parquet table and return the table read back; a caller's ``path`` must not exist yet."""
     path = path or output_path(store, name)
-    df.write.mode("overwrite" if owned else "errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return store.spark.read.parquet(path)
 
 
 def save_report(store: FeatureStore, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as headed CSV and return the rows that were written (kept as Parquet too)."""
-    owned = path is None
-    path = path or output_path(store, name + "_csv")
     kept = save_table(store, df, name)
-    write_table_csv(kept, path, replace=owned)
+    write_table_csv(kept, path or output_path(store, name + "_csv"))
     return kept

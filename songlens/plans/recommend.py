@@ -286,6 +286,12 @@ def tournament_lists(store: FeatureStore, requests: DataFrame, cfg: RecConfig, m
     return multi_model_lists(store, requests, cfg, models, model_names)
 
 
+def composite_score() -> F.Column:
+    """What a model's list is worth in the tournament."""
+    return (0.45 * F.col("norm_mean_score") + 0.35 * F.col("playlist_precision") + 0.10 * F.col("diversity")
+            + 0.10 * F.col("novelty"))
+
+
 def tournament_scoreboard(store: FeatureStore, requests: DataFrame, lists: DataFrame,
                           model_names: list[str] = MODELS) -> DataFrame:
     """Per request and model: composite of normalized score, playlist precision, diversity, novelty."""
@@ -309,9 +315,7 @@ def tournament_scoreboard(store: FeatureStore, requests: DataFrame, lists: DataF
                                                             F.col("hit_rate").alias("playlist_hit_rate")), keys, "left")
           .fillna(0.0, ["norm_mean_score", "diversity", "novelty", "mean_score_raw", "playlist_precision",
                         "playlist_hit_rate"]))
-    composite = (0.45 * F.col("norm_mean_score") + 0.35 * F.col("playlist_precision") + 0.10 * F.col("diversity")
-                 + 0.10 * F.col("novelty"))
-    df = df.withColumn("composite", composite)
+    df = df.withColumn("composite", composite_score())
     w = Window.partitionBy("query_id").orderBy(F.col("composite").desc(), F.col("_order").asc())
     return df.select("query_id", "model", F.row_number().over(w).cast("int").alias("model_rank"), "composite",
                      "norm_mean_score", "playlist_precision", "playlist_hit_rate", "diversity", "novelty",

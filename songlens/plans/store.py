@@ -5,6 +5,9 @@ computed on first use, written as Parquet under the shared storage folder
 (``spark.checkpoint.dir``) and read back, which cuts the lineage: later jobs
 start from files, a lost executor recomputes from files, and the text-cleaning
 regex chain and the global sort run once per store.
+
+A later session with the same input files and library code finds the same store
+and reuses its tables; changed files or code get a store of their own.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import hashlib
 import os
 import threading
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +29,28 @@ from songlens.sources.tables import read_table
 MAX_STOP_WORDS = 100_000
 
 
+def _file_system(spark: SparkSession, path: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes with the folder, with the name, size or time of any file in it, and with this library's code."""
+    fs, path = _file_system(spark, data_dir)
+    found = []
+    if fs.exists(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    digest = hashlib.sha1("\n".join([data_dir, *sorted(found)]).encode())
+    for code in sorted(Path(__file__).parents[1].rglob("*.py")):
+        digest.update(code.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 class FeatureStore:
-    """Materialized feature tables of one input folder, shared by the jobs of a session."""
+    """Materialized feature tables of one input folder, shared by the jobs of a session and by later sessions."""
 
     _open: dict[tuple[str, str], "FeatureStore"] = {}
 
@@ -34,8 +58,9 @@ class FeatureStore:
         self.spark = spark
         self.data_dir = os.path.abspath(data_dir)
         if location is None:
-            digest = hashlib.sha1(self.data_dir.encode()).hexdigest()[:12]
-            location = f"{storage_root(spark)}/songlens-store/{digest}-{uuid.uuid4().hex[:8]}"
+            own = storage_root(spark)  # of this application; the setting names the folder of all
+            root = (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
+            location = f"{root}/songlens-store/{fingerprint(spark, self.data_dir)}"
         self.location = location
         self._paths: dict[str, str] = {}
         self._values: dict[str, object] = {}
@@ -67,13 +92,18 @@ class FeatureStore:
         return f"{self.location}/{name}"
 
     def materialize(self, name: str, build) -> DataFrame:
-        """Write ``build()`` once as ``name`` and return the table read back."""
+        """The table ``name`` of this store: a version that was written in full, or else ``build()``, written now.
+
+        Each version has a folder of its own, so an unfinished one is in nobody's way.
+        """
         with self._name_lock("table:" + name):
             if name not in self._paths:
-                df = build()
-                # Each table is written once per store; an existing folder is never replaced.
-                df.write.mode("errorifexists").parquet(self.path(name))
-                self._paths[name] = self.path(name)
+                fs, pattern = _file_system(self.spark, f"{self.path(name)}/*/_SUCCESS")
+                whole = sorted(str(found.getPath().getParent()) for found in fs.globStatus(pattern) or [])
+                path = whole[0] if whole else f"{self.path(name)}/{uuid.uuid4().hex}"
+                if not whole:
+                    build().write.mode("errorifexists").parquet(path)
+                self._paths[name] = path
         return self.spark.read.parquet(self._paths[name])
 
     def value(self, name: str, compute):

@@ -7,11 +7,11 @@ writes the next version to the batch's folder. Replaying a batch recomputes
 the same version; redelivered and out-of-order events cannot change a newer
 vote. Invalid votes are quarantined per batch.
 
-Daily counts. Events are de-duplicated by ``event_id`` against the ids seen
-within the lateness horizon (72 hours behind the newest vote time), counted per
-UTC day and request, and a day is emitted once the newest vote time is more
-than 72 hours past the day's end, so no accepted late event can change it. At
-the end of the input the remaining open days are emitted too.
+Daily counts. Spark's event-time state drops repeated deliveries and counts likes
+and dislikes per UTC day and request, accepting events up to 72 hours behind the
+newest one. Each micro-batch writes the counts that it changed; the newest count
+of each day and request holds, and a day is final once no accepted event can
+still fall into it.
 """
 
 from __future__ import annotations
@@ -27,9 +27,7 @@ from songlens.streaming.common import batch_path, latest_version, read_batches,
 
 VOTE_SCHEMA = "query_id string, track_key string, vote int, ts timestamp, event_id long"
 REJECT_SCHEMA = "event_id long, query_id string, track_key string, vote int, reason string"
-SEEN_SCHEMA = "event_id long, ts timestamp"
-DAY_REQ_SCHEMA = "day date, query_id string, likes long, dislikes long"
-DAY_SCHEMA = "day date, likes long, dislikes long, n_requests long"
+DAY_REQ_SCHEMA = "day date, query_id string, likes long, dislikes long, newest timestamp, batch_id long"
 LATENESS_HOURS = 72
 
 
@@ -68,54 +66,34 @@ def run_upsert(store: FeatureStore, data_dir: str, root: str | None = None,
 
 
 def daily_counts_query(store: FeatureStore, data_dir: str, root: str, max_files_per_trigger: int | None = None):
-    spark = store.spark
-    seen_root, days_root, out_root = (os.path.join(root, "seen"), os.path.join(root, "day_requests"),
-                                      os.path.join(root, "emitted"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        seen = latest_version(spark, seen_root, SEEN_SCHEMA, before=batch_id)
-        per_day_req = latest_version(spark, days_root, DAY_REQ_SCHEMA, before=batch_id)
-        emitted = read_batches(spark, out_root, DAY_SCHEMA, before=batch_id).select("day")
-        fresh = (fb.distinct_events(batch).join(seen.select("event_id"), "event_id", "left_anti")
-                 .checkpoint(eager=True))
-        newest = seen.select("ts").unionByName(fresh.select("ts")).agg(F.max("ts")).first()[0]
-        horizon = F.lit(newest) - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")
-        seen_next = seen.unionByName(fresh.select("event_id", "ts")).where(F.col("ts") >= horizon)
-        counted = (fb.valid_votes(fresh).withColumn("day", fb.utc_day(F.col("ts")))
-                   .groupBy("day", "query_id").agg(F.count_if(F.col("vote") == 1).alias("likes"),
-                                                   F.count_if(F.col("vote") == -1).alias("dislikes")))
-        day_req_next = (per_day_req.unionByName(counted).groupBy("day", "query_id")
-                        .agg(F.sum("likes").cast("long").alias("likes"), F.sum("dislikes").cast("long").alias("dislikes")))
-        day_req_next = day_req_next.checkpoint(eager=True)
-        closed_before = fb.utc_day(horizon) - F.lit(1)
-        closing = (day_req_next.where(F.col("day") <= closed_before).join(emitted, "day", "left_anti")
-                   .groupBy("day").agg(F.sum("likes").cast("long").alias("likes"),
-                                       F.sum("dislikes").cast("long").alias("dislikes"),
-                                       F.count(F.lit(1)).cast("long").alias("n_requests")))
-        seen_next.write.mode("overwrite").parquet(batch_path(seen_root, batch_id))
-        day_req_next.write.mode("overwrite").parquet(batch_path(days_root, batch_id))
-        closing.write.mode("overwrite").parquet(batch_path(out_root, batch_id))
-
-    stream = stream_table(spark, data_dir, "track_feedback", max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(apply)
+    counts_root = os.path.join(root, "day_requests")
+    events = stream_table(store.spark, data_dir, "track_feedback", max_files_per_trigger)
+    # The last hour lets an event that is exactly on time pass; copies of an event share its id and time.
+    distinct = events.withWatermark("ts", f"{LATENESS_HOURS + 1} hours").dropDuplicates(["event_id", "ts"])
+    counted = fb.valid_votes(distinct).groupBy(F.window("ts", "1 day").alias("window"), "query_id").agg(
+        F.count_if(F.col("vote") == 1).alias("likes"), F.count_if(F.col("vote") == -1).alias("dislikes"), F.max("ts").alias("newest"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(fb.utc_day(F.col("window.start")).alias("day"), "query_id", "likes", "dislikes", "newest", F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").parquet(batch_path(counts_root, batch_id)))
+
+    query = (counted.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
-    return query, days_root, out_root
+    return query, counts_root
 
 
 def run_daily_counts(store: FeatureStore, data_dir: str, root: str | None = None,
                      max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Process everything available; return emitted days, plus still-open days at end of input."""
+    """Process everything available; return the final days, at the end of the input all days."""
     root = root or os.path.join(store.location, "streams", "daily_feedback")
-    query, days_root, out_root = daily_counts_query(store, data_dir, root, max_files_per_trigger)
+    query, counts_root = daily_counts_query(store, data_dir, root, max_files_per_trigger)
     query.awaitTermination()
-    spark = store.spark
-    emitted = read_batches(spark, out_root, DAY_SCHEMA)
-    if not end_of_input:
-        return emitted
-    per_day_req = latest_version(spark, days_root, DAY_REQ_SCHEMA)
-    still_open = (per_day_req.join(emitted.select("day"), "day", "left_anti")
-                  .groupBy("day").agg(F.sum("likes").cast("long").alias("likes"),
-                                      F.sum("dislikes").cast("long").alias("dislikes"),
-                                      F.count(F.lit(1)).cast("long").alias("n_requests")))
-    return emitted.unionByName(still_open)
+    written = read_batches(store.spark, counts_root, DAY_REQ_SCHEMA)
+    current = written.groupBy("day", "query_id").agg(F.max_by(F.struct("likes", "dislikes", "newest"), "batch_id").alias("c"))
+    days = current.groupBy("day").agg(F.sum("c.likes").alias("likes"), F.sum("c.dislikes").alias("dislikes"), F.count(F.lit(1)).alias("n_requests"))
+    if end_of_input:
+        return days
+    newest = current.agg(F.max("c.newest")).first()[0]
+    last_open = fb.utc_day(F.lit(newest) - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS"))
+    return days.where(F.col("day") < last_open)

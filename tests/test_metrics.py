@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from songlens.operators import metrics
 from songlens.operators import requests as rq
+from songlens.plans.recommend import composite_score
 
 
 def test_ranking_metrics_example(spark):
@@ -51,7 +52,7 @@ def test_majority_cluster_ties_to_smallest(spark):
     assert rq.majority_cluster(resolved, cl).first().majority_cluster == 2
 
 
-def test_composite_example():
-    # Scores 3, 2, 1 normalize to 1, 0.5, 0; one playlist hit of three; three artists; popularity 50.
-    composite = 0.45 * 0.5 + 0.35 * (1 / 3) + 0.10 * 1.0 + 0.10 * 0.5
-    assert composite == pytest.approx(0.491667, abs=1e-6)
+def test_composite_example(spark):
+    # Scores 3, 2, 1 normalize to a mean of 0.5; one playlist hit of three; three artists; popularity 50.
+    row = spark.createDataFrame([(0.5, 1 / 3, 1.0, 0.5)], "norm_mean_score double, playlist_precision double, diversity double, novelty double")
+    assert row.select(composite_score()).first()[0] == pytest.approx(0.491667, abs=1e-6)

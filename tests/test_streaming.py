@@ -61,6 +61,20 @@ def test_daily_counts_match_batch(spark, sf01, tmp_tables):
     assert len(days) == len(set(days))
 
 
+def test_late_redelivered_votes_count_once(spark, tmp_tables):
+    # A vote for 7 January arrives late, and is delivered again in the next batch, when newer votes exist.
+    day = pd.Timestamp("2026-01-07 12:00", tz="UTC")
+    late = (2, day, "q", "t", 1)
+    batches = [[(1, day + pd.Timedelta(hours=71), "q", "t", 1)], [late], [late, (3, day + pd.Timedelta(hours=72), "r", "t", -1)]]
+    folder = os.path.join(tmp_tables, "track_feedback.parquet")
+    store = FeatureStore(spark, tmp_tables, location=os.path.join(tmp_tables, "store"))
+    for rows in batches:
+        frame = pd.DataFrame(rows, columns=["event_id", "ts", "query_id", "track_key", "vote"])
+        spark.createDataFrame(frame, SCHEMAS["track_feedback"]).coalesce(1).write.mode("append").parquet(folder)
+        got = run_daily_counts(store, tmp_tables, root=os.path.join(tmp_tables, "daily"))
+    assert {str(r.day): (r.likes, r.dislikes, r.n_requests) for r in got.collect()} == {"2026-01-07": (1, 0, 1), "2026-01-10": (1, 1, 2)}
+
+
 def test_seed_stream_matches_batch(spark, sf01, tmp_tables):
     import shutil
     for name in ["song_catalog", "stop_words", "lyric_embeddings"]:
