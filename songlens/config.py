@@ -35,6 +35,7 @@ MODEL_ALIASES = {
 }
 
 SEED_SEPARATOR = " — "  # spaced em dash between title and artist in a seed label
+PROMPT_ENCODER = "text-enc-a"  # encodes both prompts and lyrics
 EMBEDDING_DIM = 64      # length of a valid lyric sentence vector
 WORD_VECTOR_DIM = 100   # learned word-vector size
 

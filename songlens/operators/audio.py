@@ -2,7 +2,7 @@
 
 Exact medians avoid gathering a whole column into one task: a quantile sketch
 first brackets the median, then only the values inside that narrow bracket are
-ranked. The bracket holds a fixed small fraction of the rows, so the exact step
+counted. The bracket holds a fixed small fraction of the rows, so the exact step
 stays cheap at any catalog size.
 """
 
@@ -42,8 +42,9 @@ def exact_medians(clean: DataFrame, columns: list[str] = AUDIO_COLUMNS,
     """Exact median of each column (mean of the two middle values for an even count).
 
     1. One pass: count and sketch bounds a few sketch errors either side of the middle.
-    2. Second pass: count values below the lower bound and rank the values inside
-       the bracket; the middle ranks are picked there.
+    2. Second pass: count the rows below the lower bound and the rows of each distinct
+       value inside the bracket; running totals find the middle. A value that many
+       rows share is one row there.
     """
     values = audio_long(clean, columns)
     margin = 3.0 / accuracy
@@ -54,18 +55,18 @@ def exact_medians(clean: DataFrame, columns: list[str] = AUDIO_COLUMNS,
     bounds = bounds.select("feature", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
     # One row per feature: broadcasting it is bounded by the column count.
     tagged = values.join(F.broadcast(bounds), "feature")
-    below = tagged.groupBy("feature").agg(F.count_if(F.col("value") < F.col("lo")).alias("n_below"))
-    inside = tagged.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    ranked = (inside.join(F.broadcast(below), "feature")
-              .withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1
-                          + F.col("n_below")))
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.ceil((F.col("n") - 1) / 2)
-    picked = (ranked.filter((F.col("rank") == k1) | (F.col("rank") == k2))
-              .groupBy("feature").agg(F.avg(F.when(F.col("rank") == k1, F.col("value"))).alias("v1"),
-                                      F.avg(F.when(F.col("rank") == k2, F.col("value"))).alias("v2"),
-                                      F.count(F.lit(1)).alias("_hits")))
-    result = picked.select("feature", ((F.col("v1") + F.col("v2")) / 2).alias("median"))
+    below = tagged.groupBy("feature", "n").agg(F.count_if(F.col("value") < F.col("lo")).alias("n_below"))
+    counts = (tagged.filter(F.col("value").between(F.col("lo"), F.col("hi")))
+              .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_own")))
+    upto = F.sum("_own").over(Window.partitionBy("feature").orderBy("value")) + F.col("n_below")
+    # Of the values in order, number k (from 0) is the first one that more than k rows reach.
+    low, high = F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)
+    middle = (counts.join(F.broadcast(below), "feature").withColumn("_upto", upto)
+              .groupBy("feature", "n", "n_below").agg(F.min(F.when(F.col("_upto") > low, F.col("value"))).alias("v1"),
+                                                      F.min(F.when(F.col("_upto") > high, F.col("value"))).alias("v2")))
+    inside = (F.col("n_below") <= low) & F.col("v2").isNotNull()
+    result = middle.select("feature", F.when(inside, (F.col("v1") + F.col("v2")) / 2).otherwise(
+        F.raise_error(F.lit("the sketch's bounds miss the median"))).alias("median"))
     return (_feature_frame(clean.sparkSession, columns).join(result, "feature", "left")
             .orderBy("_ord").select("feature", "median"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlens.config import EMBEDDING_DIM
-from songlens.functions.vectors import norm, zeros
+from songlens.functions.vectors import norm, unit, zeros
 
 
 def embedding_quality(embedding: F.Column, dim: int = EMBEDDING_DIM) -> F.Column:
@@ -39,6 +39,12 @@ def current_vectors(valid: DataFrame) -> DataFrame:
                          .alias("embedding"))
 
 
+def encoder_vectors(vectors: DataFrame, key: str, encoder: str) -> DataFrame:
+    """``(key, vector)``: the valid vectors of one named encoder at unit length; other encoders have other spaces."""
+    valid, _ = split_encoder_output(vectors.where(F.col("encoder") == encoder))
+    return valid.groupBy(key).agg(F.max("embedding").alias("vector")).select(key, unit(F.col("vector")).alias("vector"))
+
+
 def attach_vectors(clean: DataFrame, current: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """One row per clean row: its track's current vector, or zeros and ``has_vector`` false."""
     joined = clean.select("row_idx", "track_id").join(current, "track_id", "left")

@@ -67,28 +67,29 @@ def _first_rows_by_hash(rows: DataFrame, part_col: str, seed: int, limit: int, o
     return rows.withColumn(out, F.row_number().over(w)).where(F.col(out) <= limit)
 
 
-def group_queries(clean: DataFrame, labels: DataFrame, column: str = "playlist_id", n_queries: int = 8,
+def group_queries(clean: DataFrame, labels: DataFrame, column: str = "playlist_id", n_queries: int | None = 8,
                   n_seeds: int = 4, seed: int = 42, splits: DataFrame | None = None,
-                  row_seed: int = 49) -> DataFrame:
+                  row_seed: int = 49, genre: str = "playlist_genre") -> DataFrame:
     """Evaluation queries drawn from groups: seeded group choice, then seeded seed rows per group.
 
     ``labels`` is the track_keys table (row_idx, label). With ``splits`` only
-    test groups are used.
+    test groups are used; without ``n_queries`` all groups are. ``genre`` is the
+    column whose majority label a query asks for.
     """
     _check_column(column)
     groups = eligible_groups(clean, column, n_seeds + 1).select("group_value")
     if splits is not None:
         groups = groups.join(splits.where(F.col("split") == "test").select("group_value"), "group_value", "left_semi")
-    chosen = (groups.withColumn("_h", seeded_md5(seed, F.col("group_value")))
-              .orderBy("_h", "group_value").limit(n_queries).select("group_value"))
+    if n_queries is not None:
+        groups = F.broadcast(groups.withColumn("_h", seeded_md5(seed, F.col("group_value")))
+                             .orderBy("_h", "group_value").limit(n_queries).select("group_value"))
     rows = (clean.select(F.col(column).alias("group_value"), "row_idx")
-            .join(F.broadcast(chosen), "group_value").join(labels.select("row_idx", "label"), "row_idx"))
+            .join(groups, "group_value").join(labels.select("row_idx", "label"), "row_idx"))
     picked = _first_rows_by_hash(rows, "group_value", row_seed, n_seeds, "_k")
     seeds = (picked.groupBy("group_value")
              .agg(F.sort_array(F.collect_list(F.struct("_k", "label"))).alias("_s"))
              .select("group_value", F.col("_s.label").alias("seeds")))
-    genre = majority_label(clean, column, "playlist_genre")
-    return (seeds.join(genre.withColumnRenamed("label", "selected_genre"), "group_value", "left")
+    return (seeds.join(majority_label(clean, column, genre).withColumnRenamed("label", "selected_genre"), "group_value", "left")
             .select(F.concat(F.lit(f"Q_{column}_"), F.col("group_value")).alias("query_id"),
                     "selected_genre", "seeds", F.lit(column).alias("ground_truth"), "group_value"))
 
@@ -112,26 +113,22 @@ def genre_queries(clean: DataFrame, labels: DataFrame, column: str = "playlist_g
                         F.lit(column).alias("ground_truth"), "group_value")
 
 
+def _comparable() -> F.Column:
+    value = F.col("group_value")
+    return F.when(F.col("ground_truth").isin(*NORMALIZED_TRUTH), F.lower(unicode_trim(value))).otherwise(value)
+
+
 def relevant_items(queries: DataFrame, resolved: DataFrame, clean: DataFrame) -> DataFrame:
     """Rows of each query's group, minus its resolved seed rows; none for unresolved queries.
 
     Genre and subgenre groups compare trimmed and lower-cased; other groups exactly.
     """
     answered = resolved.select("query_id").distinct()
-    q = queries.join(answered, "query_id", "left_semi").select("query_id", "ground_truth", "group_value")
-    parts = []
-    for column in GROUND_TRUTH_COLUMNS:
-        qc = q.where(F.col("ground_truth") == column)
-        if column in NORMALIZED_TRUTH:
-            rows = clean.select("row_idx", F.lower(unicode_trim(F.col(column))).alias("_v"))
-            qc = qc.select("query_id", F.lower(unicode_trim(F.col("group_value"))).alias("_v"))
-        else:
-            rows = clean.select("row_idx", F.col(column).alias("_v"))
-            qc = qc.select("query_id", F.col("group_value").alias("_v"))
-        parts.append(qc.where(F.col("_v").isNotNull()).join(rows, "_v").select("query_id", "row_idx"))
-    rel = parts[0]
-    for p in parts[1:]:
-        rel = rel.unionByName(p)
+    q = queries.join(answered, "query_id", "left_semi").where(F.col("ground_truth").isin(*GROUND_TRUTH_COLUMNS))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("ground_truth"), F.col(c).alias("group_value")) for c in GROUND_TRUTH_COLUMNS]))
+    rows = clean.select("row_idx", values.alias("_s")).select("row_idx", "_s.*")
+    rel = (q.select("query_id", "ground_truth", _comparable().alias("_v"))
+           .join(rows.select("row_idx", "ground_truth", _comparable().alias("_v")), ["ground_truth", "_v"]).select("query_id", "row_idx"))
     return rel.join(resolved.select("query_id", "row_idx"), ["query_id", "row_idx"], "left_anti")
 
 

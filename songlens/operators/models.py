@@ -47,20 +47,21 @@ def word_vectors_fit(clean: DataFrame, dim: int = WORD_VECTOR_DIM, window: int =
     return counts.join(vectors, "word").select("word", F.col("count").cast("long"), "vector")
 
 
-def doc_word_vectors(clean: DataFrame, word_vectors: DataFrame, dim: int = WORD_VECTOR_DIM) -> DataFrame:
+def doc_word_vectors(clean: DataFrame, word_vectors: DataFrame, dim: int = WORD_VECTOR_DIM, key: str = "row_idx",
+                     text_col: str = "lyrics_clean") -> DataFrame:
     """Mean word vector of each row's words (repeats counted, unknown words left out)."""
-    counts = (clean.select("row_idx", F.explode(space_tokens(F.col("lyrics_clean"))).alias("word"))
-              .groupBy("row_idx", "word").agg(F.count(F.lit(1)).alias("n")))
+    counts = (clean.select(key, F.explode(space_tokens(F.col(text_col))).alias("word"))
+              .groupBy(key, "word").agg(F.count(F.lit(1)).alias("n")))
     known = counts.join(word_vectors.select("word", "vector"), "word")
-    summed = known.groupBy("row_idx").agg(
+    summed = known.groupBy(key).agg(
         F.sum("n").alias("n_known"),
         F.aggregate(F.collect_list(F.struct("n", "vector")), zeros(dim),
                     lambda acc, e: F.zip_with(acc, e["vector"], lambda a, x: a + x.cast("double") * e["n"])
                     ).alias("_sum"))
-    rows = clean.select("row_idx").join(summed, "row_idx", "left")
+    rows = clean.select(key).join(summed, key, "left")
     n = F.coalesce(F.col("n_known"), F.lit(0))
     mean = F.when(n > 0, F.transform("_sum", lambda x: x / n)).otherwise(zeros(dim))
-    return rows.select("row_idx", n.cast("int").alias("n_known"), mean.alias("vector"))
+    return rows.select(key, n.cast("int").alias("n_known"), mean.alias("vector"))
 
 
 # -- audio clusters -------------------------------------------------------------

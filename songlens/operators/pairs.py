@@ -22,10 +22,13 @@ def seed_pair_similarity(resolved: DataFrame, tfidf_rows: DataFrame, token_sets:
     sa = token_sets.select(F.col("row_idx").alias("row_a"), F.col("tokens").alias("_sa"))
     sb = token_sets.select(F.col("row_idx").alias("row_b"), F.col("tokens").alias("_sb"))
     df = pairs.join(ta, "row_a", "left").join(tb, "row_b", "left").join(sa, "row_a", "left").join(sb, "row_b", "left")
-    # Both term lists are sorted by term id; the dot product looks each term of b up in a.
-    dot = F.aggregate(F.coalesce(F.col("_b"), F.array()), F.lit(0.0), lambda acc, e: acc + F.coalesce(
-        F.element_at(F.map_from_entries(F.coalesce(F.col("_a"), F.array().cast("array<struct<term_ids:int,values:double>>"))),
-                     e["term_ids"]), F.lit(0.0)) * e["values"])
+    # A term that both lists hold lies next to itself once they are sorted together.
+    entries = "array<struct<term_ids:int,values:double>>"
+    both = F.array_sort(F.concat(*[F.coalesce(F.col(c).cast(entries), F.array().cast(entries)) for c in ("_a", "_b")]))
+    start = F.struct(F.lit(-1).alias("term"), F.lit(0.0).alias("value"), F.lit(0.0).alias("dot"))
+    dot = F.aggregate(both, start, lambda s, e: F.struct(
+        e["term_ids"].alias("term"), e["values"].alias("value"),
+        (s["dot"] + F.when(s["term"] == e["term_ids"], s["value"] * e["values"]).otherwise(0.0)).alias("dot")), lambda s: s["dot"])
     denom = F.coalesce(F.col("_na"), F.lit(0.0)) * F.coalesce(F.col("_nb"), F.lit(0.0))
     empty = F.array().cast("array<string>")
     inter = F.size(F.array_intersect(F.coalesce("_sa", empty), F.coalesce("_sb", empty)))

@@ -98,11 +98,13 @@ def hybrid_score(candidates: DataFrame, requests: DataFrame, attrs: DataFrame, a
 
 
 def prompt_score(candidates: DataFrame, prompts: DataFrame, attrs: DataFrame, token_sets: DataFrame,
-                 cfg: RecConfig, overlap_weight: float = 0.1, use_overlap: bool = True) -> DataFrame:
+                 cfg: RecConfig, overlap_weight: float = 0.1, use_overlap: F.Column | None = None) -> DataFrame:
     """Text score of a free-text request plus genre terms and a word-overlap bonus.
 
     ``prompts`` carries ``query_id, selected_genre, prompt_tokens``; overlap is the
-    Jaccard of the prompt's and the row's word sets (0 when the prompt has none).
+    Jaccard of the prompt's and the row's word sets (0 when the prompt has none),
+    and counts only where ``use_overlap`` holds, if given. Other columns of
+    ``candidates`` than the standard ones pass through.
     """
     genre_col = "playlist_subgenre" if cfg.use_subgenre else "playlist_genre"
     df = (candidates.join(prompts.select("query_id", "selected_genre", "prompt_tokens"), "query_id")
@@ -117,9 +119,11 @@ def prompt_score(candidates: DataFrame, prompts: DataFrame, attrs: DataFrame, to
     penalty = F.when(F.col("in_genre"), F.lit(0.0)).otherwise(F.lit(cfg.genre_penalty))
     text_weight = max(cfg.alpha, 1.0)
     score = F.lit(text_weight) * F.col("text_sim") + F.col("genre_bonus") - penalty
-    if use_overlap:
-        score = score + F.lit(overlap_weight) * overlap
-    return df.select("query_id", "row_idx", score.alias("score"), "text_sim", F.lit(0.0).alias("audio_sim"),
+    if use_overlap is not None:
+        overlap = F.when(use_overlap, overlap).otherwise(0.0)
+    score = score + F.lit(overlap_weight) * overlap
+    extra = [c for c in candidates.columns if c not in ("query_id", "row_idx", "text_sim", "cand_rank")]
+    return df.select("query_id", *extra, "row_idx", score.alias("score"), "text_sim", F.lit(0.0).alias("audio_sim"),
                      "genre_bonus", F.lit(0.0).alias("cluster_bonus"), F.lit(0.0).alias("assoc_bonus"), "in_genre")
 
 

@@ -69,11 +69,11 @@ def sparse_seed_profiles(resolved: DataFrame, postings: DataFrame, value_col: st
     seed rows be picked with a join on one row per catalog row.
     """
     n = seed_counts(resolved)
+    rows = resolved.select("query_id", "row_idx").join(postings, "row_idx")
     if "term_ids" in postings.columns:
-        postings = (postings.select("row_idx", F.explode(F.arrays_zip("term_ids", "values")).alias("_e"))
-                    .select("row_idx", F.col("_e.term_ids").alias("term_id"), F.col("_e.values").alias(value_col)))
-    summed = (resolved.select("query_id", "row_idx").join(postings, "row_idx")
-              .groupBy("query_id", "term_id").agg(F.sum(F.col(value_col).cast("double")).alias("_s")))
+        rows = (rows.select("query_id", F.explode(F.arrays_zip("term_ids", "values")).alias("_e"))
+                .select("query_id", F.col("_e.term_ids").alias("term_id"), F.col("_e.values").alias(value_col)))
+    summed = (rows.groupBy("query_id", "term_id").agg(F.sum(F.col(value_col).cast("double")).alias("_s")))
     return (summed.join(n, "query_id")
             .select("query_id", "term_id", (F.col("_s") / F.col("n_seeds")).alias("weight"))
             .where(F.col("weight") != 0))
@@ -156,12 +156,17 @@ def cleaned_prompts(prompts: DataFrame, stop_words: list[str]) -> DataFrame:
     return p.withColumn("prompt_tokens", F.array_sort(F.array_distinct(space_tokens(F.col("prompt_clean")))))
 
 
-def prompt_tfidf_vectors(cleaned: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each prompt's unit-length TF-IDF weights over the catalog's fitted vocabulary."""
-    from pyspark.sql import Window
+def prompt_term_counts(cleaned: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(query_id, term_id, idf, count)`` of each prompt's terms in the catalog's fitted vocabulary."""
     terms = cleaned.select("query_id", F.explode(with_bigrams(ngram_tokens(F.col("prompt_clean")))).alias("term"))
     counts = terms.groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("count"))
     vocab = F.broadcast(vocabulary.select("term", "term_id", "idf"))
-    raw = counts.join(vocab, "term").withColumn("raw", F.col("count") * F.col("idf"))
+    return counts.join(vocab, "term").select("query_id", "term_id", "idf", "count")
+
+
+def prompt_tfidf_vectors(cleaned: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each prompt's unit-length TF-IDF weights over the catalog's fitted vocabulary."""
+    from pyspark.sql import Window
+    raw = prompt_term_counts(cleaned, vocabulary).withColumn("raw", F.col("count") * F.col("idf"))
     n = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("query_id")))
     return raw.select("query_id", "term_id", (F.col("raw") / n).alias("weight"))

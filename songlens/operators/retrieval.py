@@ -4,7 +4,7 @@ Every model scores each request profile against every catalog row and keeps
 the N best rows (ties by ``row_idx``). Rather than materializing request x row
 pairs, the search is blocked: catalog rows are hashed into chunks of bounded
 size, requests into blocks of bounded size, and each (chunk, block) cell is
-scored in one vectorized NumPy step inside ``cogroup().applyInPandas``, which
+scored in vectorized NumPy steps inside ``cogroup().applyInPandas``, which
 emits only that cell's N best rows per request. A final ranking window over
 ``query_id`` with a literal bound (planned as a partial per-partition limit
 before the shuffle) merges the cells. Work per task is bounded by the chunk
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 TOP_N = 200
 ITEMS_PER_CHUNK = 20_000
-QUERIES_PER_BLOCK = 256
+QUERIES_PER_BLOCK = 4096
+QUERIES_PER_TILE = 256  # requests of a block that are scored at once
 CELL_BUDGET = 4_000_000  # doubles held by one intermediate block in a cell
 
 CANDIDATE_SCHEMA = "query_id string, row_idx long, text_sim double, _key double"
@@ -51,7 +52,7 @@ def _top_rows(query_ids, row_ids, sims, n):
         out_s.append(sims[i, order])
         out_k.append(k[order])
     if not out_q:
-        return pd.DataFrame({"query_id": [], "row_idx": [], "text_sim": [], "_key": []})
+        return pd.DataFrame({"query_id": np.zeros(0, object), "row_idx": np.zeros(0, np.int64), "text_sim": np.zeros(0), "_key": np.zeros(0)})
     return pd.DataFrame({"query_id": np.concatenate(out_q), "row_idx": np.concatenate(out_r).astype(np.int64),
                          "text_sim": np.concatenate(out_s), "_key": np.concatenate(out_k)})
 
@@ -76,89 +77,109 @@ def _euclidean_similarity(q, v):
     return out
 
 
-def _sparse_dot(q_terms, q_values, i_terms, i_values):
-    """Dot products of b sparse request vectors with c sparse row vectors (b x c)."""
-    b, c = len(q_terms), len(i_terms)
-    vocab = np.unique(np.concatenate([np.asarray(t) for t in q_terms])) if b else np.array([])
-    # Terms x requests, so gathering the rows of a term list is a contiguous copy.
-    dense_q = np.zeros((len(vocab), b))
-    for i, (t, v) in enumerate(zip(q_terms, q_values)):
-        if len(t):
-            dense_q[np.searchsorted(vocab, np.asarray(t)), i] += np.asarray(v, dtype=np.float64)
-    scores = np.zeros((c, b))
-    if len(vocab) == 0 or c == 0:
-        return scores
-    lens = np.fromiter((len(t) for t in i_terms), dtype=np.int64, count=c)
-    if lens.sum() == 0:
-        return scores
-    flat_t = np.concatenate([np.asarray(t) for t in i_terms])
-    flat_v = np.concatenate([np.asarray(v, dtype=np.float64) for v in i_values])
-    rows = np.repeat(np.arange(c), lens)
-    pos = np.clip(np.searchsorted(vocab, flat_t), 0, len(vocab) - 1)
-    hit = vocab[pos] == flat_t
-    pos, vals, rows = pos[hit], flat_v[hit], rows[hit]
-    step = max(1, CELL_BUDGET // max(b, 1))
-    for s in range(0, len(pos), step):
-        p, v, r = pos[s:s + step], vals[s:s + step], rows[s:s + step]
-        contrib = dense_q[p] * v[:, None]
-        starts = np.concatenate([[0], np.nonzero(np.diff(r))[0] + 1])
-        scores[r[starts]] += np.add.reduceat(contrib, starts, axis=0)
-    return scores.T
-
-
-def _score_cell(kind, items, queries):
-    """Similarity matrix (requests x rows) of one cell for a model kind."""
-    if kind == "dense_cosine":
-        return _cosine_matrix(_stack(queries["profile"]), _stack(items["vector"]))
-    if kind == "dense_euclidean":
-        return _euclidean_similarity(_stack(queries["profile"]), _stack(items["vector"]))
+class _SparseRows:
+    """Sparse row vectors of one cell, laid end to end."""
+
+    def __init__(self, terms, values):
+        lengths = [len(t) for t in terms]
+        self.n = len(lengths)
+        self.rows = np.repeat(np.arange(self.n), lengths)
+        self.terms = np.concatenate([np.zeros(0, np.int64), *terms])
+        self.values = np.concatenate([np.zeros(0), *values])
+
+    def dot(self, q_terms, q_values):
+        """Dot products with some sparse request vectors (requests x rows)."""
+        b = len(q_terms)
+        vocab = np.unique(np.concatenate([np.zeros(0, np.int64), *q_terms]))
+        scores = np.zeros((self.n, b))
+        if len(vocab) == 0 or len(self.terms) == 0:
+            return scores.T
+        # Terms x requests, so gathering the rows of a term list is a contiguous copy.
+        dense_q = np.zeros((len(vocab), b))
+        for i, (t, v) in enumerate(zip(q_terms, q_values)):
+            dense_q[np.searchsorted(vocab, t), i] += v
+        pos = np.minimum(np.searchsorted(vocab, self.terms), len(vocab) - 1)
+        hit = vocab[pos] == self.terms
+        pos, vals, rows = pos[hit], self.values[hit], self.rows[hit]
+        step = max(1, CELL_BUDGET // b)
+        for s in range(0, len(pos), step):
+            p, v, r = pos[s:s + step], vals[s:s + step], rows[s:s + step]
+            starts = np.concatenate([[0], np.nonzero(np.diff(r))[0] + 1])
+            scores[r[starts]] += np.add.reduceat(dense_q[p] * v[:, None], starts, axis=0)
+        return scores.T
+
+
+def _lengths(values):
+    return np.array([np.sqrt(np.sum(np.square(v))) for v in values])
+
+
+def _scorer(kind, items):
+    """A function from some requests of a cell to their similarities with all its rows (requests x rows)."""
+    if kind in ("dense_cosine", "dense_euclidean", "unit_euclidean"):
+        vectors = _stack(items["vector"])
+
+        def dense(queries):
+            profiles = _stack(queries["profile"])
+            if kind == "dense_cosine":
+                return _cosine_matrix(profiles, vectors)
+            sims = _euclidean_similarity(profiles, vectors)
+            # At unit length, a zero vector stands for a missing one.
+            return sims if kind == "dense_euclidean" else sims * np.outer(profiles.any(axis=1), vectors.any(axis=1))
+        return dense
     if kind == "sparse_cosine":
-        dots = _sparse_dot(list(queries["term_ids"]), list(queries["values"]),
-                           list(items["term_ids"]), list(items["values"]))
-        qn = np.array([np.sqrt(np.sum(np.square(np.asarray(v, dtype=np.float64)))) for v in queries["values"]])
-        inorm = np.array([np.sqrt(np.sum(np.square(np.asarray(v, dtype=np.float64)))) for v in items["values"]])
-        denom = np.outer(qn, inorm)
-        return np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
+        rows, lengths = _SparseRows(items["term_ids"], items["values"]), _lengths(items["values"])
+
+        def sparse(queries):
+            dots = rows.dot(list(queries["term_ids"]), list(queries["values"]))
+            denom = np.outer(_lengths(queries["values"]), lengths)
+            return np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
+        return sparse
     if kind == "jaccard":
-        q_tokens = [np.asarray(t, dtype=object) for t in queries["tokens"]]
-        i_tokens = [np.asarray(t, dtype=object) for t in items["tokens"]]
-        ones_q = [np.ones(len(t)) for t in q_tokens]
-        ones_i = [np.ones(len(t)) for t in i_tokens]
-        inter = _sparse_dot(q_tokens, ones_q, i_tokens, ones_i)
-        qn = np.array([len(t) for t in q_tokens], dtype=np.float64)
-        rn = np.array([len(t) for t in i_tokens], dtype=np.float64)
-        union = qn[:, None] + rn[None, :] - inter
-        return np.divide(inter, union, out=np.zeros_like(inter), where=union > 0)
+        sizes = items["tokens"].map(len).to_numpy(np.float64)
+        rows = _SparseRows(items["tokens"], [np.ones(len(t)) for t in items["tokens"]])
+
+        def overlap(queries):
+            inter = rows.dot(list(queries["tokens"]), [1.0] * len(queries))
+            union = queries["tokens"].map(len).to_numpy(np.float64)[:, None] + sizes - inter
+            return np.divide(inter, union, out=np.zeros_like(inter), where=union > 0)
+        return overlap
     raise ValueError(f"unknown similarity kind {kind!r}")
 
 
 def _cell_function(kind, n):
     def score(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if len(items) == 0 or len(queries) == 0:
-            return pd.DataFrame({"query_id": pd.Series([], dtype=object), "row_idx": pd.Series([], dtype=np.int64),
-                                 "text_sim": pd.Series([], dtype=np.float64), "_key": pd.Series([], dtype=np.float64)})
-        sims = _score_cell(kind, items, queries)
-        return _top_rows(queries["query_id"].to_numpy(dtype=object), items["row_idx"].to_numpy(dtype=np.int64),
-                         sims, n)
+        found = [_top_rows([], [], np.zeros((0, 0)), n)]
+        if len(items) and len(queries):
+            similarities, row_ids = _scorer(kind, items), items["row_idx"].to_numpy(dtype=np.int64)
+            for at in range(0, len(queries), QUERIES_PER_TILE):
+                own = queries.iloc[at:at + QUERIES_PER_TILE]
+                found.append(_top_rows(own["query_id"].to_numpy(dtype=object), row_ids, similarities(own), n))
+        return pd.concat(found[1:] or found)
     return score
 
 
+def cell_grid(n_items: int, n_queries: int, cores: int, items_per_chunk: int = ITEMS_PER_CHUNK,
+              queries_per_block: int = QUERIES_PER_BLOCK) -> tuple[int, int]:
+    """(chunks of rows, blocks of requests): each row is copied once per block, each request once per chunk.
+
+    There are enough chunks for every core to score a cell, and none above the size bound.
+    """
+    blocks = max(1, math.ceil(n_queries / queries_per_block))
+    return max(1, math.ceil(n_items / items_per_chunk), min(cores // blocks, math.ceil(n_items / 512))), blocks
+
+
 def blocked_top_n(items: DataFrame, queries: DataFrame, kind: str, n: int = TOP_N,
                   items_per_chunk: int = ITEMS_PER_CHUNK, queries_per_block: int = QUERIES_PER_BLOCK,
                   n_items: int | None = None) -> DataFrame:
     """``(query_id, row_idx, text_sim, cand_rank)``: the min(n, N) best rows per request.
 
     ``items`` carries ``row_idx`` plus the model's row columns, ``queries``
-    ``query_id`` plus the request columns (see :func:`_score_cell`). Every
+    ``query_id`` plus the request columns (see :func:`_scorer`). Every
     catalog row must be present in ``items``, with an empty or zero vector when
     it has no features, so that zero-similarity rows can still be candidates.
     """
     n_items = items.count() if n_items is None else n_items
-    n_queries = queries.count()
-    blocks = max(1, math.ceil(n_queries / queries_per_block))
-    # Enough chunks for every core to score a cell, and no chunk above the size bound.
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    chunks = max(1, math.ceil(n_items / items_per_chunk), min(cores // blocks, math.ceil(n_items / 512)))
+    chunks, blocks = cell_grid(n_items, queries.count(), items.sparkSession.sparkContext.defaultParallelism, items_per_chunk, queries_per_block)
 
     def spread(df, hash_col, own, other, count_other):
         df = df.withColumn(own, F.pmod(F.xxhash64(hash_col), F.lit(count_other[0])).cast("int"))

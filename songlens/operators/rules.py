@@ -1,10 +1,8 @@
 """Playlist co-occurrence counts and association rules.
 
-Baskets are distinct (playlist, track) pairs. Pair counting joins baskets with
-themselves on the playlist, which is inherent to the output (every ordered
-pair of tracks sharing a playlist is a row). Large playlists make that join
-skewed; adaptive execution splits skewed join partitions, and the pair counts
-are combined map-side before the shuffle by pair.
+Baskets are distinct (playlist, track) pairs. Tracks meet only within a
+playlist, and a large playlist is dealt over many tasks: its pairs are made in
+blocks of about ``TRACKS_PER_BLOCK`` by ``TRACKS_PER_BLOCK`` tracks.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_RULES_PER_TRACK = 50
+TRACKS_PER_BLOCK = 1000
 
 
 def baskets(clean: DataFrame) -> DataFrame:
@@ -20,21 +19,41 @@ def baskets(clean: DataFrame) -> DataFrame:
             .where(F.col("playlist_id").isNotNull() & F.col("track_id").isNotNull()).distinct())
 
 
+def _pair_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(track_id, co_track_id, pair_count)``: playlists that hold a track of ``left`` and another one of ``right``."""
+    blocks = right.groupBy("playlist_id").agg(F.ceil(F.count("*") / TRACKS_PER_BLOCK).cast("int").alias("n"))
+    own, every = F.pmod(F.xxhash64("track_id"), F.col("n")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    left = left.join(blocks, "playlist_id").select("playlist_id", "track_id", own.alias("_left"), every.alias("_right"))
+    right = right.join(blocks, "playlist_id").select("playlist_id", F.col("track_id").alias("co_track_id"), own.alias("_right"), every.alias("_left"))
+    return (left.join(right, ["playlist_id", "_left", "_right"]).where("track_id <> co_track_id")
+            .groupBy("track_id", "co_track_id").agg(F.count("*").alias("pair_count")))
+
+
 def cooccurrence_counts(clean: DataFrame) -> DataFrame:
     """Playlists shared by each ordered pair of different tracks, with the first track's support."""
     b = baskets(clean)
     support = b.groupBy("track_id").agg(F.count(F.lit(1)).alias("track_support"))
-    left = b.select("playlist_id", F.col("track_id"))
-    right = b.select("playlist_id", F.col("track_id").alias("co_track_id"))
-    pairs = (left.join(right, "playlist_id").where(F.col("track_id") != F.col("co_track_id"))
-             .groupBy("track_id", "co_track_id").agg(F.count(F.lit(1)).alias("pair_count")))
-    return pairs.join(support, "track_id").select("track_id", "co_track_id", "pair_count", "track_support")
+    return _pair_counts(b, b).join(support, "track_id").select("track_id", "co_track_id", "pair_count", "track_support")
+
 
+def association_rules(clean: DataFrame, max_rules: int = MAX_RULES_PER_TRACK) -> DataFrame:
+    """Each track's most confident co-tracks (confidence = shared playlists / playlists of the track).
 
-def association_rules(counts: DataFrame, max_rules: int = MAX_RULES_PER_TRACK) -> DataFrame:
-    """Each track's most confident co-tracks (confidence = pair count / support)."""
-    conf = counts.withColumn("confidence", F.col("pair_count") / F.col("track_support"))
+    A track in a single playlist is certain of every partner, so its rules are the
+    first track ids of that playlist; only tracks in several playlists are paired
+    with all their partners.
+    """
+    b = baskets(clean)
+    support = b.groupBy("track_id").agg(F.count(F.lit(1)).alias("track_support"))
+    b = b.join(support, "track_id").checkpoint()
+    by_id = Window.partitionBy("playlist_id").orderBy("track_id")
+    first = (b.withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= max_rules + 1)
+             .select("playlist_id", F.col("track_id").alias("co_track_id")))
+    certain = (b.where("track_support = 1").join(first, "playlist_id").where("track_id <> co_track_id")
+               .select("track_id", "co_track_id", F.lit(1.0).alias("confidence")))
+    weighed = (_pair_counts(b.where("track_support > 1"), b).join(support, "track_id")
+               .select("track_id", "co_track_id", (F.col("pair_count") / F.col("track_support")).alias("confidence")))
     w = Window.partitionBy("track_id").orderBy(F.col("confidence").desc(), F.col("co_track_id").asc())
-    return (conf.withColumn("rule_rank", F.row_number().over(w))
+    return (certain.union(weighed).withColumn("rule_rank", F.row_number().over(w))
             .where(F.col("rule_rank") <= max_rules)
             .select("track_id", "co_track_id", "confidence", F.col("rule_rank").cast("int")))

@@ -120,6 +120,27 @@ def evaluate_baselines(store: FeatureStore, queries: DataFrame, k: int = 10, see
     return evaluate_lists(store, queries, lists, ["baseline_" + b for b in BASELINE_NAMES], "model_type", k)
 
 
+def compare_genre_labels(store: FeatureStore, models: rec.Models, cfg: RecConfig = RecConfig(use_clusters=False)) -> DataFrame:
+    """Ranking metrics of every playlist's query, aimed once at its main genre and once at its main subgenre.
+
+    Both labels share the seeds, the retrieved candidates and the relevant rows.
+    """
+    clean, keys = store.clean_catalog(), store.track_keys()
+    queries = {label: rec.materialize(ev.group_queries(clean, keys, n_queries=None, genre=column))
+               for label, column in (("genre", "playlist_genre"), ("subgenre", "playlist_subgenre"))}
+    resolved = rec.materialize(rq.resolve_seeds(queries["genre"], keys))
+    candidates = rec.materialize(rec.seed_candidates(store, resolved, cfg.model_type, cfg.top_n_candidates))
+    relevant = rec.materialize(ev.relevant_items(queries["genre"], resolved, clean))
+    parts = []
+    for label, asked in queries.items():
+        lists = rec.recommend_from_seeds(store, asked, cfg.with_(use_subgenre=label == "subgenre"), models, resolved, candidates)
+        found = metrics.ranking_metrics(lists, relevant, resolved.select("query_id").distinct(), ["query_id"], cfg.k)
+        parts.append(found.join(asked, "query_id").select(
+            F.col("group_value").alias("playlist_id"), F.lit(label).alias("label"), F.col("selected_genre").alias("selected"),
+            "n_relevant", "precision", "recall", "hit_rate", "ndcg"))
+    return parts[0].union(parts[1])
+
+
 def ablation_lists(store: FeatureStore, queries: DataFrame, models: rec.Models, base: RecConfig = RecConfig(),
                    variants: dict = ABLATIONS) -> DataFrame:
     """Lists of every variant; candidates are retrieved once and shared by all variants."""

@@ -2,7 +2,7 @@
 
 Input tables are Parquet files named ``<table>.parquet`` in ``data_dir``:
 ``song_catalog``, ``stop_words``, ``seed_requests``, ``prompt_requests``,
-``track_feedback`` and ``lyric_embeddings``. Jobs that recommend use the models
+``track_feedback``, ``lyric_embeddings`` and ``prompt_embeddings``. Jobs that recommend use the models
 trained by the feature store (k-means clusters, isolation-forest outliers and
 association rules); the functions in :mod:`songlens.plans.recommend` and
 :mod:`songlens.plans.evaluate` accept any other model tables.
@@ -10,6 +10,7 @@ association rules); the functions in :mod:`songlens.plans.recommend` and
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlens.config import AUDIO_COLUMNS, MODELS, PROMPT_CONFIG, TOURNAMENT_CONFIG, RecConfig
+from songlens.functions.vectors import unit
 from songlens.operators import audio as audio_ops
 from songlens.operators import evaluation as ev
 from songlens.operators import feedback as fb
@@ -300,8 +302,21 @@ def recommend_from_text_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.answer_prompt_requests(st, st.raw("prompt_requests"), PROMPT_CONFIG, _trained(st), "TFIDF_COSINE")
 
 
+def recommend_from_text_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompts answered by sentence vectors, from the encoder that made those of the lyrics."""
+    st = _store(spark, data_dir)
+    return rec.answer_prompt_requests(st, st.raw("prompt_requests"), PROMPT_CONFIG, rec.Models(st.clusters(), st.outliers()), "SBERT_COSINE")
+
+
+def recommend_from_text_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prompt answered by each of the six text models, for choosing between them."""
+    st = _store(spark, data_dir)
+    found = rec.answer_prompt_requests(st, st.raw("prompt_requests"), PROMPT_CONFIG, rec.Models(st.clusters(), st.outliers()), MODELS)
+    return found.select("query_id", "model", *rec.RESULT_COLUMNS[1:])
+
+
 def recommend_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prompts routed per request: TF-IDF or sentence vectors (built-in hashing encoder)."""
+    """Prompts routed per request: TF-IDF for lyric searches and long prompts, else sentence vectors."""
     st = _store(spark, data_dir)
     return rec.recommend_from_text(st, st.raw("prompt_requests"), PROMPT_CONFIG, _trained(st), None)
 
@@ -309,11 +324,36 @@ def recommend_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, data_dir)
     lists = rec.tournament_lists(st, _seeds(st), TOURNAMENT_CONFIG, _trained(st))
+    save_table(st, lists.repartition("query_id").sortWithinPartitions("query_id", "model", "rank"), "seed_tournament_lists")
     board = rec.tournament_scoreboard(st, _seeds(st), lists)
     return save_table(st, board.repartition("query_id").sortWithinPartitions("query_id", "model_rank"),
                       "seed_tournament")
 
 
+def track_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 songs most like each track: 0.8 x lyric similarity + 0.2 x audio similarity."""
+    from songlens.operators.neighbors import nearest_songs
+    st = _store(spark, data_dir)
+
+    def weighted(vector, share):
+        return F.transform(unit(F.col(vector)), lambda x: x * math.sqrt(share))
+
+    # The dot product of two such vectors is the weighted sum of both cosines.
+    tracks = (st.clean_catalog().where("track_id IS NOT NULL").groupBy("track_id").agg(F.min("row_idx").alias("row_idx"))
+              .join(st.lyric_vectors().where("has_vector"), "row_idx").join(st.audio_zscores(), "row_idx").join(st.track_keys(), "row_idx")
+              .select("track_id", "canonical_key", F.concat(weighted("embedding", 0.8), weighted("audio", 0.2)).alias("vector")))
+    found = nearest_songs(tracks)
+    return save_table(st, found.repartition("track_id").sortWithinPartitions("track_id", "neighbor_rank"), "track_neighbors")
+
+
+def compare_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of every playlist's query by genre and by subgenre, saved as CSV with their means per label."""
+    st = _store(spark, data_dir)
+    found = save_report(st, evp.compare_genre_labels(st, rec.Models()), "genre_label_metrics")
+    save_report(st, found.groupBy("label").agg(*[F.avg(c).alias(c) for c in ("precision", "recall", "hit_rate", "ndcg")]), "genre_label_means")
+    return found
+
+
 def offline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, sample queries, evaluate six models, baselines and ablations; export every report.
 

@@ -8,11 +8,14 @@ store; callers may pass any other tables of the same shape.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlens.config import MODELS, RecConfig, canonical_model
-from songlens.functions.vectors import cosine
+from songlens.config import EMBEDDING_DIM, MODELS, PROMPT_ENCODER, RecConfig, canonical_model
+from songlens.functions.vectors import cosine, zeros
 from songlens.operators import ranking, requests as rq, retrieval
 from songlens.plans.store import FeatureStore
 
@@ -22,6 +25,11 @@ RESULT_COLUMNS = ["query_id", "rank", "track_name", "artist", "track_artist", "g
 
 
 
+def word_ids(words: str) -> F.Column:
+    """A list of words as 64-bit hashes, which compare faster than strings."""
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _empty(element: str):
     return F.array().cast(f"array<{element}>")
 
@@ -64,10 +72,10 @@ def seed_queries(store: FeatureStore, resolved: DataFrame, model: str) -> tuple[
         prof = rq.sparse_seed_profiles(resolved, rows, col)
         return items, sparse_queries(answered, prof), "sparse_cosine"
     if model == "JACCARD":
-        items = store.token_sets().select("row_idx", "tokens")
+        items = store.token_sets().select("row_idx", word_ids("tokens").alias("tokens"))
         union = rq.seed_token_union(resolved, store.token_sets())
         queries = answered.join(union, "query_id", "left").select(
-            "query_id", F.coalesce(F.col("tokens"), _empty("string")).alias("tokens"))
+            "query_id", F.coalesce(word_ids("tokens"), _empty("bigint")).alias("tokens"))
         return items, queries, "jaccard"
     raise ValueError(model)
 
@@ -100,6 +108,16 @@ def seed_candidates(store: FeatureStore, resolved: DataFrame, model: str,
     return retrieval.blocked_top_n(items, queries, kind, n, n_items=store.n_rows())
 
 
+def search_models(store: FeatureStore, searches: dict[str, tuple[DataFrame, DataFrame, str]], n: int, model_col: str) -> DataFrame:
+    """Top-N rows of several models' exact searches, with the model's name; they run side by side to keep all cores busy."""
+    def search(model):
+        found = retrieval.blocked_top_n(*searches[model], n, n_items=store.n_rows())
+        return materialize(found.withColumn(model_col, F.lit(model)))
+
+    with ThreadPoolExecutor(max_workers=len(searches)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(search, searches))
+
+
 def audio_similarity(store: FeatureStore, candidates: DataFrame, resolved: DataFrame) -> DataFrame:
     """Cosine of each candidate's audio z-scores with its request's mean seed audio vector."""
     prof = rq.dense_seed_profile(resolved, store.audio_zscores(), "audio", 11, "audio_profile")
@@ -180,26 +198,41 @@ def request_rejects(store: FeatureStore, seed_requests: DataFrame | None,
 
 # -- free-text requests -------------------------------------------------------
 
-def prompt_tfidf_candidates(store: FeatureStore, prompts: DataFrame, n: int = retrieval.TOP_N) -> DataFrame:
+def prompt_queries(store: FeatureStore, prompts: DataFrame, model: str,
+                   encoder: str = PROMPT_ENCODER) -> tuple[DataFrame, DataFrame, str]:
+    """(items, queries, kind) of a model's exact search for free-text requests.
+
+    Prompts are cleaned and represented as lyrics are. The sentence models compare
+    only vectors of the named ``encoder``, and a missing vector is like nothing.
+    """
+    from songlens.operators.embeddings import encoder_vectors
+    from songlens.operators.models import doc_word_vectors
+    model = canonical_model(model)
     cleaned = rq.cleaned_prompts(prompts, store.stop_words())
-    vectors = rq.prompt_tfidf_vectors(cleaned, store.vocabulary())
-    queries = sparse_queries(cleaned.select("query_id"), vectors)
-    return retrieval.blocked_top_n(sparse_items(store, store.tfidf_rows()), queries, "sparse_cosine", n)
+    ids = cleaned.select("query_id")
+    if model == "TFIDF_COSINE":
+        weights = rq.prompt_tfidf_vectors(cleaned, store.vocabulary())
+        return sparse_items(store, store.tfidf_rows()), sparse_queries(ids, weights), "sparse_cosine"
+    if model == "BOW_COSINE":
+        counts = rq.prompt_term_counts(cleaned, store.vocabulary()).withColumnRenamed("count", "weight")
+        return sparse_items(store, store.bow_rows()), sparse_queries(ids, counts), "sparse_cosine"
+    if model == "W2V_COSINE":
+        profiles = doc_word_vectors(cleaned, store.word_vectors(), key="query_id", text_col="prompt_clean")
+        return store.doc_word_vectors().select("row_idx", "vector"), profiles.select("query_id", F.col("vector").alias("profile")), "dense_cosine"
+    if model == "JACCARD":
+        return (store.token_sets().select("row_idx", word_ids("tokens").alias("tokens")),
+                cleaned.select("query_id", word_ids("prompt_tokens").alias("tokens")), "jaccard")
+    vectors = encoder_vectors(store.raw("prompt_embeddings"), "query_id", encoder)
+    profiles = ids.join(vectors, "query_id", "left").select("query_id", F.coalesce("vector", zeros(EMBEDDING_DIM)).alias("profile"))
+    return store.encoder_vectors(encoder), profiles, "dense_cosine" if model == "SBERT_COSINE" else "unit_euclidean"
 
 
-def prompt_sentence_candidates(store: FeatureStore, prompts: DataFrame, encoder_factory,
-                               n: int = retrieval.TOP_N) -> DataFrame:
-    """Prompt and lyrics encoded by the same caller-supplied encoder, searched by cosine."""
-    from songlens.operators.embeddings import sentence_embedding
-    cleaned = rq.cleaned_prompts(prompts, store.stop_words())
-    queries = sentence_embedding(cleaned, encoder_factory, text_col="prompt_clean", out_col="profile") \
-        .select("query_id", "profile")
-    items = store.sentence_vectors(encoder_factory).select("row_idx", F.col("embedding").alias("vector"))
-    return retrieval.blocked_top_n(items, queries, "dense_cosine", n)
+def prompt_tfidf_candidates(store: FeatureStore, prompts: DataFrame, n: int = retrieval.TOP_N) -> DataFrame:
+    return retrieval.blocked_top_n(*prompt_queries(store, prompts, "TFIDF_COSINE"), n, n_items=store.n_rows())
 
 
 def score_prompt_candidates(store: FeatureStore, prompts: DataFrame, candidates: DataFrame, cfg: RecConfig,
-                            models: Models, use_overlap: bool = True) -> DataFrame:
+                            models: Models, use_overlap: F.Column | None = None) -> DataFrame:
     cands = candidates
     if cfg.filter_outliers and models.outliers is not None:
         cands = cands.join(models.outliers.where(F.col("outlier_flag") == -1).select("row_idx"), "row_idx",
@@ -210,41 +243,29 @@ def score_prompt_candidates(store: FeatureStore, prompts: DataFrame, candidates:
 
 
 def recommend_from_text(store: FeatureStore, prompts: DataFrame, cfg: RecConfig, models: Models | None = None,
-                        model: str | None = "TFIDF_COSINE", encoder_factory=None) -> DataFrame:
-    """K tracks per free-text request with a given model, or routed per request when ``model`` is None.
+                        model: str | list[str] | None = "TFIDF_COSINE", encoder: str = PROMPT_ENCODER) -> DataFrame:
+    """K tracks per free-text request by one model, by each of a list of models, or routed when ``model`` is None.
 
     Routing sends lyric searches and prompts of 20 or more words to TF-IDF and
-    the rest to sentence vectors. Only the first selection pass runs.
+    the rest to sentence vectors. Only the first selection pass runs. Unless one
+    model is given, a ``model`` column tells whose list a row is in.
     """
     models = models or Models()
     valid = rq.valid_prompts(prompts)
-    if model is not None:
-        routes = {canonical_model(model): valid}
-    else:
+    if model is None:
         routed = rq.route_prompts(prompts)
-        routes = {m: valid.join(routed.where(F.col("model") == m).select("query_id"), "query_id", "left_semi")
-                  for m in ("TFIDF_COSINE", "SBERT_COSINE")}
-    outputs = []
-    for m, subset in routes.items():
-        if m == "TFIDF_COSINE":
-            cands = prompt_tfidf_candidates(store, subset, cfg.top_n_candidates)
-        elif m == "SBERT_COSINE":
-            if encoder_factory is None:
-                from songlens.operators.embeddings import HashingTextEncoder
-                encoder_factory = HashingTextEncoder
-            cands = prompt_sentence_candidates(store, subset, encoder_factory, cfg.top_n_candidates)
-        else:
-            raise ValueError(f"free-text requests support TFIDF_COSINE and SBERT_COSINE, not {m}")
-        scored = score_prompt_candidates(store, subset, cands, cfg, models, use_overlap=(m != "JACCARD"))
-        picked = ranking.diversified_top_k(scored, store.item_attributes(), cfg, fill=False)
-        out = result_rows(store, picked, scored, models, cfg)
-        if model is None:
-            out = out.withColumn("model", F.lit(m))
-        outputs.append(out)
-    result = outputs[0]
-    for o in outputs[1:]:
-        result = result.unionByName(o)
-    return result
+        asked = {m: valid.join(routed.where(F.col("model") == m).select("query_id"), "query_id", "left_semi")
+                 for m in ("TFIDF_COSINE", "SBERT_COSINE")}
+    else:
+        asked = {canonical_model(m): valid for m in ([model] if isinstance(model, str) else model)}
+    searches = {m: prompt_queries(store, own, m, encoder) for m, own in asked.items()}
+    candidates = search_models(store, searches, cfg.top_n_candidates, "model")
+    # For word sets the overlap is the text similarity itself and isn't counted twice.
+    scored = materialize(score_prompt_candidates(store, valid, candidates, cfg, models, F.col("model") != "JACCARD"))
+    keys = ["query_id", "model"]
+    picked = ranking.diversified_top_k(scored, store.item_attributes(), cfg, fill=False, keys=tuple(keys))
+    found = result_rows(store, picked, scored, models, cfg, keys=keys)
+    return found.drop("model") if isinstance(model, str) else found
 
 
 # -- tournament ---------------------------------------------------------------
@@ -259,21 +280,8 @@ def multi_model_lists(store: FeatureStore, requests: DataFrame, cfg: RecConfig,
     model beyond ``text_sim``), so adding a model adds one search, not a
     whole pipeline.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     resolved = resolved if resolved is not None else materialize(rq.resolve_seeds(requests, store.track_keys()))
-    for m in model_names:
-        seed_queries(store, resolved, m)  # build any missing feature tables before searching in parallel
-
-    def search(m):
-        return materialize(seed_candidates(store, resolved, m, cfg.top_n_candidates).withColumn(model_col, F.lit(m)))
-
-    # The searches are independent jobs; running them concurrently keeps all cores busy.
-    with ThreadPoolExecutor(max_workers=len(model_names)) as pool:
-        parts = list(pool.map(search, model_names))
-    cands = parts[0]
-    for c in parts[1:]:
-        cands = cands.unionByName(c)
+    cands = search_models(store, {m: seed_queries(store, resolved, m) for m in model_names}, cfg.top_n_candidates, model_col)
     keys = ["query_id", model_col]
     scored = materialize(score_seed_candidates(store, requests, resolved, cands, cfg, models))
     picked = ranking.diversified_top_k(scored, store.item_attributes(), cfg, fill=True, keys=tuple(keys))
@@ -344,10 +352,11 @@ def answer_seed_requests(store: FeatureStore, requests: DataFrame, cfg: RecConfi
 
 
 def answer_prompt_requests(store: FeatureStore, prompts: DataFrame, cfg: RecConfig, models: Models | None = None,
-                           model: str | None = "TFIDF_COSINE", name: str = "prompt_results",
-                           encoder_factory=None) -> DataFrame:
+                           model: str | list[str] | None = "TFIDF_COSINE", name: str = "prompt_results",
+                           encoder: str = PROMPT_ENCODER) -> DataFrame:
     """Validate free-text requests, save the rejects (blank prompts), answer the rest and save the results."""
     from songlens.plans.outputs import save_table
     save_table(store, rq.prompt_request_rejects(prompts), name + "_rejects")
-    results = recommend_from_text(store, prompts, cfg, models, model, encoder_factory)
-    return save_table(store, results.repartition("query_id").sortWithinPartitions("query_id", "rank"), name)
+    results = recommend_from_text(store, prompts, cfg, models, model, encoder)
+    order = [c for c in ("query_id", "model", "rank") if c in results.columns]
+    return save_table(store, results.repartition("query_id").sortWithinPartitions(*order), name)

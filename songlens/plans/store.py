@@ -17,11 +17,13 @@ import os
 import threading
 import uuid
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlens.config import CATALOG_COLUMNS
+from songlens.config import CATALOG_COLUMNS, EMBEDDING_DIM
+from songlens.functions.vectors import zeros
 from songlens.operators import audio, catalog, embeddings, text_features
 from songlens.session import ship_package, storage_root
 from songlens.sources.tables import read_table
@@ -218,6 +220,14 @@ class FeatureStore:
             return embeddings.attach_vectors(self.clean_catalog(), embeddings.current_vectors(valid))
         return self.materialize("lyric_vectors", build)
 
+    def encoder_vectors(self, encoder: str) -> DataFrame:
+        """Each row's lyric vector from one named encoder, zeros where it has none."""
+        def build():
+            vectors = embeddings.encoder_vectors(self.raw("lyric_embeddings"), "track_id", encoder)
+            return (self.clean_catalog().select("row_idx", "track_id").join(vectors, "track_id", "left")
+                    .select("row_idx", F.coalesce("vector", zeros(EMBEDDING_DIM)).alias("vector")))
+        return self.materialize("encoder_vectors_" + quote(encoder, safe=""), build)
+
     def lyric_vector_rejects(self) -> DataFrame:
         return self.materialize("lyric_vector_rejects", lambda: self.encoder_output()[1])
 
@@ -253,5 +263,5 @@ class FeatureStore:
     def rules(self) -> DataFrame:
         from songlens.operators import rules
         # Saved keyed by track_id: one track's rules sit together, in rank order.
-        return self.materialize("association_rules", lambda: rules.association_rules(self.cooccurrence())
+        return self.materialize("association_rules", lambda: rules.association_rules(self.clean_catalog())
                                 .repartition("track_id").sortWithinPartitions("track_id", "rule_rank"))

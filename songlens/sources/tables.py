@@ -46,6 +46,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("encoded_at", T.TimestampType()),
         T.StructField("embedding", T.ArrayType(T.FloatType())),
     ]),
+    "prompt_embeddings": T.StructType([
+        T.StructField("query_id", T.StringType()),
+        T.StructField("encoder", T.StringType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+    ]),
     "stop_words": T.StructType([T.StructField("word", T.StringType())]),
 }
 

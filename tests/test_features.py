@@ -64,7 +64,7 @@ def test_rules_example(spark):
               for r in rules.cooccurrence_counts(clean).collect()}
     assert counts == {("a", "b"): (1, 3), ("b", "a"): (1, 1), ("a", "c"): (1, 3), ("c", "a"): (1, 1)}
     got = {(r.track_id, r.co_track_id): (r.confidence, r.rule_rank)
-           for r in rules.association_rules(rules.cooccurrence_counts(clean)).collect()}
+           for r in rules.association_rules(clean).collect()}
     assert got[("a", "b")] == (pytest.approx(1 / 3), 1) and got[("a", "c")] == (pytest.approx(1 / 3), 2)
     assert got[("b", "a")] == (1.0, 1) and got[("c", "a")] == (1.0, 1)
 
@@ -72,7 +72,7 @@ def test_rules_example(spark):
 def test_rules_cap_at_fifty(spark):
     rows = [("p", f"t{i:03d}") for i in range(60)]
     clean = spark.createDataFrame(rows, "playlist_id string, track_id string")
-    r = rules.association_rules(rules.cooccurrence_counts(clean))
+    r = rules.association_rules(clean)
     per = r.groupBy("track_id").agg(F.count("*").alias("n"), F.max("rule_rank").alias("m")).collect()
     assert all(x.n == 50 and x.m == 50 for x in per)
     first = r.where(F.col("track_id") == "t000").orderBy("rule_rank").first()
