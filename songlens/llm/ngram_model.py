@@ -222,11 +222,11 @@ def _level(parents: np.ndarray, ids: np.ndarray, counts: np.ndarray, totals: np.
         f"pointers{depth}_{k}": v for k, v in pointers.items()}
 
 
-def fit_ngram_model(docs: DataFrame, text: str = "text", min_count: int = 2) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, text: str = "text", min_count: int = 1) -> NgramModel:
     """Count all words, pairs and triples of words of all texts, and write the trie to the shared folder.
 
-    Every word is kept; pairs and triples seen fewer than ``min_count`` times
-    leave their chance to shorter contexts. There are about as many shards as
+    Every word is kept, and by default every pair and triple; those seen fewer
+    than ``min_count`` times leave their chance to shorter contexts. There are about as many shards as
     shuffle partitions; only their file names and sizes reach the driver.
     """
     spark = docs.sparkSession

@@ -133,6 +133,13 @@ def test_language_model_counts_and_chances(docs, rows):
     assert 0.9 < p[2::3].sum() < 1.02
 
 
+def test_words_seen_together_once_are_likelier_together(spark):
+    texts = spark.createDataFrame([(1, "red green blue"), (2, "one two three")], "doc_id long, text string")
+    model = ngram_model.fit_ngram_model(texts)
+    for row in ngram_model.score_texts(texts, model).collect():
+        assert row.lm.score > row.lm.base_score + 1
+
+
 def test_elias_fano_returns_its_values():
     pick = np.random.default_rng(5)
     for top in (1, 50, 10_000, 10**9):
