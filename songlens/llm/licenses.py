@@ -23,6 +23,8 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+# A tag names its licence, or an expression of several, itself.
+TAG = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*)*)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
@@ -33,8 +35,9 @@ def _words(text: Column) -> Column:
 def find_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.7) -> DataFrame:
     """The licence and similarity of the files (``path``, ``text``) that hold a notice.
 
-    Each line of a file, and the whole of a licence file, is compared with each
-    notice by the cosine of their TF-IDF word vectors. Document frequencies of
+    An SPDX tag decides. Else each line of a file, the whole of a licence file, and
+    each run of words as long as a notice and in line with one of its rarer words,
+    across line ends too, is compared with each notice by the cosine of their TF-IDF word vectors. Document frequencies of
     the notices' words come from all files; other words count as the rarest. Only
     passages with a word without which ``threshold`` is out of reach are weighed,
     so none is missed. The best match wins, the first identifier on a tie.
@@ -46,8 +49,9 @@ def find_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, thr
     n = max(files.count(), 1)
     idf = {term: math.log((1 + n) / (1 + frequency.get(term, 0))) + 0.1 for term in terms}
     rarest = math.log(1 + n) + 0.1
-    weights, anchors = [], set()
-    for (licence, _), own in zip(notices, counts):
+    weights, anchors, places = [], set(), {}
+    for (licence, text), own in zip(notices, counts):
+        words = findall("[a-z0-9]+", text.lower())
         vector = {term: k * idf[term] for term, k in own.items()}
         norm = math.sqrt(sum(w * w for w in vector.values()))
         weights += [(licence, str(own), term, w / norm) for term, w in vector.items()]
@@ -56,6 +60,7 @@ def find_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, thr
             if rest < threshold ** 2:
                 break
             anchors.add(term)
+            places.setdefault(term, set()).update((at, len(words)) for at, word in enumerate(words) if word == term)
             rest -= (vector[term] / norm) ** 2
     spark = files.sparkSession
     notice_words = F.broadcast(spark.createDataFrame(weights, "license string, notice string, term string, weight double"))
@@ -63,15 +68,29 @@ def find_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, thr
 
     lines = F.split("text", "\n")
     passages = F.when(F.col("path").rlike(LICENCE_FILE), F.concat(lines, F.array("text"))).otherwise(lines)
-    found = files.select("path", F.posexplode(passages).alias("line", "passage")).withColumn("words", _words(F.col("passage"))) \
-        .where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(anchors))))) \
+    rare = F.array(*map(F.lit, sorted(anchors)))
+    in_lines = files.select("path", F.posexplode(passages).alias("line", "passage")).select("path", "line", _words(F.col("passage")).alias("words")) \
+        .where(F.arrays_overlap("words", rare))
+    # Runs of words are numbered below zero, lines from zero on.
+    around = F.create_map(*[x for term, own in sorted(places.items()) for x in (
+        F.lit(term), F.array(*[F.struct(F.lit(at).alias("before"), F.lit(size).alias("size")) for at, size in sorted(own)]))])
+    in_text = files.select("path", F.array_remove(_words(F.col("text")), "").alias("all")).where(F.arrays_overlap("all", rare)) \
+        .select("path", "all", F.posexplode("all").alias("at", "word")).where(F.col("word").isin(sorted(anchors))) \
+        .select("path", "all", "at", F.explode(around[F.col("word")]).alias("run")) \
+        .select("path", (F.col("at") - F.col("run.before")).alias("first"), F.col("run.size").alias("size"), "all").select(
+            "path", (-1 - F.pmod(F.xxhash64("first", "size"), F.lit(1 << 62))).alias("line"),
+            F.slice("all", F.greatest("first", F.lit(0)) + 1, F.col("size") + F.least("first", F.lit(0))).alias("words")) \
+        .dropDuplicates(["path", "line"])
+    found = in_lines.withColumn("line", F.col("line").cast("long")).union(in_text) \
         .select("path", "line", F.explode("words").alias("term")).where("term <> ''") \
         .groupBy("path", "line", "term").agg((F.count("*") * F.coalesce(known[F.col("term")], F.lit(rarest))).alias("own"))
     found = saved(found, "notice-words")
     norms = found.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("norm"))
+    tags = files.select("path", F.regexp_extract("text", TAG, 1).alias("license"), F.lit(1.0).alias("similarity"), F.lit(0).alias("order")).where("license <> ''")
     return found.join(notice_words, "term").groupBy("path", "line", "license", "notice").agg(F.sum(F.col("own") * F.col("weight")).alias("dot")) \
         .join(norms, ["path", "line"]).withColumn("similarity", F.least(F.col("dot") / F.col("norm"), F.lit(1.0))).where(F.col("similarity") >= threshold) \
-        .groupBy("path").agg(F.min_by("license", F.struct(-F.round("similarity", 9), "license")).alias("license"), F.max("similarity").alias("similarity"))
+        .select("path", "license", "similarity", F.lit(1).alias("order")).union(tags) \
+        .groupBy("path").agg(F.min_by("license", F.struct("order", -F.round("similarity", 9), "license")).alias("license"), F.max("similarity").alias("similarity"))
 
 
 def license_files(files: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -215,6 +215,18 @@ def test_licences_are_found_and_inherited(spark):
         ("top.txt", None, None), ("ab/x.txt", None, None), ("a/b/own.txt", "MIT", None), (None, None, None), ("a/notes", "MIT", "a")}
 
 
+def test_licences_are_found_within_other_text(spark):
+    prose = " ".join(words_of(2, 40))
+    files = [("a", "Copyright 2021 The Foo Authors. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+             ("b", f"{prose} Licensed under the Apache License, Version 2.0. {prose}", "Apache-2.0"),
+             ("c", f"{prose} released under\n# the MIT License. {prose}", "MIT"),
+             ("d", "# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("e", f"// SPDX-License-Identifier: MIT\n{prose}", "MIT"),
+             ("f", "/* SPDX-License-Identifier: ISC OR MIT */", "ISC OR MIT"), ("g", prose, None)]
+    files += [(f"other{i}", " ".join(words_of(i, 30)), None) for i in range(30)]
+    found = licenses.license_files(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {path: licence for path, _, licence in files}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_tables):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.judge_quality(none).isEmpty()
