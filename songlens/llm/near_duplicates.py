@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ IDF_SHARE = 0.25
 BANDS, ROWS = 12, 4
 # Texts that are 0.8 alike agree in 38 of the 48 samples, give or take 2.8; four times that below is out of the question.
 LEAST_AGREEMENT = 27
+# Texts under one key whose samples are compared in one piece of work.
+PART = 2048
 
 
 def shingle_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -118,6 +121,58 @@ def _star_pairs(keys: DataFrame, samples: DataFrame) -> DataFrame:
     return saved(pairs.where(equal >= LEAST_AGREEMENT).select("a", "b"), "pairs")
 
 
+def open_pairs(ids: np.ndarray, classes: np.ndarray, parts: np.ndarray, samples: np.ndarray, heads: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Pairs (a, b) of different classes whose samples agree often enough, and whether more are left.
+
+    The texts b are the ``heads`` texts that agree most with all that they may
+    still be linked to: the original of many edited copies comes first. Of two
+    parts, only pairs between them count.
+    """
+    agree = np.zeros((len(ids), len(ids)), np.uint8)
+    for own in samples.T:
+        agree += own[:, None] == own
+    agree[(agree < LEAST_AGREEMENT) | (classes[:, None] == classes)] = 0
+    if parts[0] != parts.min() or parts[0] != parts.max():
+        agree[parts[:, None] == parts] = 0
+    head = np.argsort(-agree.sum(1, dtype=np.int64), kind="stable")[:heads]
+    b, a = np.nonzero(agree[head])
+    rank = np.full(len(ids), len(ids))
+    rank[head] = np.arange(len(head))
+    once = rank[a] > b
+    agree[head] = 0
+    agree[:, head] = 0
+    return ids[a[once]], ids[head[b[once]]], bool(agree.any())
+
+
+def _open_pairs(bands: DataFrame, classes: DataFrame, heads: int) -> DataFrame:
+    """Pairs (a, b) as ``open_pairs`` finds them under each key; a row with a = b stands for pairs that are left."""
+    members = bands.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    members = members.join(keys.where("low < high").select("key", "parts"), "key").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    # Large keys are dealt over pieces, one for each two parts.
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    members = members.withColumn("other", other).select(
+        F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("piece"), "id", "class", "part", "samples")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, BANDS * ROWS), np.int8)]
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                own = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:4]] + [batch.column(4).flatten().to_numpy().reshape(-1, BANDS * ROWS)]
+                held = [np.concatenate(x) for x in zip(held, own)]
+            edges = [0, *(np.flatnonzero(np.diff(held[0])) + 1)] + [len(held[0])] * (batch is None and len(held[0]) > 0)
+            for first, last in zip(edges[:-1], edges[1:]):
+                ids, *rest = (x[first:last] for x in held[1:])
+                a, b, more = open_pairs(ids, *rest, heads)
+                if more:
+                    a, b = np.append(a, ids[0]), np.append(b, ids[0])
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            held = [x[edges[-1]:] for x in held]
+
+    return members.repartition("piece").sortWithinPartitions("piece", "id").mapInArrow(find, "a long, b long")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs (a, b) whose texts are at least ``threshold`` alike.
 
@@ -175,8 +230,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Exact copies are grouped first and stand for one text. Texts that share a
     band are compared with the band's smallest key. Where a band then still holds
-    several groups, as when many texts share a passage, its texts are compared
-    again within each two bands that they share, where hardly any strangers meet.
+    several groups, more and more of its texts are compared with the others, until
+    each two of its texts are linked, found to differ, or ruled out by their samples.
     Groups are what such links connect. Texts without words, and rows without a
     key, stand alone; repeated rows with one key share a class.
     """
@@ -198,16 +253,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     bands = originals.select("id", F.explode("bands").alias("key"))
-    first = _verified(_star_pairs(bands, samples), texts, idf, threshold)
-    classes = connected(first)
-    several = bands.join(classes, "id", "left").groupBy("key").agg(F.min(F.coalesce("class", "id")).alias("low"), F.max(F.coalesce("class", "id")).alias("high"))
-    unsure = bands.join(several.where("low < high").select("key"), "key").select("id").distinct()
-    two_bands = F.flatten(F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, BANDS), lambda y: F.xxhash64(x, y))))
-    pairs = _star_pairs(originals.join(unsure, "id").select("id", F.explode(two_bands).alias("key")), samples)
-    known = classes.union(classes.select("class", "class").distinct())
-    pairs = pairs.join(known.toDF("a", "class_a"), "a", "left").join(known.toDF("b", "class_b"), "b", "left") \
-        .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    classes = connected(first.union(_verified(pairs, texts, idf, threshold)))
+    compared = _star_pairs(bands, samples).select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    classes = connected(_verified(compared.select(F.col("high").alias("a"), F.col("low").alias("b")), texts, idf, threshold))
+    bands, heads, more = originals.select("id", "samples", F.explode("bands").alias("key")), 4, True
+    while more:
+        found = saved(_open_pairs(bands, classes, heads), "open-pairs")
+        more = not found.where("a = b").isEmpty()
+        pairs = found.where("a <> b").withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")}).dropDuplicates(["low", "high"])
+        pairs = saved(pairs.join(compared, ["low", "high"], "left_anti"), "pairs")
+        links = _verified(pairs.select("a", "b"), texts, idf, threshold)
+        classes = connected(classes.toDF("a", "b").union(links))
+        compared, heads = compared.union(pairs.select("low", "high")), 8 * heads
     named = originals.join(classes, "id", "left").select("same", F.coalesce("class", "id").alias("class_id"))
     copies = join_hot(keyed.select("id", "same"), named, "same").select(F.col("id").alias(key), "class_id")
     return copies.union(sampled.where("bands IS NULL OR id IS NULL").select("id", F.col("id").alias("class_id")))

@@ -50,6 +50,17 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert set(classes(spark, rows).values()) == {0}
 
 
+def test_copies_of_an_original_with_a_middle_id_share_its_class(spark):
+    """Each copy is about 0.85 like the original, and 0.73 like the other copies."""
+    words, rows = text(6, 400), []
+    for i in range(120):
+        own, pick = list(words), random.Random(i)
+        for k in range(6 if i != 60 else 0):
+            own[66 * k + pick.randrange(60)] = f"edit{i}-{k}"
+        rows.append((i, " ".join(own)))
+    assert set(classes(spark, rows).values()) == {0}
+
+
 def test_no_texts_give_no_classes(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
