@@ -23,9 +23,12 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of copies; documents without an id stay."""
+    """One document, that with the smallest id, of each group of copies; documents without an id stay.
+
+    Rows with one id are one document: its different texts stay or go together.
+    """
     classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
-    first = docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return first.select(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 

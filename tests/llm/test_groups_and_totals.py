@@ -87,6 +87,12 @@ def test_totals_follow_inserts_revisions_and_deletes_once(spark, tmp_tables):
     assert totals(again)[("b", "en", "v1")] == (1, 4)
 
 
+def test_different_texts_of_one_id_all_stay(spark):
+    one, two = " ".join(text(1)), " ".join(text(2))
+    docs = spark.createDataFrame([(1, one), (1, two), (1, one), (2, one)], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.near_dedup(spark, docs, "").collect())) == sorted([(1, one), (1, two)])
+
+
 @pytest.mark.parametrize("rows", [0, 120])
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, tmp_tables, rows):
     item = " ".join(f"secret{i}" for i in range(15))
