@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlens.llm import byte_bpe, decontamination, language_id, near_duplicates, ngram_model, quality, token_rollups, toxicity, warc
+from songlens.llm import byte_bpe, decontamination, language_id, near_duplicates, ngram_model, private_terms, quality, token_rollups, toxicity, warc
 from songlens.llm.tables import new_folder, read_table
 
 
@@ -74,6 +74,19 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def find_private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's personal data by kind, and list all spans to mask, those of revealing terms included."""
+    found = private_terms.find_private(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = list(private_terms.PATTERNS)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("private", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *[F.size(F.col("personal")[kind]).cast("long").alias(f"n_{kind}") for kind in kinds],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document the smallest id of its group of exact and near copies."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
