@@ -11,8 +11,6 @@ association rules); the functions in :mod:`songlens.plans.recommend` and
 from __future__ import annotations
 
 import math
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +25,7 @@ from songlens.operators import requests as rq
 from songlens.operators import rules as rules_ops
 from songlens.plans import evaluate as evp
 from songlens.plans import recommend as rec
-from songlens.plans.outputs import save_report, save_table
+from songlens.plans.outputs import save_csv, save_report, save_table
 from songlens.plans.store import FeatureStore
 
 
@@ -35,11 +33,6 @@ def _store(spark: SparkSession, data_dir: str) -> FeatureStore:
     return FeatureStore.open(spark, data_dir)
 
 
-def output_dir(store: FeatureStore, name: str) -> str:
-    """A new folder for a job's exported files, inside the store's shared location."""
-    return os.path.join(store.location, "exports", f"{name}-{uuid.uuid4().hex}")
-
-
 # -- catalog and text features ----------------------------------------------------
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +73,9 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean catalog as headed CSV and return the files read back as text."""
-    from songlens.sources.csv_io import read_catalog_csv_as_text, write_table_csv
+    from songlens.sources.csv_io import read_catalog_csv_as_text
     st = _store(spark, data_dir)
-    path = output_dir(st, "clean_catalog_csv")
-    write_table_csv(st.clean_catalog(), path)
-    return read_catalog_csv_as_text(spark, path)
+    return read_catalog_csv_as_text(spark, save_csv(st, st.clean_catalog(), "clean_catalog"))
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +89,14 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_word_vectors": st.doc_word_vectors, "audio_clusters": st.clusters,
         "isolation_outliers": st.outliers, "cooccurrence": st.cooccurrence, "association_rules": st.rules,
     }
-    rows = [(name, st.path(name), build().count()) for name, build in tables.items()]
-    return spark.createDataFrame(rows, "table string, path string, n_rows long")
+    rows = [(name, build().count()) for name, build in tables.items()]
+    return (st.manifest().where("up_to_date").join(spark.createDataFrame(rows, "table string, n_rows long"), "table")
+            .select("table", "path", F.map_keys("inputs").alias("made_of"), "n_rows"))
+
+
+def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved feature tables, the input tables each was made of, and whether these have changed since."""
+    return _store(spark, data_dir).manifest()
 
 
 # -- audio -----------------------------------------------------------------------
@@ -357,10 +354,9 @@ def compare_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, sample queries, evaluate six models, baselines and ablations; export every report.
 
-    Returns the model summary; the CSV reports are written under the store's
-    ``exports/offline_evaluation`` folder.
+    Returns the model summary; each CSV report replaces the one before, under the
+    store's ``outputs`` folder.
     """
-    from songlens.sources.csv_io import write_table_csv
     st = _store(spark, data_dir)
     models = _trained(st)
     queries = evp.default_queries(st, use_split=True)
@@ -368,12 +364,11 @@ def offline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = evp.model_summary(per_query, evp.catalog_coverage(st, lists, MODELS))
     baselines = evp.evaluate_baselines(st, queries)
     abl_summary, abl_per_query = evp.ablation_study(st, queries, models)
-    out = output_dir(st, "offline_evaluation")
     for name, df in [("queries", queries.withColumn("seeds", F.array_join("seeds", " | "))),
                      ("per_query_metrics", per_query), ("model_summary", summary),
                      ("baseline_metrics", baselines), ("ablation_summary", abl_summary),
                      ("ablation_per_query", abl_per_query), ("failure_cases", evp.failure_cases(per_query))]:
-        write_table_csv(df, os.path.join(out, name))
+        save_csv(st, df, f"offline_{name}")
     return summary
 
 
@@ -535,8 +530,5 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog exported as CSV, read back with typed columns (a CSV-to-Spark import)."""
     from songlens.sources.csv_io import catalog_csv_scan as scan
-    from songlens.sources.csv_io import write_table_csv
     st = _store(spark, data_dir)
-    path = output_dir(st, "clean_catalog_csv_scan")
-    write_table_csv(st.clean_catalog(), path)
-    return scan(spark, path)
+    return scan(spark, save_csv(st, st.clean_catalog(), "clean_catalog_scan"))

@@ -4,18 +4,18 @@ Every recommendation, evaluation and report job reads these tables. Each is
 computed on first use, written as Parquet under the shared storage folder
 (``spark.checkpoint.dir``) and read back, which cuts the lineage: later jobs
 start from files, a lost executor recomputes from files, and the text-cleaning
-regex chain and the global sort run once per store.
+regex chain and the global sort run once per catalog.
 
-A later session with the same input files and library code finds the same store
-and reuses its tables; changed files or code get a store of their own.
+Each saved table is logged with the state of the input tables that it depends on
+and of the code that defines it. Later runs read it as long as these are the
+same: new requests or votes rebuild nothing, new lyric vectors only what is made
+of them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
-import uuid
 from pathlib import Path
 from urllib.parse import quote
 
@@ -26,46 +26,56 @@ from songlens.config import CATALOG_COLUMNS, EMBEDDING_DIM
 from songlens.functions.vectors import zeros
 from songlens.operators import audio, catalog, embeddings, text_features
 from songlens.session import ship_package, storage_root
-from songlens.sources.tables import read_table
+from songlens.sources.tables import SCHEMAS, read_table, table_path
+from songlens.sources.versions import Versions, file_system
 
 MAX_STOP_WORDS = 100_000
+CATALOG = ("song_catalog", "stop_words")
+FEATURE_CODE = ("config.py", "functions", "operators/audio.py", "operators/catalog.py", "operators/embeddings.py",
+                "operators/models.py", "operators/rules.py", "operators/text_features.py")
 
 
-def _file_system(spark: SparkSession, path: str):
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Changes with the folder, with the name, size or time of any file in it, and with this library's code."""
-    fs, path = _file_system(spark, data_dir)
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes with the name, size or time of any file of an input table."""
+    fs, path = file_system(spark, table_path(data_dir, name))
     found = []
     if fs.exists(path):
         files = fs.listFiles(path, True)
         while files.hasNext():
             file = files.next()
             found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    digest = hashlib.sha1("\n".join([data_dir, *sorted(found)]).encode())
-    for code in sorted(Path(__file__).parents[1].rglob("*.py")):
-        digest.update(code.read_bytes())
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def code_state() -> str:
+    """Changes with the code that defines the features."""
+    digest = hashlib.sha1()
+    root = Path(__file__).parents[1]
+    for name in FEATURE_CODE:
+        for file in sorted((root / name).glob("*.py")) if (root / name).is_dir() else [root / name]:
+            digest.update(file.read_bytes())
     return digest.hexdigest()[:16]
 
 
 class FeatureStore:
-    """Materialized feature tables of one input folder, shared by the jobs of a session and by later sessions."""
+    """Materialized feature tables of one input folder, as it is when the store is opened."""
 
     _open: dict[tuple[str, str], "FeatureStore"] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
         self.spark = spark
-        self.data_dir = os.path.abspath(data_dir)
+        self.data_dir = data_dir.rstrip("/")
         if location is None:
             own = storage_root(spark)  # of this application; the setting names the folder of all
             root = (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
-            location = f"{root}/songlens-store/{fingerprint(spark, self.data_dir)}"
+            folder = str(file_system(spark, self.data_dir)[1])
+            location = f"{root}/songlens-store/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
         self.location = location
+        self.inputs = {name: table_state(spark, self.data_dir, name) for name in SCHEMAS}
+        self._code = code_state()
         self._paths: dict[str, str] = {}
         self._values: dict[str, object] = {}
+        self._building = threading.local()
         # Jobs may build tables from several driver threads: one lock per table name,
         # so a thread builds a table once while others wait only for that table.
         self._guard = threading.Lock()
@@ -73,41 +83,60 @@ class FeatureStore:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "FeatureStore":
-        """The store of ``data_dir`` for this application, created on first use."""
+        """The store of ``data_dir`` for this application, opened anew when an input table has changed."""
         ship_package(spark)
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
         store = cls._open.get(key)
-        if store is None or store.spark is not spark:
-            store = cls(spark, data_dir)
-            cls._open[key] = store
+        if store is None or store.spark is not spark or store.inputs != {name: table_state(spark, store.data_dir, name) for name in SCHEMAS}:
+            store = cls._open[key] = cls(spark, data_dir)
         return store
 
     # -- plumbing -------------------------------------------------------------
+    def _declared(self, names: tuple[str, ...]) -> None:
+        missing = set(names) - set(getattr(self._building, "reads", names))
+        if missing:
+            raise ValueError(f"{self._building.table} depends on {sorted(missing)}, which its entry in the manifest must name")
+
     def raw(self, name: str) -> DataFrame:
+        self._declared((name,))
         return read_table(self.spark, self.data_dir, name)
 
     def _name_lock(self, name: str) -> threading.RLock:
         with self._guard:
             return self._locks.setdefault(name, threading.RLock())
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, f"{self.location}/features/{name}")
 
-    def materialize(self, name: str, build) -> DataFrame:
-        """The table ``name`` of this store: a version that was written in full, or else ``build()``, written now.
+    def materialize(self, name: str, build, reads: tuple[str, ...] = CATALOG, write: bool = False) -> DataFrame:
+        """The table ``name``, made of the input tables ``reads``: a saved version of their present state, or ``build()``, saved now.
 
-        Each version has a folder of its own, so an unfinished one is in nobody's way.
+        With ``write``, ``build`` takes the path and writes the table there itself.
         """
+        self._declared(reads)
         with self._name_lock("table:" + name):
             if name not in self._paths:
-                fs, pattern = _file_system(self.spark, f"{self.path(name)}/*/_SUCCESS")
-                whole = sorted(str(found.getPath().getParent()) for found in fs.globStatus(pattern) or [])
-                path = whole[0] if whole else f"{self.path(name)}/{uuid.uuid4().hex}"
-                if not whole:
-                    build().write.mode("errorifexists").parquet(path)
+                made_of = {"inputs": {table: self.inputs[table] for table in sorted(reads)}, "code": self._code}
+                versions, outer = self.versions(name), dict(vars(self._building))
+                path = versions.find(**made_of)
+                if path is None:
+                    self._building.table, self._building.reads = name, reads
+                    try:
+                        path = versions.publish(build if write else lambda path: build().write.parquet(path), **made_of)
+                    finally:
+                        vars(self._building).clear()
+                        vars(self._building).update(outer)
                 self._paths[name] = path
         return self.spark.read.parquet(self._paths[name])
 
+    def manifest(self) -> DataFrame:
+        """Every saved version of every feature table: its path, the input tables it was made of with their state, and whether it fits the present ones."""
+        fs, folder = file_system(self.spark, f"{self.location}/features")
+        names = sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+        rows = [(name, entry["path"], entry["inputs"], entry["code"] == self._code and all(self.inputs.get(k) == v for k, v in entry["inputs"].items()))
+                for name in names for entry in self.versions(name).log()]
+        return self.spark.createDataFrame(rows, "table string, path string, inputs map<string,string>, up_to_date boolean")
+
     def value(self, name: str, compute):
         """A computed value (model state or a materialized result) kept for the session's later jobs."""
         with self._name_lock("value:" + name):
@@ -128,13 +157,16 @@ class FeatureStore:
 
     def clean_catalog(self) -> DataFrame:
         """Clean English catalog with ``lyrics_clean`` and a stable ``row_idx``."""
-        def build():
+        def write(path: str) -> None:
             # Cleaned once: the range-partitioned sort reads its input twice (sample, then sort).
-            rows = self.materialize("clean_catalog_rows", lambda: catalog.clean_rows(
-                self.raw("song_catalog"), self.stop_words()))
-            tagged = self.materialize("clean_catalog_sorted", lambda: catalog.sort_and_tag(rows, CATALOG_COLUMNS))
-            return catalog.finalize_clean_catalog(catalog.attach_row_index(tagged))
-        return self.materialize("clean_catalog", build)
+            steps = [f"{path}-rows", f"{path}-sorted"]
+            catalog.clean_rows(self.raw("song_catalog"), self.stop_words()).write.parquet(steps[0])
+            catalog.sort_and_tag(self.spark.read.parquet(steps[0]), CATALOG_COLUMNS).write.parquet(steps[1])
+            catalog.finalize_clean_catalog(catalog.attach_row_index(self.spark.read.parquet(steps[1]))).write.parquet(path)
+            for step in steps:
+                fs, made = file_system(self.spark, step)
+                fs.delete(made, True)
+        return self.materialize("clean_catalog", write, write=True)
 
     def n_rows(self) -> int:
         return self.value("n_rows", lambda: self.clean_catalog().count())
@@ -218,7 +250,7 @@ class FeatureStore:
         def build():
             valid, _ = self.encoder_output()
             return embeddings.attach_vectors(self.clean_catalog(), embeddings.current_vectors(valid))
-        return self.materialize("lyric_vectors", build)
+        return self.materialize("lyric_vectors", build, (*CATALOG, "lyric_embeddings"))
 
     def encoder_vectors(self, encoder: str) -> DataFrame:
         """Each row's lyric vector from one named encoder, zeros where it has none."""
@@ -226,10 +258,10 @@ class FeatureStore:
             vectors = embeddings.encoder_vectors(self.raw("lyric_embeddings"), "track_id", encoder)
             return (self.clean_catalog().select("row_idx", "track_id").join(vectors, "track_id", "left")
                     .select("row_idx", F.coalesce("vector", zeros(EMBEDDING_DIM)).alias("vector")))
-        return self.materialize("encoder_vectors_" + quote(encoder, safe=""), build)
+        return self.materialize("encoder_vectors_" + quote(encoder, safe=""), build, (*CATALOG, "lyric_embeddings"))
 
     def lyric_vector_rejects(self) -> DataFrame:
-        return self.materialize("lyric_vector_rejects", lambda: self.encoder_output()[1])
+        return self.materialize("lyric_vector_rejects", lambda: self.encoder_output()[1], ("lyric_embeddings",))
 
     # -- learned models ----------------------------------------------------------
     def word_vectors(self) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from songlens.sources.tables import SCHEMAS, table_path
+from songlens.sources.versions import file_system
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,7 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -36,16 +37,9 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
 def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[int]:
     """Batch ids with a complete (``_SUCCESS``) folder under ``root``."""
-    fs, p = _hadoop_fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     ids = []

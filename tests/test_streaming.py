@@ -78,7 +78,7 @@ def test_late_redelivered_votes_count_once(spark, tmp_tables):
 def test_seed_stream_matches_batch(spark, sf01, tmp_tables):
     import shutil
     for name in ["song_catalog", "stop_words", "lyric_embeddings"]:
-        shutil.copy(os.path.join(sf01, f"{name}.parquet"), os.path.join(tmp_tables, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(sf01, f"{name}.parquet"), os.path.join(tmp_tables, f"{name}.parquet"))
     _split_table(spark, sf01, "seed_requests", tmp_tables, 3)
     store = FeatureStore(spark, tmp_tables, location=os.path.join(tmp_tables, "store"))
     models = fixed_models(store)
