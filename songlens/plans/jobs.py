@@ -532,3 +532,12 @@ def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     from songlens.sources.csv_io import catalog_csv_scan as scan
     st = _store(spark, data_dir)
     return scan(spark, save_csv(st, st.clean_catalog(), "clean_catalog_scan"))
+
+
+def import_catalog(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
+    """Load raw catalog exports from ``path`` as the new version of a saved table; broken records are saved beside it."""
+    from songlens.sources.csv_io import import_catalog_csv
+    st = _store(spark, data_dir)
+    rows, rejected = import_catalog_csv(spark, path)
+    save_table(st, rejected, "imported_catalog_rejects")
+    return save_table(st, rows, "imported_catalog")
