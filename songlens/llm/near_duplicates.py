@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ BANDS, ROWS = 12, 4
 LEAST_AGREEMENT = 27
 # Texts under one key whose samples are compared in one piece of work.
 PART = 2048
+PART_SHINGLES = 1 << 21
 
 
 def shingle_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -121,56 +121,104 @@ def _star_pairs(keys: DataFrame, samples: DataFrame) -> DataFrame:
     return saved(pairs.where(equal >= LEAST_AGREEMENT).select("a", "b"), "pairs")
 
 
-def open_pairs(ids: np.ndarray, classes: np.ndarray, parts: np.ndarray, samples: np.ndarray, heads: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Pairs (a, b) of different classes whose samples agree often enough, and whether more are left.
+def open_pairs(classes: np.ndarray, parts: np.ndarray, samples: np.ndarray, band: int) -> np.ndarray:
+    """Which texts of a piece may be linked though their classes differ, and meet in no earlier band: a symmetric table.
 
-    The texts b are the ``heads`` texts that agree most with all that they may
-    still be linked to: the original of many edited copies comes first. Of two
-    parts, only pairs between them count.
+    Of two parts, only pairs between them count.
     """
-    agree = np.zeros((len(ids), len(ids)), np.uint8)
-    for own in samples.T:
-        agree += own[:, None] == own
-    agree[(agree < LEAST_AGREEMENT) | (classes[:, None] == classes)] = 0
+    agree, earlier = np.zeros((len(classes), len(classes)), np.uint8), np.zeros((len(classes), len(classes)), bool)
+    for at in range(BANDS):
+        whole = np.ones_like(earlier)
+        for own in samples[:, at * ROWS:(at + 1) * ROWS].T:
+            same = own[:, None] == own
+            agree += same
+            whole &= same
+        if at < band:
+            earlier |= whole
+    found = (agree >= LEAST_AGREEMENT) & (classes[:, None] != classes) & ~earlier
     if parts[0] != parts.min() or parts[0] != parts.max():
-        agree[parts[:, None] == parts] = 0
-    head = np.argsort(-agree.sum(1, dtype=np.int64), kind="stable")[:heads]
-    b, a = np.nonzero(agree[head])
-    rank = np.full(len(ids), len(ids))
-    rank[head] = np.arange(len(head))
-    once = rank[a] > b
-    agree[head] = 0
-    agree[:, head] = 0
-    return ids[a[once]], ids[head[b[once]]], bool(agree.any())
-
-
-def _open_pairs(bands: DataFrame, classes: DataFrame, heads: int) -> DataFrame:
-    """Pairs (a, b) as ``open_pairs`` finds them under each key; a row with a = b stands for pairs that are left."""
-    members = bands.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+        found &= parts[:, None] != parts
+    return found
+
+
+def links_within(found: np.ndarray, classes: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of texts, at least ``threshold`` alike, that join the classes of a piece; ``found`` tells which to compare.
+
+    A text is compared with all others at once, and not with those it is joined to already.
+    """
+    joined, links = np.unique(classes, return_inverse=True)[1], []
+    places = np.concatenate([s for s, _ in texts])
+    weight = np.concatenate([weights(s, n, idf) for s, n in texts])
+    edges = np.concatenate([[0], np.cumsum([len(s) for s, _ in texts])])
+    terms, places = np.unique(places, return_inverse=True)
+    total, own = np.add.reduceat(weight, edges[:-1]), np.zeros(len(terms), weight.dtype)
+    # The text that may be linked to most others comes first: the original of many edited copies.
+    for b in np.argsort(-found.sum(1), kind="stable"):
+        if not (found[b] & (joined != joined[b])).any():
+            continue
+        at = slice(edges[b], edges[b + 1])
+        own[places[at]] = weight[at]
+        shared = np.add.reduceat(np.minimum(weight, own[places]), edges[:-1])
+        own[places[at]] = 0
+        for a in np.flatnonzero(found[b] & (shared >= threshold * (total + total[b] - shared))):
+            if joined[a] != joined[b]:
+                joined[joined == joined[a]] = joined[b]
+                links.append((a, b))
+    return links
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``piece``, the first column, by which the batches are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        piece = batch.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(piece)]
+        for first, last in zip(edges[:-1], edges[1:]):
+            if held and last > first and held[0].column(0)[0].as_py() != piece[first]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if last > first:
+                held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links_under_keys(originals: DataFrame, classes: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Links (a, b) that join the classes which meet under a key: all pairs of their texts are ruled out by their samples, or compared.
+
+    Pairs stay inside the tasks that compare them: what leaves a task are the
+    texts worth comparing, and then at most one link for each text.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(idf)
+    members = originals.select("id", "samples", "size", F.posexplode("bands").alias("band", "key")).join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                      F.greatest(F.ceil(F.count("*") / PART), F.ceil(F.sum("size") / PART_SHINGLES)).cast("int").alias("parts"))
     members = members.join(keys.where("low < high").select("key", "parts"), "key").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     # Large keys are dealt over pieces, one for each two parts.
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    members = members.withColumn("other", other).select(
-        F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("piece"), "id", "class", "part", "samples")
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, BANDS * ROWS), np.int8)]
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                own = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:4]] + [batch.column(4).flatten().to_numpy().reshape(-1, BANDS * ROWS)]
-                held = [np.concatenate(x) for x in zip(held, own)]
-            edges = [0, *(np.flatnonzero(np.diff(held[0])) + 1)] + [len(held[0])] * (batch is None and len(held[0]) > 0)
-            for first, last in zip(edges[:-1], edges[1:]):
-                ids, *rest = (x[first:last] for x in held[1:])
-                a, b, more = open_pairs(ids, *rest, heads)
-                if more:
-                    a, b = np.append(a, ids[0]), np.append(b, ids[0])
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-            held = [x[edges[-1]:] for x in held]
-
-    return members.repartition("piece").sortWithinPartitions("piece", "id").mapInArrow(find, "a long, b long")
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("piece"), "id", "class", "part", "band", "samples")
+
+    def pairs_of(piece: pa.Table) -> np.ndarray:
+        samples = piece["samples"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS * ROWS)
+        return open_pairs(piece["class"].to_numpy(), piece["part"].to_numpy(), samples, piece["band"][0].as_py())
+
+    def worth_comparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches):
+            yield from piece.filter(pa.array(pairs_of(piece).any(1))).to_batches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches):
+            counts = [c for chunk in piece["text"].chunks for c in shingle_counts(chunk)]
+            # Rows that repeat an id may hold no words.
+            piece, counts = piece.filter(pa.array([len(s) > 0 for s, _ in counts])), [c for c in counts if len(c[0])]
+            links = links_within(pairs_of(piece), piece["class"].to_numpy(), counts, shared.value, threshold) if counts else []
+            ids = piece["id"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(ids[[a for a, _ in links]], pa.int64()), pa.array(ids[[b for _, b in links]], pa.int64())], ["a", "b"])
+
+    found = saved(members.repartition("piece").sortWithinPartitions("piece").mapInArrow(worth_comparing, members.schema), "texts-to-compare")
+    # Always a shuffled join: whether the ids would fit into a broadcast changes as the collection grows.
+    rows = found.hint("merge").join(texts, "id").select(*found.columns, "text")
+    return rows.repartition("piece").sortWithinPartitions("piece").mapInArrow(compare, "a long, b long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
@@ -230,8 +278,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Exact copies are grouped first and stand for one text. Texts that share a
     band are compared with the band's smallest key. Where a band then still holds
-    several groups, more and more of its texts are compared with the others, until
-    each two of its texts are linked, found to differ, or ruled out by their samples.
+    several groups, all its texts are compared with those of other groups, but for
+    pairs that their samples rule out.
     Groups are what such links connect. Texts without words, and rows without a
     key, stand alone; repeated rows with one key share a class.
     """
@@ -239,31 +287,27 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def sample(texts: pa.Array) -> pa.Array:
-        found = [weighted_samples(s, weights(s, n, shared.value)) if len(s) else None for s, n in shingle_counts(texts)]
+        sizes, found = [], []
+        for shingles, counts in shingle_counts(texts):
+            sizes.append(len(shingles))
+            found.append(weighted_samples(shingles, weights(shingles, counts, shared.value)) if len(shingles) else None)
         return pa.StructArray.from_arrays([
             pa.array([None if x is None else band_keys(x).view(np.int64) for x in found], pa.list_(pa.int64())),
-            pa.array([None if x is None else x.astype(np.uint8).view(np.int8) for x in found], pa.list_(pa.int8()))], ["bands", "samples"])
+            pa.array([None if x is None else x.astype(np.uint8).view(np.int8) for x in found], pa.list_(pa.int8())), pa.array(sizes, pa.int64())],
+            ["bands", "samples", "size"])
 
     sampled = docs.select(F.col(key).alias("id"), F.md5(text).alias("same"),
-                          F.arrow_udf(sample, "bands array<long>, samples array<tinyint>").asNondeterministic()(F.col(text)).alias("s"))
-    sampled = saved(sampled.select("id", "same", "s.bands", "s.samples"), "samples")
+                          F.arrow_udf(sample, "bands array<long>, samples array<tinyint>, size long").asNondeterministic()(F.col(text)).alias("s"))
+    sampled = saved(sampled.select("id", "same", "s.bands", "s.samples", "s.size"), "samples")
     keyed = sampled.where("bands IS NOT NULL AND id IS NOT NULL")
-    originals = saved(keyed.groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")), "originals")
+    originals = saved(keyed.groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("samples").alias("samples"), F.first("size").alias("size")), "originals")
     samples = originals.groupBy("id").agg(F.first("samples").alias("samples"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     bands = originals.select("id", F.explode("bands").alias("key"))
-    compared = _star_pairs(bands, samples).select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    classes = connected(_verified(compared.select(F.col("high").alias("a"), F.col("low").alias("b")), texts, idf, threshold))
-    bands, heads, more = originals.select("id", "samples", F.explode("bands").alias("key")), 4, True
-    while more:
-        found = saved(_open_pairs(bands, classes, heads), "open-pairs")
-        more = not found.where("a = b").isEmpty()
-        pairs = found.where("a <> b").withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")}).dropDuplicates(["low", "high"])
-        pairs = saved(pairs.join(compared, ["low", "high"], "left_anti"), "pairs")
-        links = _verified(pairs.select("a", "b"), texts, idf, threshold)
-        classes = connected(classes.toDF("a", "b").union(links))
-        compared, heads = compared.union(pairs.select("low", "high")), 8 * heads
+    classes = connected(_verified(_star_pairs(bands, samples), texts, idf, threshold))
+    links = _links_under_keys(originals, classes, texts, idf, threshold)
+    classes = connected(classes.toDF("a", "b").union(links))
     named = originals.join(classes, "id", "left").select("same", F.coalesce("class", "id").alias("class_id"))
     copies = join_hot(keyed.select("id", "same"), named, "same").select(F.col("id").alias(key), "class_id")
     return copies.union(sampled.where("bands IS NULL OR id IS NULL").select("id", F.col("id").alias("class_id")))

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from songlens.llm.near_duplicates import connected, near_duplicate_classes
+from songlens.llm import near_duplicates
+from songlens.llm.near_duplicates import connected, near_duplicate_classes, shingle_counts, shingle_idf, similarity
 from songlens.llm.token_rollups import TokenRollups
 
 CHANGES = "doc_id long, revision long, source string, lang string, tokenizer string, n_tokens long"
@@ -50,6 +52,28 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert set(classes(spark, rows).values()) == {0}
 
 
+@pytest.mark.parametrize("part", [2048, 30])
+def test_classes_match_a_comparison_of_all_pairs(spark, monkeypatch, part):
+    """Texts about 0.7 to 0.85 alike, so that links are few and no text is at the centre."""
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    rows = []
+    for i in range(150):
+        own, pick = text(i // 75, 250), random.Random(i)
+        for k in range(3 + i % 3):
+            own[pick.randrange(250)] = f"edit{i}-{k}"
+        rows.append((i, " ".join(own)))
+    found = classes(spark, rows)
+    idf = shingle_idf(spark.createDataFrame(rows, "doc_id long, text string"))
+    counts = list(shingle_counts(pa.array([t for _, t in rows])))
+    links = [(a, b) for a in range(150) for b in range(a) if similarity(counts[a], counts[b], idf) >= 0.8]
+    assert len(links) > 50 and sum(found[a] == found[b] for a, b in links) >= 0.99 * len(links)
+    exact = {i: i for i in range(150)}
+    for a, b in links:
+        low, high = sorted((exact[a], exact[b]))
+        exact = {i: low if c == high else c for i, c in exact.items()}
+    assert all(exact[i] == exact[c] for i, c in found.items())
+
+
 def test_copies_of_an_original_with_a_middle_id_share_its_class(spark):
     """Each copy is about 0.85 like the original, and 0.73 like the other copies."""
     words, rows = text(6, 400), []
