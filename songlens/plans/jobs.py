@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlens.config import AUDIO_COLUMNS, MODELS, PROMPT_CONFIG, TOURNAMENT_CONFIG, RecConfig
+from songlens.config import AUDIO_COLUMNS, EMBEDDING_DIM, MODELS, PROMPT_CONFIG, PROMPT_ENCODER, TOURNAMENT_CONFIG, RecConfig
 from songlens.functions.vectors import unit
 from songlens.operators import audio as audio_ops
 from songlens.operators import evaluation as ev
@@ -129,6 +130,30 @@ def sentence_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir).sentence_vectors(HashingTextEncoder)
 
 
+def encode_missing_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sentence vector for every lyric and prompt that has none, from how words shape the vectors of the others.
+
+    The learned word weights are saved with the catalog's features, so later
+    prompts are encoded without learning again.
+    """
+    from songlens.operators.embeddings import encoder_vectors
+    from songlens.operators.text_encoder import encode_texts
+    from songlens.operators.text_features import sparse_rows
+    st = _store(spark, data_dir)
+    known = F.when(F.exists("vector", lambda x: x != 0), F.col("vector")).alias("vector")
+    lyrics = (st.clean_catalog().select("row_idx").join(st.tfidf_rows(), "row_idx", "left").join(st.encoder_vectors(PROMPT_ENCODER), "row_idx", "left")
+              .select(F.lit("lyrics").alias("kind"), F.col("row_idx").cast("string").alias("id"), "term_ids", "values", known))
+    prompts = rq.cleaned_prompts(st.raw("prompt_requests"), st.stop_words())
+    prompts = (prompts.select("query_id").join(sparse_rows(rq.prompt_tfidf_vectors(prompts, st.vocabulary()), "weight", "query_id"), "query_id", "left")
+               .join(encoder_vectors(st.raw("prompt_embeddings"), "query_id", PROMPT_ENCODER), "query_id", "left")
+               .select(F.lit("prompt").alias("kind"), F.col("query_id").alias("id"), "term_ids", "values", known))
+    texts = rec.materialize(lyrics.unionByName(prompts).withColumns({
+        "term_ids": F.coalesce("term_ids", F.expr("CAST(array() AS array<int>)")), "values": F.coalesce("values", F.expr("CAST(array() AS array<double>)"))}))
+    saved = st.word_weights(texts.where("vector IS NOT NULL")).orderBy("term_id").select("weights").collect()
+    weights = np.array([row["weights"] for row in saved]).reshape(-1, EMBEDDING_DIM)
+    return encode_texts(texts.where("vector IS NULL"), weights).select("kind", "id", "embedding")
+
+
 def word_vectors_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir).word_vectors()
 

@@ -32,7 +32,7 @@ from songlens.sources.versions import Versions, file_system
 MAX_STOP_WORDS = 100_000
 CATALOG = ("song_catalog", "stop_words")
 FEATURE_CODE = ("config.py", "functions", "operators/audio.py", "operators/catalog.py", "operators/embeddings.py",
-                "operators/models.py", "operators/rules.py", "operators/text_features.py")
+                "operators/models.py", "operators/rules.py", "operators/text_encoder.py", "operators/text_features.py")
 
 
 def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -260,6 +260,16 @@ class FeatureStore:
                     .select("row_idx", F.coalesce("vector", zeros(EMBEDDING_DIM)).alias("vector")))
         return self.materialize("encoder_vectors_" + quote(encoder, safe=""), build, (*CATALOG, "lyric_embeddings"))
 
+    def word_weights(self, texts: DataFrame) -> DataFrame:
+        """The vector that each vocabulary term adds to a text's, learned once a catalog from ``texts`` with known vectors."""
+        from songlens.operators.text_encoder import learn_word_weights
+
+        def build():
+            terms = self.vocabulary().select("term_id", "term").orderBy("term_id").toPandas()  # at most max_features rows
+            terms["weights"] = list(learn_word_weights(texts, len(terms))) if len(terms) else []
+            return self.spark.createDataFrame(terms, "term_id int, term string, weights array<double>")
+        return self.materialize("word_weights", build, (*CATALOG, "lyric_embeddings"))
+
     def lyric_vector_rejects(self) -> DataFrame:
         return self.materialize("lyric_vector_rejects", lambda: self.encoder_output()[1], ("lyric_embeddings",))
 
