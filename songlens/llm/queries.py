@@ -55,7 +55,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each document by quality limits that follow its language and source."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    return quality.judge_quality(docs).select("doc_id", *[f"quality.{c}" for c in quality.COUNTS], "base_failed", "kept")
+    counts = [f"quality.{c}" for c in quality.COUNTS if c != "n_lines"]
+    return quality.judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "quality.n_lines")
 
 
 def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
