@@ -28,8 +28,6 @@ EDGE_WS_RE = r"(?U)^[" + WS + r"]+|[" + WS + r"]+$"
 BLANK_RE = r"(?U)^[" + WS + r"]*$"
 
 # Words removed from a title when building the canonical key.
-VERSION_WORDS = ["remaster", "remastered", "mix", "version", "edit", "mono", "stereo",
-                 "live", "feat", "featuring"]
 _TITLE_SPANS_RE = r"\([^)\n]*\)|\[[^\]\n]*\]"
 _TITLE_DASH_RE = r"(?U)[" + WS + r"]*-[^\n]*$"
 _TITLE_WORDS_RE = r"(?U)\b(?:remaster(?:ed)?|mix|version|edit|mono|stereo|live|feat|featuring)\b"
@@ -42,11 +40,6 @@ def unicode_trim(col: Column) -> Column:
     return F.regexp_replace(col, EDGE_WS_RE, "")
 
 
-def is_blank(col: Column) -> Column:
-    """True for null or all-white-space text."""
-    return col.isNull() | col.rlike(BLANK_RE)
-
-
 def collapse_ws(col: Column) -> Column:
     """Collapse white-space runs to one space and trim."""
     return F.trim(F.regexp_replace(col, WS_RUN_RE, " "))

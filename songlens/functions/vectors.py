@@ -40,8 +40,3 @@ def sum_arrays(list_col: Column, dim: int) -> Column:
     """Element-wise sum of a list of equal-length arrays (the list of one group)."""
     return F.aggregate(list_col, zeros(dim),
                        lambda acc, v: F.zip_with(acc, v, lambda x, y: x + y.cast("double")))
-
-
-def mean_arrays(list_col: Column, dim: int) -> Column:
-    n = F.size(list_col).cast("double")
-    return F.transform(sum_arrays(list_col, dim), lambda x: x / n)
