@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,36 +196,32 @@ def baseline_random(queries: DataFrame, resolved: DataFrame, attrs: DataFrame, k
                     items_per_chunk: int = 50_000, queries_per_block: int = 64) -> DataFrame:
     """K non-seed rows per query in the order of MD5('<seed>|<query_id>|<row_idx>').
 
-    The hash is per (query, row), so the same blocked layout as similarity
-    search is used: each cell hashes its rows for its block of queries and
-    keeps the K + (seed count) smallest; a final window merges the cells.
+    The hash is per (query, row), so queries and rows meet in blocks. Only rows
+    whose hash lies below a cut-off, a few more than K per query, are sorted; the
+    rare query that it leaves with fewer than K is answered without one.
     """
-    limit = k + _max_seeds(resolved)
-    q = (resolved.groupBy("query_id").agg(F.collect_list("row_idx").alias("exclude")))
+    q = resolved.groupBy("query_id").agg(F.collect_set("row_idx").alias("exclude"))
     items = attrs.select("row_idx")
-    n_items, n_q = items.count(), q.count()
+    n_items, n_q, seeds = items.count(), q.count(), _max_seeds(resolved)
     chunks = max(1, math.ceil(n_items / items_per_chunk))
-    blocks = max(1, math.ceil(max(n_q, 1) / queries_per_block))
-    it = (items.withColumn("_chunk", F.pmod(F.xxhash64("row_idx"), F.lit(chunks)).cast("int"))
+    blocks = max(1, math.ceil(n_q / queries_per_block))
+    it = (items.withColumn("_chunk", F.pmod(F.xxhash64("row_idx"), F.lit(chunks)))
           .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    qs = (q.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-          .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
-
-    def cell(items_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
-        import hashlib
-        out = []
-        rows = items_pdf["row_idx"].to_numpy(dtype=np.int64)
-        for qid, excl in zip(q_pdf["query_id"], q_pdf["exclude"]):
-            skip = set(int(x) for x in excl)
-            keys = [(hashlib.md5(f"{seed}|{qid}|{r}".encode()).hexdigest(), int(r)) for r in rows if int(r) not in skip]
-            keys.sort()
-            out.extend((qid, h, r) for h, r in keys[:limit])
-        return pd.DataFrame(out, columns=["query_id", "_h", "row_idx"]) if out else \
-            pd.DataFrame({"query_id": pd.Series([], dtype=object), "_h": pd.Series([], dtype=object),
-                          "row_idx": pd.Series([], dtype=np.int64)})
-
-    cells = (it.groupBy("_chunk", "_block").cogroup(qs.groupBy("_chunk", "_block"))
-             .applyInPandas(cell, "query_id string, _h string, row_idx long"))
     w = Window.partitionBy("query_id").orderBy("_h", "row_idx")
-    return (cells.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("query_id", F.lit("random").alias("baseline"), F.col("rank").cast("int"), "row_idx"))
+
+    def first_rows(asked: DataFrame, below: str) -> DataFrame:
+        qs = (asked.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
+        hashed = F.md5(F.concat_ws("|", F.lit(str(seed)), "query_id", F.col("row_idx").cast("string")).cast("binary"))
+        return (it.join(qs, ["_chunk", "_block"]).withColumn("_h", hashed)
+                .where((F.col("_h") < below) & ~F.array_contains("exclude", F.col("row_idx")))
+                .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+                .select("query_id", F.lit("random").alias("baseline"), F.col("rank").cast("int"), "row_idx"))
+
+    wanted = k + seeds
+    share = (wanted + 6 * math.sqrt(wanted)) / max(n_items, 1)
+    if share >= 1:
+        return first_rows(q, "g")  # above every hexadecimal digit
+    found = first_rows(q, f"{int(share * 16 ** 12):012x}").checkpoint()
+    full = found.where(F.col("rank") == k).select("query_id")
+    return found.join(full, "query_id", "left_semi").unionByName(first_rows(q.join(full, "query_id", "left_anti"), "g"))
