@@ -13,8 +13,9 @@ from songlens.llm.text_arrays import NOT_SPACE, find_words, hash_windows, hash_w
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
-# What is compared with the limits, and the least distance from the median that counts as odd.
-MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.25, "mean_word_chars": 3.0}
+# What is compared with the limits: a count, what it is counted over, and how many come at once at least.
+MEASURES = {"symbols": ("n_symbols", "word_chars", 1), "dup_lines": ("n_dup_lines", "n_lines", 1),
+            "repeats": ("n_repeat_words", "n_words", 16), "word_length": ("word_chars", "n_words", 1)}
 REPEAT_WINDOW = 8
 
 
@@ -63,63 +64,87 @@ def measure_text(docs: DataFrame, text: str = "text", into: str = "quality") ->
     return docs.withColumn(into, F.arrow_udf(measure, kind).asNondeterministic()(F.col(text)))
 
 
-def _measures(counts: str) -> dict[str, Column]:
-    words = F.greatest(F.col(f"{counts}.n_words"), F.lit(1))
-    return {
-        "symbol_share": F.col(f"{counts}.n_symbols") / F.greatest(F.col(f"{counts}.word_chars"), F.lit(1)),
-        "dup_line_share": F.col(f"{counts}.n_dup_lines") / F.greatest(F.col(f"{counts}.n_lines"), F.lit(1)),
-        "repeat_share": F.col(f"{counts}.n_repeat_words") / words,
-        "mean_word_chars": F.col(f"{counts}.word_chars") / words,
-    }
+def _outline(row: Column) -> Column:
+    """An array for each measure: the sketch's lower, middle and upper quantile, and the mean."""
+    return F.struct(*[F.array(*[row[f"{name}_quantiles"][i] for i in range(3)], row[f"{name}_sum"] / row["n"]).alias(name) for name in MEASURES])
 
 
-def adaptive_limits(measured: DataFrame, counts: str = "quality", spread: float = 8.0, min_texts: int = 100) -> DataFrame:
-    """One row per language and source with the low and high limit of each measure.
+def _blend(own: Column, n: Column, wider: Column, weight: int) -> Column:
+    """The outline of a group of ``n`` texts, drawn towards a wider group's as if ``weight`` texts came from there."""
+    return F.struct(*[F.zip_with(own[name], wider[name], lambda a, b: (n * a + weight * b) / (n + weight)).alias(name) for name in MEASURES])
 
-    A limit lies ``spread`` times the distance between median and quartile away
-    from the median, and at least the measure's least distance. The quantiles
-    come from one sketch per group; a group of fewer than ``min_texts`` texts
-    takes the merged sketches of its language, and a small language those of all
-    texts. Null languages and sources form groups of their own.
-    """
-    def quantiles(prefix: str, name: str) -> Column:
-        return F.expr(f"kll_sketch_get_quantile_double({prefix}_{name}, array(0.25D, 0.5D, 0.75D))")
 
-    groups = measured.select("lang", "source", *[c.cast("double").alias(m) for m, c in _measures(counts).items()]) \
-        .groupBy("lang", "source").agg(F.count("*").alias("own_n"), *[F.kll_sketch_agg_double(m).alias(f"own_{m}") for m in MEASURES])
-    groups = saved(groups, "quality-sketches")
+def adaptive_limits(measured: DataFrame, counts: str = "quality", tail: float = 0.1, weight: int = 100) -> DataFrame:
+    """One row per ``lang`` and ``source`` with the lowest and highest usual rate of each measure.
 
-    def merged(prefix: str, *keys: str) -> DataFrame:
-        return groups.groupBy(*keys).agg(F.sum("own_n").alias(f"{prefix}_n"), *[
-            F.kll_merge_agg_double(f"own_{m}").alias(f"{prefix}_{m}") for m in MEASURES])
+    Each group has one quantile sketch per measure. The highest usual rate lies as
+    far beyond the upper quantile (the share ``tail`` of texts is above it) as that
+    lies beyond the median, and not under the mean; the lowest likewise. Sketches
+    merge into those of languages and of all texts: a group's quantiles count by its
+    texts, those of its language as ``weight`` texts more, at every size. Null
+    languages and sources form groups of their own.
+    """
+    rates = {name: F.col(f"{counts}.{count}") / F.greatest(F.col(f"{counts}.{units}"), F.lit(1)) for name, (count, units, _) in MEASURES.items()}
+    groups = measured.select("lang", "source", *[rate.alias(name) for name, rate in rates.items()]).groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(name, 800).alias(name) for name in MEASURES],
+        *[F.sum(name).alias(f"{name}_sum") for name in MEASURES])
+    groups = saved(groups, "quality-sketches")
 
-    by_lang = merged("lang", "lang").withColumnRenamed("lang", "_lang")
-    wide = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(merged("all")), how="cross")
+    def outlines(rows: DataFrame, *keys: str) -> DataFrame:
+        points = F.array(F.lit(tail), F.lit(0.5), F.lit(1 - tail))
+        rows = rows.select(*keys, F.struct("n", *[f"{name}_sum" for name in MEASURES], *[
+            F.kll_sketch_get_quantile_double(name, points).alias(f"{name}_quantiles") for name in MEASURES]).alias("row"))
+        return rows.select(*keys, F.col("row.n").alias("n"), _outline(F.col("row")).alias("outline"))
+
+    def merged(*keys: str) -> DataFrame:
+        return groups.groupBy(*keys, *([] if keys else [F.lit(0).alias("every")])).agg(
+            F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES],
+            *[F.sum(f"{name}_sum").alias(f"{name}_sum") for name in MEASURES])
+
+    every = outlines(merged()).first()
+    overall = F.struct(*[F.array(*map(F.lit, every.outline[name] if every else [0.0] * 4)).alias(name) for name in MEASURES])
+    languages = outlines(merged("lang"), "lang").select(F.col("lang").alias("of_lang"), _blend(F.col("outline"), F.col("n"), overall, weight).alias("wider"))
+    own = outlines(groups, "lang", "source").join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))) \
+        .select("lang", "source", _blend(F.col("outline"), F.col("n"), F.col("wider"), weight).alias("outline"))
     limits = []
-    for name, least in MEASURES.items():
-        q = F.when(F.col("own_n") >= min_texts, quantiles("own", name)) \
-            .when(F.col("lang_n") >= min_texts, quantiles("lang", name)).otherwise(quantiles("all", name))
-        low, mid, high = (q[i] for i in range(3))
-        limits += [(mid - F.greatest(F.lit(least), spread * (mid - low))).alias(f"{name}_low"),
-                   (mid + F.greatest(F.lit(least), spread * (high - mid))).alias(f"{name}_high")]
-    return wide.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*limits).alias("_limits"))
+    for name in MEASURES:
+        low, mid, high, mean = (F.col("outline")[name][i] for i in range(4))
+        limits += [F.greatest(F.least(2 * low - mid, mean), F.lit(0)).alias(f"{name}_low"), F.greatest(2 * high - mid, mean).alias(f"{name}_high")]
+    return own.select("lang", "source", F.struct(*limits).alias("limits"))
+
+
+def _usual(counts: Column, limits: Column, errors: float = 3.0) -> Column:
+    """Whether no count is further outside its limits than ``errors`` times what chance adds in so short a text."""
+    within = F.lit(True)
+    for name, (count, units, unit) in MEASURES.items():
+        low, high = (counts[units] * limits[f"{name}_{end}"] for end in ("low", "high"))
+        within &= (counts[count] <= high + errors * unit * F.sqrt(high / unit + 1)) & (counts[count] >= low - errors * unit * F.sqrt(low / unit + 1))
+    return within
+
+
+def judge_counts(measured: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to rows with ``lang``, ``source`` and the ``quality`` of :func:`measure_text`.
+
+    A text fails the base rule if it has fewer than ``min_words`` words or more than
+    ``max_repeat_percent`` percent of repeated words. It is kept if it passes and its
+    counts are usual among the texts of its language and source that pass; a count
+    exactly on its limit is usual.
+    """
+    failed = (F.col("quality.n_words") < min_words) | (100 * F.col("quality.n_repeat_words") > max_repeat_percent * F.col("quality.n_words"))
+    limits = saved(adaptive_limits(measured.where(~failed)), "quality-limits")
+    names = [name for name in measured.columns if name not in ("base_failed", "kept")]
+    rows = measured.select(F.struct(*names).alias("row"), failed.alias("base_failed"))
+    judged = rows.join(limits, F.col("row.lang").eqNullSafe(F.col("lang")) & F.col("row.source").eqNullSafe(F.col("source")), "left")
+    usual = F.coalesce(_usual(F.col("row.quality"), F.col("limits")), F.lit(False))
+    return judged.select("row.*", "base_failed", (~F.col("base_failed") & usual).alias("kept"))
 
 
-def judge_quality(docs: DataFrame, text: str = "text", min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", **rules: int) -> DataFrame:
     """Add ``quality`` (counts), ``base_failed`` and ``kept`` to documents with ``lang`` and ``source``.
 
-    A document fails the base rule if it has fewer than ``min_words`` words or
-    more than ``max_repeat_percent`` percent of repeated words. It is kept if it
-    passes and all its measures lie within the limits of its language and source.
-    Every row is judged, repeated rows alike; an empty table gives an empty result.
+    The rules are those of :func:`judge_counts`. Every row is judged, repeated rows
+    alike; an empty table gives an empty result. Texts are measured twice, once for
+    the limits, as that takes less than writing them; to measure once, save what
+    :func:`measure_text` returns without the texts and judge that.
     """
-    measured = measure_text(docs, text)
-    limits = saved(adaptive_limits(measured), "quality-limits")
-    judged = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    failed = (F.col("quality.n_words") < min_words) | (
-        100 * F.col("quality.n_repeat_words") > max_repeat_percent * F.col("quality.n_words"))
-    within = F.lit(True)
-    for name, value in _measures("quality").items():
-        within &= value.between(F.col(f"_limits.{name}_low"), F.col(f"_limits.{name}_high"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(within, F.lit(False))) \
-        .drop("_lang", "_source", "_limits")
+    return judge_counts(measure_text(docs, text), **rules)

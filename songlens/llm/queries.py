@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlens.llm import byte_bpe, decontamination, language_id, near_duplicates, ngram_model, private_terms, quality, token_rollups, toxicity, warc
-from songlens.llm.tables import new_folder, read_table
+from songlens.llm.tables import new_folder, read_table, saved
 
 
 def fold(key: str, folds: int) -> Column:
@@ -56,7 +56,8 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each document by quality limits that follow its language and source."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     counts = [f"quality.{c}" for c in quality.COUNTS if c != "n_lines"]
-    return quality.judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "quality.n_lines")
+    measured = saved(quality.measure_text(docs).drop("text"), "quality-counts")
+    return quality.judge_counts(measured).select("doc_id", *counts, "base_failed", "kept", "quality.n_lines")
 
 
 def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,26 @@ def test_quality_limits_reject_what_is_odd_for_its_source(spark):
     assert kept == {row[0] for row in clean + coded}
 
 
+def test_quality_limits_follow_the_spread_of_a_source(spark):
+    """The same share of symbols is usual where texts vary much and odd where they don't."""
+    def row(i: int, symbols: int, source: str) -> tuple:
+        return i, " ".join(words_of(i, 200) + ["#"] * symbols), "en", source
+
+    rows = [row(i, i % 40, "varied") for i in range(400)] + [row(1000 + i, 4 + i % 2, "even") for i in range(400)]
+    odd = [row(5000, 39, "varied"), row(5001, 39, "even")]
+    table = spark.createDataFrame(rows + odd, SCHEMA).withColumns({"_lang": F.lit("extra"), "limits": F.lit("extra"), "row": F.lit("extra")})
+    found = quality.judge_quality(table)
+    assert found.columns == [*table.columns, "quality", "base_failed", "kept"]
+    assert [r.doc_id for r in found.where("NOT kept").collect()] == [5001]
+
+
+@pytest.mark.parametrize("n", [5, 99, 101, 400])
+def test_small_sources_lean_on_their_language_at_every_size(spark, n):
+    rows = [(i, " ".join(words_of(i, 60)), "en", "large") for i in range(1000)] + [(2000 + i, " ".join(words_of(i, 60)), "en", "small") for i in range(n)]
+    noisy = [(9000, " & ".join(words_of(1, 60)), "en", "small")]
+    assert [r.doc_id for r in quality.judge_quality(spark.createDataFrame(rows + noisy, SCHEMA)).where("NOT kept").collect()] == [9000]
+
+
 def test_benchmark_hits_match_plain_python(spark, docs, rows):
     items = [(1, " ".join(words_of(30, 25))), (2, rows[25][1].upper()), (3, "a"), (4, None), (5, "!?"), (None, "w1 w2"), (1, " ".join(words_of(30, 25))), (12, "a")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
