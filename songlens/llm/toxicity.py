@@ -13,6 +13,20 @@ from songlens.llm.text_arrays import character_ngrams
 
 BITS = 20
 SIZES = (5,)
+SHORT = 1000  # distinct n-grams up to which a text's length doesn't matter
+
+
+def held_ngrams(text: str | None) -> np.ndarray:
+    """The distinct n-grams of a text, ascending; none for null."""
+    held = np.zeros(0, np.int64)
+    for part in character_ngrams(text or "", SIZES, BITS):
+        held = np.union1d(held, part)
+    return held
+
+
+def length_scale(n_ngrams: int) -> float:
+    """What each n-gram counts in a text with so many: chance ones add up with length, and their spread by its root."""
+    return max(1.0, n_ngrams / SHORT) ** -0.5
 
 
 @dataclass
@@ -21,11 +35,9 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, text: str) -> float:
-        used: set[int] = set()
-        for part in character_ngrams(text, SIZES, BITS):
-            used.update(part[self.weights[part] != 0].tolist())
-        return float(1 / (1 + np.exp(-np.clip(self.weights[sorted(used)].sum() + self.bias, -50, 50))))
+    def score(self, text: str | None) -> float:
+        held = held_ngrams(text)
+        return float(1 / (1 + np.exp(-np.clip(self.weights[held].sum() * length_scale(len(held)) + self.bias, -50, 50))))
 
 
 def fit_non_negative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300, rate: float = 0.05,
@@ -62,12 +74,14 @@ def fit_non_negative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: flo
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
                        max_positive: int = 2000, max_unlabelled: int = 4000, max_features: int = 2048,
                        min_contrast: float = 6.0, seed: int = 7) -> ToxicityModel:
-    """Learn from the texts that ``labels`` marks as toxic (1) and from texts without a look at their labels.
+    """Learn from the texts that ``labels`` marks as toxic (1) and from any texts without a look at their labels.
 
     The model is fitted on at most ``max_positive`` toxic and ``max_unlabelled``
-    other random texts; the share of toxic texts comes from all labels. Features
+    random texts; these may be toxic, as the correction of the risk expects them
+    to hold the usual share, which comes from all labels. Features
     are the n-grams that toxic texts hold more often by ``min_contrast`` standard
-    errors. Without toxic texts every score is about 0.
+    errors. A text with several labels is toxic if one of them says so. Without
+    toxic texts every score is about 0.
     """
     marks = labels.where(F.col(key).isNotNull() & F.col(toxic).isNotNull()).groupBy(key).agg(F.max(toxic).alias("_toxic"))
     n, n_toxic = marks.agg(F.count("*"), F.coalesce(F.sum(F.col("_toxic").cast("long")), F.lit(0))).first()
@@ -78,18 +92,18 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     rate = 0.9 * max_unlabelled / max(docs.select(key).count(), 1)
 
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(np.concatenate([np.zeros(0, np.int64), *character_ngrams(value.as_py() or "", SIZES, BITS)]))
-                         .astype(np.int32).tobytes() for value in texts], pa.binary())
-
-    rows = docs.select(key, text).join(F.broadcast(chosen), key, "left").where(F.col("_positive") | (F.rand(seed + 1) < rate)) \
-        .limit(max_positive + max_unlabelled) \
-        .select(F.coalesce("_positive", F.lit(False)).alias("positive"), F.arrow_udf(features, "binary").asNondeterministic()(F.col(text)).alias("used")).toPandas()
-    sets = {flag: [np.frombuffer(x, np.int32) for x in own["used"]] for flag, own in rows.groupby("positive")}
-    if len(sets) < 2:
+        return pa.array([held_ngrams(value.as_py()).astype(np.int32).tobytes() for value in texts], pa.binary())
+
+    rows = docs.select(key, text).join(F.broadcast(chosen), key, "left") \
+        .select(text, F.coalesce("_positive", F.lit(False)).alias("positive"), (F.rand(seed + 1) < rate).alias("unlabelled")) \
+        .where("positive OR unlabelled").limit(max_positive + max_unlabelled) \
+        .select("positive", "unlabelled", F.arrow_udf(features, "binary").asNondeterministic()(F.col(text)).alias("used")).toPandas()
+    sets = {flag: [np.frombuffer(x, np.int32) for x in rows["used"][rows[kind]]] for flag, kind in ((True, "positive"), (False, "unlabelled"))}
+    if not all(sets.values()):
         return empty
     n_rows = {flag: len(own) for flag, own in sets.items()}
     n_held = {flag: np.bincount(np.concatenate(own), minlength=1 << BITS) for flag, own in sets.items()}
-    pooled = (n_held[True] + n_held[False] + 1) / (len(rows) + 2)
+    pooled = (n_held[True] + n_held[False] + 1) / (sum(n_rows.values()) + 2)
     contrast = (n_held[True] / n_rows[True] - n_held[False] / n_rows[False]) / np.sqrt(pooled * (1 - pooled) * (1 / n_rows[True] + 1 / n_rows[False]))
     features_used = np.argsort(-contrast)[:max_features]
     features_used = np.sort(features_used[contrast[features_used] > min_contrast])
@@ -100,7 +114,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
         out = np.zeros((len(own), len(features_used)), np.float32)
         for row, used in zip(out, own):
             at = place[used]
-            row[at[at >= 0]] = 1
+            row[at[at >= 0]] = length_scale(len(used))
         return out
 
     found, bias = fit_non_negative_pu(matrix(sets[True]), matrix(sets[False]), min(max(n_toxic / n, 0.001), 0.9))
@@ -113,6 +127,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", in
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(value.as_py() or "") for value in texts], pa.float64())
+        return pa.array([shared.value.score(value.as_py()) for value in texts], pa.float64())
 
     return docs.withColumn(into, F.arrow_udf(score, "double").asNondeterministic()(F.col(text)))

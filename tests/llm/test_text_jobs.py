@@ -200,6 +200,23 @@ def test_toxicity_of_unseen_texts(spark, docs):
     assert toxicity.score_toxicity(table, none).where("score >= 0.5").isEmpty()
 
 
+def test_long_clean_texts_are_not_taken_for_toxic(spark):
+    """Words that are common in toxic texts are rare in others, but a long text holds many of them by chance."""
+    def row(i: int, n: int, share: float) -> tuple:
+        pick = random.Random(i)
+        return i, " ".join(f"rude{pick.randrange(60)}" if pick.random() < share else f"w{pick.randrange(4000)}" for _ in range(n)), "en", "s"
+
+    def length(i: int) -> int:
+        return 1500 if i % 4 == 1 else 100
+
+    train = [row(i, length(i), 0.3 if i % 5 == 0 else 0.01) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1000)] + [(5, 0)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity_model(spark.createDataFrame(train, SCHEMA), labels)
+    clean = [model.score(row(9000 + i, 1500, 0.01)[1]) for i in range(60)]
+    toxic = [model.score(row(9500 + i, 100, 0.3)[1]) for i in range(60)]
+    assert np.mean(np.array(clean) >= 0.5) <= 0.05 and np.mean(np.array(toxic) >= 0.5) >= 0.9
+
+
 def test_archives_round_trip(spark, tmp_tables):
     pages = [(5, "http://a.example/x y\r\nz", "same é"), (2, "http://a.example/", "same é"), (9, None, "same é"), (1, "u", None), (4, "u", ""),
              (7, "u", "text\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"), (8, "u", "y" * 600_000), (8, "u", "y" * 600_000), (None, "u", "alone"), (-3, "u", "z")]
