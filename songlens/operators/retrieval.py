@@ -1,7 +1,8 @@
 """Exact top-N similarity search for whole tables of requests.
 
-Every model scores each request profile against every catalog row and keeps
-the N best rows (ties by ``row_idx``). Rather than materializing request x row
+Every model keeps the N catalog rows most like each request profile (ties by
+``row_idx``). Dense models score every row; sparse ones leave out the rows whose
+terms can't reach the N best (:mod:`songlens.operators.term_index`). Rather than materializing request x row
 pairs, the search is blocked: catalog rows are hashed into chunks of bounded
 size, requests into blocks of bounded size, and each (chunk, block) cell is
 scored in vectorized NumPy steps inside ``cogroup().applyInPandas``, which
@@ -24,37 +25,29 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from songlens.operators.term_index import CosineIndex, JaccardIndex, unit
+
 TOP_N = 200
 ITEMS_PER_CHUNK = 20_000
 QUERIES_PER_BLOCK = 4096
 QUERIES_PER_TILE = 256  # requests of a block that are scored at once
-CELL_BUDGET = 4_000_000  # doubles held by one intermediate block in a cell
+KINDS = ("dense_cosine", "dense_euclidean", "unit_euclidean", "sparse_cosine", "jaccard")
 
 CANDIDATE_SCHEMA = "query_id string, row_idx long, text_sim double, _key double"
 
 
-def _top_rows(query_ids, row_ids, sims, n):
-    """Per request (row of ``sims``), the n best columns by rounded similarity, ties by row id."""
-    keys = np.round(sims, 12)
-    out_q, out_r, out_s, out_k = [], [], [], []
-    c = keys.shape[1]
-    take = min(n, c)
-    for i in range(keys.shape[0]):
-        k = keys[i]
-        if take < c:
-            kth = np.partition(k, c - take)[c - take]
-            idx = np.nonzero(k >= kth)[0]
-        else:
-            idx = np.arange(c)
-        order = idx[np.lexsort((row_ids[idx], -k[idx]))][:take]
-        out_q.append(np.full(len(order), query_ids[i], dtype=object))
-        out_r.append(row_ids[order])
-        out_s.append(sims[i, order])
-        out_k.append(k[order])
-    if not out_q:
-        return pd.DataFrame({"query_id": np.zeros(0, object), "row_idx": np.zeros(0, np.int64), "text_sim": np.zeros(0), "_key": np.zeros(0)})
-    return pd.DataFrame({"query_id": np.concatenate(out_q), "row_idx": np.concatenate(out_r).astype(np.int64),
-                         "text_sim": np.concatenate(out_s), "_key": np.concatenate(out_k)})
+def _top_rows(found, n):
+    """The n best rows of each (request id, row ids, similarities), by rounded similarity, ties by row id."""
+    out = [(np.zeros(0, object), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
+    for query_id, row_ids, sims in found:
+        keys = np.round(sims, 12)
+        take = min(n, len(keys))
+        idx = np.arange(len(keys))
+        if take < len(keys):
+            idx = np.nonzero(keys >= np.partition(keys, len(keys) - take)[len(keys) - take])[0]
+        order = idx[np.lexsort((row_ids[idx], -keys[idx]))][:take]
+        out.append((np.full(take, query_id, dtype=object), row_ids[order], sims[order], keys[order]))
+    return pd.DataFrame(dict(zip(("query_id", "row_idx", "text_sim", "_key"), map(np.concatenate, zip(*out)))))
 
 
 def _stack(series, width=None):
@@ -77,84 +70,44 @@ def _euclidean_similarity(q, v):
     return out
 
 
-class _SparseRows:
-    """Sparse row vectors of one cell, laid end to end."""
-
-    def __init__(self, terms, values):
-        lengths = [len(t) for t in terms]
-        self.n = len(lengths)
-        self.rows = np.repeat(np.arange(self.n), lengths)
-        self.terms = np.concatenate([np.zeros(0, np.int64), *terms])
-        self.values = np.concatenate([np.zeros(0), *values])
-
-    def dot(self, q_terms, q_values):
-        """Dot products with some sparse request vectors (requests x rows)."""
-        b = len(q_terms)
-        vocab = np.unique(np.concatenate([np.zeros(0, np.int64), *q_terms]))
-        scores = np.zeros((self.n, b))
-        if len(vocab) == 0 or len(self.terms) == 0:
-            return scores.T
-        # Terms x requests, so gathering the rows of a term list is a contiguous copy.
-        dense_q = np.zeros((len(vocab), b))
-        for i, (t, v) in enumerate(zip(q_terms, q_values)):
-            dense_q[np.searchsorted(vocab, t), i] += v
-        pos = np.minimum(np.searchsorted(vocab, self.terms), len(vocab) - 1)
-        hit = vocab[pos] == self.terms
-        pos, vals, rows = pos[hit], self.values[hit], self.rows[hit]
-        step = max(1, CELL_BUDGET // b)
-        for s in range(0, len(pos), step):
-            p, v, r = pos[s:s + step], vals[s:s + step], rows[s:s + step]
-            starts = np.concatenate([[0], np.nonzero(np.diff(r))[0] + 1])
-            scores[r[starts]] += np.add.reduceat(dense_q[p] * v[:, None], starts, axis=0)
-        return scores.T
-
-
-def _lengths(values):
-    return np.array([np.sqrt(np.sum(np.square(v))) for v in values])
-
-
-def _scorer(kind, items):
-    """A function from some requests of a cell to their similarities with all its rows (requests x rows)."""
-    if kind in ("dense_cosine", "dense_euclidean", "unit_euclidean"):
-        vectors = _stack(items["vector"])
-
-        def dense(queries):
-            profiles = _stack(queries["profile"])
-            if kind == "dense_cosine":
-                return _cosine_matrix(profiles, vectors)
+def _dense_search(kind, items, queries):
+    """Each request's similarities with all rows of the cell, some requests at a time."""
+    vectors, row_ids = _stack(items["vector"]), items["row_idx"].to_numpy(dtype=np.int64)
+    for at in range(0, len(queries), QUERIES_PER_TILE):
+        own = queries.iloc[at:at + QUERIES_PER_TILE]
+        profiles = _stack(own["profile"])
+        if kind == "dense_cosine":
+            sims = _cosine_matrix(profiles, vectors)
+        else:
             sims = _euclidean_similarity(profiles, vectors)
-            # At unit length, a zero vector stands for a missing one.
-            return sims if kind == "dense_euclidean" else sims * np.outer(profiles.any(axis=1), vectors.any(axis=1))
-        return dense
-    if kind == "sparse_cosine":
-        rows, lengths = _SparseRows(items["term_ids"], items["values"]), _lengths(items["values"])
-
-        def sparse(queries):
-            dots = rows.dot(list(queries["term_ids"]), list(queries["values"]))
-            denom = np.outer(_lengths(queries["values"]), lengths)
-            return np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
-        return sparse
-    if kind == "jaccard":
-        sizes = items["tokens"].map(len).to_numpy(np.float64)
-        rows = _SparseRows(items["tokens"], [np.ones(len(t)) for t in items["tokens"]])
+            if kind == "unit_euclidean":  # at unit length, a zero vector stands for a missing one
+                sims = sims * np.outer(profiles.any(axis=1), vectors.any(axis=1))
+        for query_id, row in zip(own["query_id"], sims):
+            yield query_id, row_ids, row
 
-        def overlap(queries):
-            inter = rows.dot(list(queries["tokens"]), [1.0] * len(queries))
-            union = queries["tokens"].map(len).to_numpy(np.float64)[:, None] + sizes - inter
-            return np.divide(inter, union, out=np.zeros_like(inter), where=union > 0)
-        return overlap
-    raise ValueError(f"unknown similarity kind {kind!r}")
+
+def _sparse_search(kind, items, queries, n):
+    """Each request's similarities with the rows of the cell that can be among its n best."""
+    row_ids = items["row_idx"].to_numpy(dtype=np.int64)
+    if kind == "jaccard":
+        index = JaccardIndex(list(items["tokens"]))
+        requests = ((q, terms, np.ones(len(terms))) for q, terms in zip(queries["query_id"], queries["tokens"]))
+    else:
+        index = CosineIndex(list(items["term_ids"]), list(items["values"]))
+        requests = ((q, terms, unit(values)) for q, terms, values in zip(queries["query_id"], queries["term_ids"], queries["values"]))
+    for query_id, terms, weights in requests:
+        rows, sims = index.nearest(terms, weights, n)
+        yield query_id, row_ids[rows], sims
 
 
 def _cell_function(kind, n):
+    if kind not in KINDS:
+        raise ValueError(f"unknown similarity kind {kind!r}")
+
     def score(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = [_top_rows([], [], np.zeros((0, 0)), n)]
-        if len(items) and len(queries):
-            similarities, row_ids = _scorer(kind, items), items["row_idx"].to_numpy(dtype=np.int64)
-            for at in range(0, len(queries), QUERIES_PER_TILE):
-                own = queries.iloc[at:at + QUERIES_PER_TILE]
-                found.append(_top_rows(own["query_id"].to_numpy(dtype=object), row_ids, similarities(own), n))
-        return pd.concat(found[1:] or found)
+        if not len(items) or not len(queries):
+            return _top_rows([], n)
+        return _top_rows(_dense_search(kind, items, queries) if "vector" in items else _sparse_search(kind, items, queries, n), n)
     return score
 
 
@@ -174,7 +127,7 @@ def blocked_top_n(items: DataFrame, queries: DataFrame, kind: str, n: int = TOP_
     """``(query_id, row_idx, text_sim, cand_rank)``: the min(n, N) best rows per request.
 
     ``items`` carries ``row_idx`` plus the model's row columns, ``queries``
-    ``query_id`` plus the request columns (see :func:`_scorer`). Every
+    ``query_id`` plus the request columns (``vector`` and ``profile``, ``term_ids`` and ``values``, or ``tokens``). Every
     catalog row must be present in ``items``, with an empty or zero vector when
     it has no features, so that zero-similarity rows can still be candidates.
     """
