@@ -2,10 +2,10 @@
 
 Current votes. A request's current vote on a track is the valid event with the
 latest ``(ts, event_id)``; that maximum is idempotent and order-free, so each
-micro-batch merges its events into the previous version of the table and
-writes the next version to the batch's folder. Replaying a batch recomputes
-the same version; redelivered and out-of-order events cannot change a newer
-vote. Invalid votes are quarantined per batch.
+micro-batch merges its events into the stored votes. These are kept in parts by
+a hash of request and track, and a batch rewrites only the parts its events fall
+into. Replaying a batch recomputes the same parts; redelivered and out-of-order
+events cannot change a newer vote. Invalid votes are quarantined per batch.
 
 Daily counts. Spark's event-time state drops repeated deliveries and counts likes
 and dislikes per UTC day and request, accepting events up to 72 hours behind the
@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlens.operators import feedback as fb
 from songlens.plans.store import FeatureStore
-from songlens.streaming.common import batch_path, latest_version, read_batches, stream_table
+from songlens.streaming.common import batch_path, read_batches, stream_table
+from songlens.streaming.keyed_table import KeyedTable
 
 VOTE_SCHEMA = "query_id string, track_key string, vote int, ts timestamp, event_id long"
 REJECT_SCHEMA = "event_id long, query_id string, track_key string, vote int, reason string"
@@ -31,38 +32,36 @@ DAY_REQ_SCHEMA = "day date, query_id string, likes long, dislikes long, newest t
 LATENESS_HOURS = 72
 
 
-def merge_votes(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Next version of the current-votes table: latest of the old votes and the new events."""
-    incoming = fb.valid_votes(events).select("query_id", "track_key", "vote", "ts", "event_id")
-    return fb.latest_votes(current.unionByName(incoming))
+def votes_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The current votes that the stream in ``root`` maintains."""
+    return KeyedTable(spark, os.path.join(root, "current_votes"), VOTE_SCHEMA, ["query_id", "track_key"])
 
 
 def upsert_query(store: FeatureStore, data_dir: str, root: str, max_files_per_trigger: int | None = None):
+    """Start the streaming query (available-now trigger); returns it, the votes table and the folder of rejects."""
     spark = store.spark
-    votes_root, rejects_root = os.path.join(root, "votes"), os.path.join(root, "rejects")
+    votes, rejects_root = votes_table(spark, root), os.path.join(root, "rejects")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = latest_version(spark, votes_root, VOTE_SCHEMA, before=batch_id)
-        merge_votes(current, batch).write.mode("overwrite").parquet(batch_path(votes_root, batch_id))
         fb.feedback_rejects(batch).write.mode("overwrite").parquet(batch_path(rejects_root, batch_id))
+        incoming = fb.valid_votes(batch).select("query_id", "track_key", "vote", "ts", "event_id")
+        votes.upsert(batch_id, incoming, fb.latest_votes)
 
     stream = stream_table(spark, data_dir, "track_feedback", max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
-    return query, votes_root, rejects_root
+    return query, votes, rejects_root
 
 
 def run_upsert(store: FeatureStore, data_dir: str, root: str | None = None,
                max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Process everything available; return (current votes, quarantined events)."""
-    root = root or os.path.join(store.location, "streams", "feedback_upsert")
-    query, votes_root, rejects_root = upsert_query(store, data_dir, root, max_files_per_trigger)
+    root = root or os.path.join(store.location, "streams", "feedback_votes")
+    query, votes, rejects_root = upsert_query(store, data_dir, root, max_files_per_trigger)
     query.awaitTermination()
-    spark = store.spark
-    votes = latest_version(spark, votes_root, VOTE_SCHEMA)
-    rejects = read_batches(spark, rejects_root, REJECT_SCHEMA).dropDuplicates(["event_id"])
-    return votes, rejects
+    rejects = read_batches(store.spark, rejects_root, REJECT_SCHEMA).dropDuplicates(["event_id"])
+    return votes.current(), rejects
 
 
 def daily_counts_query(store: FeatureStore, data_dir: str, root: str, max_files_per_trigger: int | None = None):

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch definitions, across several micro-batches and a restart."""
 
 import os
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from songlens.operators import feedback as fb
 from songlens.plans import recommend as rec
 from songlens.plans.store import FeatureStore
 from songlens.sources.tables import SCHEMAS
-from songlens.streaming.feedback_stream import run_daily_counts, run_upsert
+from songlens.streaming.feedback_stream import VOTE_SCHEMA, run_daily_counts, run_upsert
+from songlens.streaming.keyed_table import KeyedTable
 from songlens.streaming.requests_stream import answer_seed_stream
 from tests.test_recommend import fixed_models
 
@@ -50,6 +52,29 @@ def test_feedback_upsert_and_rejects_match_batch(spark, sf01, tmp_tables):
     assert rejects2.count() == rejects.count()
 
 
+def test_small_batches_rewrite_only_their_parts(spark, tmp_path):
+    def votes(rows):
+        return spark.createDataFrame([(q, t, v, datetime(2026, 1, day), e) for q, t, v, day, e in rows], VOTE_SCHEMA)
+
+    table = KeyedTable(spark, str(tmp_path / "votes"), VOTE_SCHEMA, ["query_id", "track_key"], parts=64)
+    assert table.current().count() == 0
+    assert table.upsert(0, votes([(f"q{i}", "t", 1, 1, i) for i in range(1000)]), fb.latest_votes) == 64
+    # A newer vote, one that is older than the stored vote, a null key, and a new key.
+    small = votes([("q1", "t", -1, 2, 2000), ("q2", "t", -1, 1, 1), (None, "t", 1, 1, 2001), ("new", "t", 1, 1, 2002)])
+    for _ in range(2):  # the batch runs again after a failure
+        assert table.upsert(1, small, fb.latest_votes) <= 4
+    written = {f for f in os.listdir(tmp_path / "votes" / "rows" / f"batch={1:012d}") if f.startswith("part=")}
+    assert len(written) <= 4
+    found = {r.query_id: r.vote for r in table.current().collect()}
+    assert len(found) == table.current().count() == 1002
+    assert (found["q1"], found["q2"], found[None], found["new"]) == (-1, 1, 1, 1)
+    # A batch without votes changes nothing, and a later number of parts doesn't move stored rows.
+    again = KeyedTable(spark, str(tmp_path / "votes"), VOTE_SCHEMA, ["query_id", "track_key"], parts=8)
+    assert again.upsert(2, votes([]), fb.latest_votes) == 0
+    assert again.upsert(3, votes([("q3", "t", -1, 3, 3000)]), fb.latest_votes) == 1
+    assert again.current().count() == 1002
+
+
 def test_daily_counts_match_batch(spark, sf01, tmp_tables):
     _split_table(spark, sf01, "track_feedback", tmp_tables, 5)
     store = FeatureStore(spark, tmp_tables, location=os.path.join(tmp_tables, "store"))
