@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -16,6 +17,7 @@ from songlens.llm.tables import join_hot
 
 CRLF = "\r\n"
 END = CRLF * 2
+STEP = 1 << 14  # bytes unpacked at once
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -63,11 +65,24 @@ def _record(date: str) -> Column:
     return F.concat(F.concat_ws(CRLF, *lines), F.lit(END), http, payload)
 
 
-def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 0) -> None:
+def _packed(record: bytes) -> bytes:
+    """A record as a gzip member of its own, without the member's last byte, which the text writer adds.
+
+    That byte is zero for records under 16 MB; a longer one is followed by an empty member, which ends in zero.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
+def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 0, file_bytes: int = 1 << 28) -> None:
     """Write a record for each row of ``page_id``, ``url``, ``html``: a response, or a revisit of an earlier payload.
 
-    A null page has an empty payload and a null address no target line. Spark's
-    text writer commits whole files, so a lost executor leaves no partial ones.
+    A null page has an empty payload and a null address no target line. Each
+    record is a gzip member of its own, so that archive readers can start at any
+    record. A task starts a new file once the packed records reach ``file_bytes``;
+    only a single longer record, whole as it is, makes a larger file. Spark's
+    text writer commits whole files, so a lost executor leaves no partial ones;
+    they carry its names (``part-*.txt``).
     """
     pages = pages.select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit(""))
@@ -77,7 +92,21 @@ def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 0) -
     records = pages.select("*", *digests).alias("p").join(
         revisits.alias("r"), F.col("p.page_id").eqNullSafe(F.col("r.page_id")) & (F.col("p.payload_digest") == F.col("r.payload_digest")), "left") \
         .select("p.*", "r.refers_to")
-    records.select(_record(date).alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, size = 0, 0
+        for batch in batches:
+            members, files = [], []
+            for record in batch.column(0):
+                members.append(_packed(record.as_py().encode() + END.encode()))
+                if size and size + len(members[-1]) > file_bytes:
+                    file, size = file + 1, 0
+                size += len(members[-1]) + 1
+                files.append(file)
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), pa.array(files, pa.int32())], ["member", "file"])
+
+    packed = records.select(_record(date).alias("record")).mapInArrow(pack, "member binary, file int")
+    packed.select(F.col("member").cast("string").alias("value"), "file").write.partitionBy("file").option("lineSep", "\0").text(path)
 
 
 def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -88,8 +117,9 @@ def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         nonlocal rest, at, unpacker
         if at >= len(packed):
             return False
-        rest += unpacker.decompress(packed[at:at + (1 << 18)])
-        at += 1 << 18
+        step = packed[at:at + STEP]
+        rest += unpacker.decompress(step)
+        at += len(step)
         if unpacker.eof:
             at -= len(unpacker.unused_data)
             unpacker = zlib.decompressobj(31)
@@ -145,5 +175,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "html"]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string()]
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     return files.mapInArrow(parse, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, html string")

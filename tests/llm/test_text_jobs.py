@@ -5,6 +5,7 @@ import collections
 import hashlib
 import math
 import random
+import zlib
 import re
 
 import numpy as np
@@ -235,6 +236,28 @@ def test_archives_round_trip(spark, tmp_tables):
         assert row.html == (None if revisit else text)
 
 
+def test_every_archived_record_can_be_unpacked_alone(spark, tmp_path):
+    texts = ["short", "é" * 9_000_000, "", "last"]  # the second makes a record of more than 16 MB
+    pages = spark.createDataFrame([(i, "u", text) for i, text in enumerate(texts)], "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archives"), "2026-01-01T00:00:00Z", file_bytes=1)
+    files = sorted((tmp_path / "archives").rglob("part-*"))
+    assert len(files) == len(texts)  # no file grows beyond its bound by a second record
+    warc.write_archives(pages, str(tmp_path / "one"), "2026-01-01T00:00:00Z")
+    found = []
+    for file in (tmp_path / "one").rglob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(31)
+            record = unpacker.decompress(rest)
+            assert unpacker.eof
+            rest = unpacker.unused_data
+            if record:
+                assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+                found.append(record[:-4].rpartition(b"\r\n\r\n")[2].decode())
+    assert sorted(found) == sorted(texts)
+    assert sorted(r.html for r in warc.read_archives(spark, str(tmp_path / "one")).collect()) == sorted(texts)
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_tables):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     warc.write_archives(pages, f"{tmp_tables}/archives", "2026-01-01T00:00:00Z", min_bytes=3)
