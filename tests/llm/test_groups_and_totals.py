@@ -1,6 +1,7 @@
 """Near-duplicate groups, token totals and the whole pipeline, on rows made up for the tests."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -111,6 +112,25 @@ def test_totals_follow_inserts_revisions_and_deletes_once(spark, tmp_tables):
     assert totals(again)[("b", "en", "v1")] == (1, 4)
 
 
+def test_writers_at_the_same_time_count_every_batch_once(spark, tmp_tables):
+    rows = {"a": [(1, 1, "s", "en", "v", 10), (2, 1, "s", "en", "v", 1)], "b": [(1, 2, "s", "en", "v", 30)]}
+    writers = [(TokenRollups(spark, f"{tmp_tables}/store"), batch) for batch in "aabb"]
+    with ThreadPoolExecutor(4) as pool:
+        done = list(pool.map(lambda w: w[0].commit(w[1], spark.createDataFrame(rows[w[1]], CHANGES)), writers))
+    assert (sum(done[:2]), sum(done[2:])) == (1, 1)
+    assert [tuple(r) for r in writers[0][0].totals().collect()] == [("s", "en", "v", 2, 31)]
+
+
+def test_merged_batches_keep_counts_deletions_and_ids(spark, tmp_tables):
+    store = TokenRollups(spark, f"{tmp_tables}/store", merge_after=2)
+    for batch, row in enumerate([(1, 1, "s", "en", "v", 10), (2, 1, "s", "en", "v", 5), (1, 3, "s", "en", "v", None), (3, 1, "s", "en", "v", 1)]):
+        assert store.commit(str(batch), spark.createDataFrame([row], CHANGES))
+    assert [entry["merged"] for entry in store._log()[0]] == [False, False, True, False, False, True]
+    assert not store.commit("0", spark.createDataFrame([(9, 9, "s", "en", "v", 9)], CHANGES))
+    assert store.commit("late", spark.createDataFrame([(1, 2, "s", "en", "v", 70)], CHANGES))  # older than the deletion
+    assert [tuple(r) for r in store.totals().collect()] == [("s", "en", "v", 2, 6)]
+
+
 def test_different_texts_of_one_id_all_stay(spark):
     one, two = " ".join(text(1)), " ".join(text(2))
     docs = spark.createDataFrame([(1, one), (1, two), (1, one), (2, one)], "doc_id long, text string")
