@@ -12,6 +12,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,10 +23,12 @@ from pyspark.sql import functions as F
 from songlens.config import WORD_VECTOR_DIM
 from songlens.functions.text import space_tokens
 from songlens.functions.vectors import zeros
+from songlens.operators.text_encoder import add_rows
 
 # -- word vectors --------------------------------------------------------------
 
 ROWS_PER_PARTITION = 1000  # of word-vector training, so that the vectors don't depend on the cluster
+WORDS_AT_ONCE = 1 << 15  # whose vectors a task holds while it adds them up
 
 
 def word_vectors_fit(clean: DataFrame, dim: int = WORD_VECTOR_DIM, window: int = 5, min_count: int = 2,
@@ -47,17 +51,42 @@ def word_vectors_fit(clean: DataFrame, dim: int = WORD_VECTOR_DIM, window: int =
     return counts.join(vectors, "word").select("word", F.col("count").cast("long"), "vector")
 
 
+def _sum_vectors(rows: pa.Table, words: pa.Table) -> pa.Table:
+    """For each row key, how many of its words are known and the sum of their vectors; ``words`` holds each word once."""
+    at = pc.index_in(rows["word"], value_set=words["word"].combine_chunks())
+    known = rows.filter(pc.is_valid(at))
+    keys = known["key"].combine_chunks().dictionary_encode()
+    row, at = keys.indices.to_numpy(), at.drop_null().to_numpy()
+    vectors = words["vector"].combine_chunks().flatten().to_numpy()
+    vectors = vectors.reshape(len(words), len(vectors) // max(1, len(words)))
+    total = np.zeros((len(keys.dictionary), vectors.shape[1]))
+    for first in range(0, len(row), WORDS_AT_ONCE):
+        own = slice(first, first + WORDS_AT_ONCE)
+        add_rows(total, row[own], vectors[at[own]].astype(np.float64))
+    sums = pa.ListArray.from_arrays(np.arange(len(total) + 1, dtype=np.int32) * total.shape[1], total.ravel())
+    return pa.table({"key": keys.dictionary, "n": np.bincount(row, minlength=len(total)), "sums": sums})
+
+
 def doc_word_vectors(clean: DataFrame, word_vectors: DataFrame, dim: int = WORD_VECTOR_DIM, key: str = "row_idx",
-                     text_col: str = "lyrics_clean") -> DataFrame:
-    """Mean word vector of each row's words (repeats counted, unknown words left out)."""
-    counts = (clean.select(key, F.explode(space_tokens(F.col(text_col))).alias("word"))
-              .groupBy(key, "word").agg(F.count(F.lit(1)).alias("n")))
-    known = counts.join(word_vectors.select("word", "vector"), "word")
-    summed = known.groupBy(key).agg(
-        F.sum("n").alias("n_known"),
-        F.aggregate(F.collect_list(F.struct("n", "vector")), zeros(dim),
-                    lambda acc, e: F.zip_with(acc, e["vector"], lambda a, x: a + x.cast("double") * e["n"])
-                    ).alias("_sum"))
+                     text_col: str = "lyrics_clean", words_per_block: int = 50_000, tokens_per_chunk: int = 2_000_000) -> DataFrame:
+    """Mean word vector of each row's words (repeats counted, unknown words left out).
+
+    Rows are dealt over chunks of about ``tokens_per_chunk`` words and the
+    vocabulary over blocks; each task multiplies one chunk's words by one block's
+    vectors. So a vector moves once per chunk, not once per row that has its word.
+    """
+    words = F.filter(space_tokens(F.col(text_col)), lambda w: w.isNotNull())
+    tokens = clean.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), words.alias("words"))
+    chunks = math.ceil((tokens.agg(F.sum(F.size("words"))).first()[0] or 1) / tokens_per_chunk)
+    blocks = math.ceil((word_vectors.count() or 1) / words_per_block)
+    block = F.pmod(F.xxhash64("word"), F.lit(blocks)).alias("block")
+    dealt = tokens.select("key", F.pmod(F.xxhash64("key"), F.lit(chunks)).alias("chunk"), F.explode("words").alias("word")).select("*", block)
+    vectors = word_vectors.select("word", "vector", block, F.expr(f"explode(sequence(0L, {chunks - 1}L))").alias("chunk"))
+    kind = clean.schema[key].dataType.simpleString()
+    parts = (dealt.groupBy("chunk", "block").cogroup(vectors.groupBy("chunk", "block"))
+             .applyInArrow(_sum_vectors, f"key {kind}, n long, sums array<double>"))
+    add = F.aggregate(F.array_sort(F.collect_list("sums")), zeros(dim), lambda acc, part: F.zip_with(acc, part, lambda a, x: a + x))
+    summed = parts.groupBy(F.col("key").alias(key)).agg(F.sum("n").alias("n_known"), add.alias("_sum"))
     rows = clean.select(key).join(summed, key, "left")
     n = F.coalesce(F.col("n_known"), F.lit(0))
     mean = F.when(n > 0, F.transform("_sum", lambda x: x / n)).otherwise(zeros(dim))

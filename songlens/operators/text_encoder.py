@@ -26,7 +26,7 @@ def _sparse(ids: pa.ListArray, values: pa.ListArray) -> Iterator[tuple[slice, np
         yield rows, np.repeat(np.arange(rows.stop - rows.start), sizes[rows]), ids[own], values[own]
 
 
-def _add(total: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def add_rows(total: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Add ``rows`` to the rows of ``total`` that ``keys`` names, repeated ones included."""
     if len(keys):
         order = np.argsort(keys, kind="stable")
@@ -46,7 +46,7 @@ def _term_sums(texts: DataFrame, n_terms: int, width: int, rows_of: Callable) ->
         total = np.zeros((n_terms, width))
         for batch in batches:
             for rows, text, ids, values in _sparse(batch.column(0), batch.column(1)):
-                _add(total, ids, values[:, None] * rows_of(batch, rows, text, ids, values))
+                add_rows(total, ids, values[:, None] * rows_of(batch, rows, text, ids, values))
         for part in range(0, n_terms, TERMS_PER_PART):
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total[part:part + TERMS_PER_PART].tobytes()], pa.binary())], ["part", "sums"])
 
@@ -89,7 +89,7 @@ def learn_word_weights(texts: DataFrame, n_terms: int, tolerance: float = 1e-5,
         shared = texts.sparkSession.sparkContext.broadcast(direction)
 
         def fitted(batch, rows, text, ids, values, shared=shared):
-            return _add(np.zeros((rows.stop - rows.start, EMBEDDING_DIM)), text, values[:, None] * shared.value[ids])[text]
+            return add_rows(np.zeros((rows.stop - rows.start, EMBEDDING_DIM)), text, values[:, None] * shared.value[ids])[text]
 
         product = direction + _term_sums(texts, n_terms, EMBEDDING_DIM, fitted)
         shared.unpersist()
@@ -108,7 +108,7 @@ def encode_texts(texts: DataFrame, weights: np.ndarray) -> DataFrame:
     def encode(ids: pa.Array, values: pa.Array) -> pa.Array:
         out = np.zeros((len(ids), EMBEDDING_DIM))
         for rows, text, own, weight in _sparse(ids, values):
-            _add(out[rows], text, weight[:, None] * shared.value[own])
+            add_rows(out[rows], text, weight[:, None] * shared.value[own])
         length = np.linalg.norm(out, axis=1, keepdims=True)
         out = np.divide(out, length, out=np.zeros_like(out), where=length > 0).astype(np.float32)
         return pa.ListArray.from_arrays(np.arange(0, out.size + 1, EMBEDDING_DIM, dtype=np.int32), out.ravel())

@@ -63,6 +63,22 @@ def test_word_vectors_laws(store):
     assert dict(zip(wv.word, wv["count"])) == expected
 
 
+@pytest.mark.parametrize("limits", [{}, {"words_per_block": 2, "tokens_per_chunk": 10_000}])
+def test_mean_word_vectors_in_any_number_of_blocks(spark, limits):
+    vectors = {"a": [1.0, 0.0], "b": [0.0, 2.0], "c": [-3.0, 1.0], "d": [5.0, 5.0], "e": [0.5, 0.25]}
+    texts = {"1": "a b b x", "2": "c", "3": "", "4": None, "5": "x y", "6": "a b c d e e", "7": "d " * 40_000}
+    rows = spark.createDataFrame([*texts.items(), (None, "a")], "query_id string, prompt string")
+    words = spark.createDataFrame(list(vectors.items()), "word string, vector array<float>")
+    found = {r.query_id: r for r in models.doc_word_vectors(rows, words, dim=2, key="query_id", text_col="prompt", **limits).collect()}
+    assert set(found) == {*texts, None}
+    for key, text in texts.items():
+        known = [vectors[w] for w in (text or "").split() if w in vectors]
+        assert found[key].n_known == len(known)
+        assert np.allclose(found[key].vector, np.mean(known, axis=0) if known else [0, 0])
+    empty = models.doc_word_vectors(rows, words.limit(0), dim=2, key="query_id", text_col="prompt", **limits)
+    assert all(r.vector == [0, 0] for r in empty.collect())
+
+
 def test_doc_word_vectors_are_means(store):
     wv = {w: np.asarray(v, float) for w, v in store.word_vectors().toPandas()[["word", "vector"]].itertuples(index=False)}
     docs = store.doc_word_vectors().toPandas().set_index("row_idx")
