@@ -70,11 +70,11 @@ class TokenRollups:
         """Each document's newest count; a null count stands for a deleted document."""
         rest = [c.split()[0] for c in COUNTS.split(", ")[1:]]
         newest = F.max(F.struct(*rest)).alias("newest")
-        return self._committed("counts", COUNTS, log or self._log()[0]).groupBy("doc_id").agg(newest).select("doc_id", "newest.*")
+        return self._committed("counts", COUNTS, self._log()[0] if log is None else log).groupBy("doc_id").agg(newest).select("doc_id", "newest.*")
 
     def totals(self, log: list[dict] | None = None) -> DataFrame:
         """Documents and tokens of each group that has documents."""
-        return self._committed("totals", TOTALS, log or self._log()[0]).groupBy(*GROUP) \
+        return self._committed("totals", TOTALS, self._log()[0] if log is None else log).groupBy(*GROUP) \
             .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs <> 0")
 
     def _apply(self, changes: DataFrame, log: list[dict]) -> dict[str, str]:
