@@ -73,7 +73,7 @@ def test_a_stream_goes_on_after_new_arrivals(spark, data_root, tables):
     for part in (0, 1):
         rows.where(F.col("event_id") % 2 == part).toPandas().to_parquet(os.path.join(folder, "track_feedback.parquet", f"part{part}.parquet"), coerce_timestamps="us")
         current = jobs.feedback_stream_upsert(spark, folder).count()
-    root = f"{FeatureStore.open(spark, folder).location}/streams/feedback_upsert/checkpoint/commits"
+    root = f"{FeatureStore.open(spark, folder).location}/streams/feedback_votes/checkpoint/commits"
     assert sorted(n for n in os.listdir(root.removeprefix("file:")) if n.isdigit()) == ["0", "1"]
     assert current == jobs.latest_feedback(spark, folder).count()
 

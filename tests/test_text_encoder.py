@@ -61,3 +61,16 @@ def test_exactly_the_texts_without_a_vector_get_one(spark, data_root):
     assert sorted(prompts.id) == sorted(r.query_id for r in asked.join(known, "query_id", "left_anti").collect())
     length = np.linalg.norm(np.vstack(found.embedding), axis=1)
     assert ((np.abs(length - 1) < 1e-5) | (length == 0)).all()
+
+
+def test_word_weights_are_saved_by_a_session_without_arrow(spark, sf001, tmp_tables):
+    store = FeatureStore(spark, sf001, location=f"{tmp_tables}/store")
+    texts = spark.createDataFrame([([0, 1], [0.6, 0.8], [1.0] * EMBEDDING_DIM)], SCHEMA)
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        weights = store.word_weights(texts).orderBy("term_id").select("weights").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert np.allclose([w.weights for w in weights[:3]], np.outer([0.3, 0.4, 0], np.ones(EMBEDDING_DIM)))
