@@ -1,6 +1,7 @@
 """Blocked exact search against brute force, with cell sizes small enough to use many cells."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,28 @@ def test_clean_catalog_row_order(spark, sf01):
         return out
     ks = [key(r) for _, r in clean.iterrows()]
     assert all(ks[i] <= ks[i + 1] for i in range(len(ks) - 1))
+
+
+@pytest.mark.parametrize("kind", ["dense_cosine", "dense_euclidean", "unit_euclidean"])
+def test_only_rows_near_the_best_are_compared_in_full(kind, monkeypatch):
+    """Made-up vectors with copies and missing ones; the rows and their order are those of a full comparison."""
+    pick = np.random.default_rng(6)
+    rows = pick.normal(size=(3000, 8))
+    rows[::4], rows[5:90] = 0, rows[5]
+    asked = np.vstack([rows[5:8], pick.normal(size=(4, 8)), np.zeros((1, 8))])
+    if kind == "unit_euclidean":
+        rows, asked = (x / np.where(x.any(1), np.linalg.norm(x, axis=1), 1)[:, None] for x in (rows, asked))
+    ids, compared = pick.permutation(3000), []
+    for name in ("_cosines", "_euclidean_similarity"):
+        full = getattr(retrieval, name)
+        monkeypatch.setattr(retrieval, name, lambda profile, near, full=full: compared.append(len(near)) or full(profile, near))
+    items = pd.DataFrame({"row_idx": ids, "vector": list(rows)})
+    found = retrieval._cell_function(kind, 20)(items, pd.DataFrame({"query_id": range(8), "profile": list(asked)}))
+    for i, profile in enumerate(asked):
+        lengths = np.linalg.norm(rows, axis=1) * np.linalg.norm(profile)
+        sims = (np.divide(rows @ profile, lengths, out=np.zeros(3000), where=lengths > 0) if kind == "dense_cosine"
+                else 1 / (1 + np.linalg.norm(rows - profile, axis=1)))
+        if kind == "unit_euclidean":
+            sims = sims * rows.any(1) * profile.any()
+        assert list(found[found.query_id == i].row_idx) == list(ids[np.lexsort((ids, -np.round(sims, 12)))[:20]])
+    assert max(compared[3:7]) < 300
