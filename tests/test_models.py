@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from songlens.operators import models, retrieval
+from songlens.operators import approx, models, retrieval
 from songlens.operators import requests as rq
 from songlens.operators.approx import approx_top_n
 from songlens.plans import recommend as rec
@@ -118,3 +118,25 @@ def test_approx_search_recall(store):
         tied = set(a[np.isclose(a.text_sim, cutoff, atol=1e-12)].row_idx)
         recalls.append(min(1.0, (len(hit) + len(tied - hit)) / len(g)))
     assert np.mean(recalls) >= 0.9
+
+
+def test_approximate_search_over_more_rows_than_its_centers_are_found_from(spark, monkeypatch):
+    """Made-up vectors around 40 directions, a third of them missing: most true neighbours are found, each by its exact cosine."""
+    monkeypatch.setattr(approx, "ROWS_PER_CELL", 5)
+    pick = np.random.default_rng(4)
+    around = pick.normal(size=(40, 16))
+    rows = around[pick.integers(0, 40, 3000)] + 0.4 * pick.normal(size=(3000, 16))
+    rows[::3] = 0
+    asked = np.vstack([rows[1:60:3], np.zeros((1, 16))])
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "row_idx long, vector array<double>")
+    queries = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(asked)], "query_id string, profile array<double>")
+    assert "SortMergeJoin" not in approx_top_n(items, queries, 50)._jdf.queryExecution().executedPlan().toString()
+    found = approx_top_n(items, queries, 50).toPandas()
+    lengths = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(rows, axis=1))
+    exact = np.divide(asked @ rows.T, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+    assert np.allclose(found.text_sim, exact[found.query_id.astype(int), found.row_idx])
+    hits = 0
+    for i, own in found.groupby(found.query_id.astype(int)):
+        assert len(own) == own.row_idx.nunique() == 50
+        hits += (own.text_sim >= np.sort(exact[i])[-50] - 1e-12).sum()
+    assert hits >= 0.9 * 50 * len(asked)
