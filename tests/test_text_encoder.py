@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from songlens.config import EMBEDDING_DIM, PROMPT_ENCODER
+from songlens.operators import text_encoder
 from songlens.operators.embeddings import HashingTextEncoder, encoder_vectors
 from songlens.operators.requests import valid_prompts
 from songlens.operators.text_encoder import encode_texts, learn_word_weights
@@ -33,6 +34,19 @@ def test_weights_solve_the_least_squares_problem(spark):
     assert np.allclose(np.vstack(got["embedding"]), _unit(x[:20] @ exact), atol=1e-5)
 
 
+def test_all_vector_elements_are_solved_for_in_few_passes(spark, monkeypatch):
+    pick = np.random.default_rng(3)
+    n, terms = 3000, 800
+    x = np.where(pick.random((n, terms)) < 0.1, pick.random((n, terms)), 0)
+    v = pick.normal(size=(n, EMBEDDING_DIM))
+    texts = spark.createDataFrame([(np.flatnonzero(a).tolist(), a[a != 0].tolist(), b.tolist()) for a, b in zip(x, v)], SCHEMA)
+    passes, add_up = [], text_encoder._term_sums
+    monkeypatch.setattr(text_encoder, "_term_sums", lambda *given: passes.append(1) or add_up(*given))
+    weights = learn_word_weights(texts, terms)
+    assert np.allclose(weights, np.linalg.solve(x.T @ x + np.eye(terms), x.T @ v), atol=1e-5)
+    assert len(passes) <= 15
+
+
 def test_held_out_texts_are_found_by_their_predicted_vectors(spark):
     """Made-up texts whose vectors follow their words: the true vector is the nearest of all for nearly every text."""
     pick = np.random.default_rng(2)
