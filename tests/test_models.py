@@ -1,6 +1,7 @@
 """Learned models checked by their laws, and approximate search by its recall."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,31 @@ def test_word_vectors_laws(store):
     assert dict(zip(wv.word, wv["count"])) == expected
 
 
+def test_words_that_share_contexts_are_closer_however_often_the_lyrics_repeat(spark):
+    """Made-up lyrics on 6 subjects with 10 words each: vectors follow the subjects, and the same lyrics three times over give the same vectors."""
+    pick = np.random.default_rng(7)
+    texts = [" ".join(f"w{subject}x{word}" for word in pick.integers(0, 10, 30)) for subject in range(6) for _ in range(20)]
+    once = spark.createDataFrame([(text,) for text in texts], "lyrics_clean string")
+    found = [models.word_vectors_fit(rows, dim=8).toPandas().sort_values("word") for rows in (once, once.union(once).union(once))]
+    assert list(found[0].word) == list(found[1].word) and (3 * found[0]["count"].to_numpy() == found[1]["count"].to_numpy()).all()
+    vectors, again = (np.vstack(f.vector).astype(float) for f in found)
+    assert np.allclose(vectors, again, atol=1e-2)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    subject = found[0].word.str[:2].to_numpy()
+    same = subject[:, None] == subject
+    assert (vectors @ vectors.T)[same].mean() > 0.5 + (vectors @ vectors.T)[~same].mean()
+
+
+def test_nearer_words_weigh_more(spark, monkeypatch):
+    monkeypatch.setattr(models, "WORDS_PAIRED_AT_ONCE", 2)
+    rows = spark.createDataFrame([(["a", "?", "b", "a", "c"],), (["c"],), ([],), (["c", "b"],)], "tokens array<string>").coalesce(1)
+    weights = {}
+    for batch in models._count_pairs(pa.array(["a", "b", "c"]), 2)(iter(rows.toArrow().to_batches())):
+        for pair, weight in zip(*(column.to_pylist() for column in batch.columns)):
+            weights[divmod(pair, 3)] = weights.get(divmod(pair, 3), 0) + weight
+    assert weights == {(0, 1): 4, (0, 0): 1, (0, 2): 2, (1, 2): 3}
+
+
 @pytest.mark.parametrize("limits", [{}, {"words_per_block": 2, "tokens_per_chunk": 10_000}])
 def test_mean_word_vectors_in_any_number_of_blocks(spark, limits):
     vectors = {"a": [1.0, 0.0], "b": [0.0, 2.0], "c": [-3.0, 1.0], "d": [5.0, 5.0], "e": [0.5, 0.25]}
