@@ -47,6 +47,25 @@ def test_most_rows_are_never_scored(kind):
     assert index.rows_scored < 0.2 * 20 * len(terms)
 
 
+def test_rows_that_share_no_term_are_not_all_scored():
+    terms, values = rows_of(5000, 5)
+    rare = np.array([10**6])
+    terms[700], values[700] = rare, np.ones(1)
+    for index in (JaccardIndex(terms), CosineIndex(terms, values)):
+        rows, found = index.nearest(rare, np.ones(1), 20)
+        assert {700, *range(19)} <= set(rows) and found[list(rows).index(700)] == 1
+        assert index.rows_scored <= 21
+
+
+def test_requests_compared_together_get_what_each_gets_alone():
+    index = CosineIndex(*rows_of(3000, 6))
+    asked = [(terms, unit(values)) for terms, values in zip(*rows_of(300, 7))]
+    for (own, weights), (rows, found) in zip(asked, index.nearest_of_each(asked, 10), strict=True):
+        alone = dict(zip(*index.nearest(own, weights, 10)))
+        best = sorted(zip(-np.round(found, 12), rows))[:10]
+        assert best == sorted((-np.round(s, 12), r) for r, s in alone.items())[:10]
+
+
 def test_no_rows_give_no_neighbours():
     rows, found = CosineIndex([], []).nearest(np.array([1]), np.ones(1), 5)
     assert len(rows) == len(found) == 0
