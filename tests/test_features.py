@@ -88,3 +88,14 @@ def test_top_terms_sketch_path_matches_sort(spark):
     got = [r.term for r in text_features.top_terms(stats, 25).collect()]
     expected = [t for t, _, _ in sorted(rows, key=lambda r: (-r[2], r[0]))[:25]]
     assert sorted(got) == sorted(expected)
+
+
+def test_row_vectors_are_made_where_the_text_is(spark):
+    clean = spark.createDataFrame([(0, "red sky red"), (1, "red sea"), (2, None), (3, "blue"), (4, "red sky sky")], "row_idx long, lyrics_clean string")
+    counts = text_features.row_term_counts(clean)
+    vocabulary = text_features.ngram_vocabulary(counts, 5).checkpoint()
+    assert [(r.term, r.df, r.cf) for r in vocabulary.orderBy("term_id").collect()] == [("red", 3, 4), ("red sky", 2, 2), ("sky", 2, 3)]
+    bow = text_features.bow_rows(counts, vocabulary)
+    assert {r.row_idx: (r.term_ids, r["values"]) for r in bow.collect()} == {0: ([0, 1, 2], [2, 1, 1]), 1: ([0], [1]), 4: ([0, 1, 2], [1, 1, 2])}
+    for made in (bow, text_features.tfidf_rows(counts, vocabulary), text_features.tfidf_postings(counts, vocabulary)):
+        assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString()
