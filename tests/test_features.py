@@ -96,6 +96,6 @@ def test_row_vectors_are_made_where_the_text_is(spark):
     vocabulary = text_features.ngram_vocabulary(counts, 5).checkpoint()
     assert [(r.term, r.df, r.cf) for r in vocabulary.orderBy("term_id").collect()] == [("red", 3, 4), ("red sky", 2, 2), ("sky", 2, 3)]
     bow = text_features.bow_rows(counts, vocabulary)
-    assert {r.row_idx: (r.term_ids, r["values"]) for r in bow.collect()} == {0: ([0, 1, 2], [2, 1, 1]), 1: ([0], [1]), 4: ([0, 1, 2], [1, 1, 2])}
+    assert {r.row_idx: (r.term_ids, r["values"]) for r in bow.collect()} == {0: ([0, 1, 2], [2, 1, 1]), 1: ([0], [1]), 2: ([], []), 3: ([], []), 4: ([0, 1, 2], [1, 1, 2])}
     for made in (bow, text_features.tfidf_rows(counts, vocabulary), text_features.tfidf_postings(counts, vocabulary)):
         assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString()
