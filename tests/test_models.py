@@ -35,6 +35,28 @@ def test_kmeans_laws(store):
         assert seen.setdefault(v, c) == c
 
 
+def test_kmeans_starts_share_their_passes(spark):
+    """Ten starts need as many passes over the points as the slowest one, not as all together."""
+    points = np.random.default_rng(5).normal(size=(3000, 11))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "row_idx long, audio array<double>")
+
+    def jobs_so_far():
+        spark.range(1).collect()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    before = jobs_so_far()
+    assigned, centers = models.audio_clusters(df)
+    assert jobs_so_far() - before < 400
+    labels = assigned.toPandas().sort_values("row_idx").cluster.to_numpy()
+    assert np.allclose(centers, [points[labels == c].mean(axis=0) for c in range(20)])
+
+
+def test_kmeans_of_fewer_points_than_clusters(spark):
+    df = spark.createDataFrame([(i, [float(i % 3)] * 11) for i in range(12)], "row_idx long, audio array<double>")
+    found = models.audio_clusters(df)[0].collect()
+    assert len({r.cluster for r in found}) == 3 and len({(r.row_idx % 3, r.cluster) for r in found}) == 3
+
+
 def test_isolation_forest_laws(store):
     out = store.outliers().toPandas()
     share = (out.outlier_flag == -1).mean()
