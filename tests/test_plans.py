@@ -41,3 +41,12 @@ def test_recommendation_plan_has_no_cartesian_or_row_udf(store):
     plan = _plan(scored)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_lyrics_are_cleaned_once(store):
+    from songlens.operators.catalog import clean_rows, language_filter
+    from songlens.functions.text import clean_lyrics
+    raw = store.raw("song_catalog")
+    once = language_filter(raw).select(clean_lyrics(F.col("lyrics"), ["the"]).alias("cleaned"))
+    count = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(")
+    assert count(clean_rows(raw, ["the"])) == count(once)
