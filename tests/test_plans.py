@@ -50,3 +50,32 @@ def test_lyrics_are_cleaned_once(store):
     once = language_filter(raw).select(clean_lyrics(F.col("lyrics"), ["the"]).alias("cleaned"))
     count = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(")
     assert count(clean_rows(raw, ["the"])) == count(once)
+
+
+def _shuffled(plan):
+    """Rows written to shuffles by an executed plan."""
+    name, metrics = plan.nodeName(), plan.metrics()
+    if name.startswith("AdaptiveSparkPlan"):
+        return _shuffled(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _shuffled(plan.plan())
+    own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
+    children = plan.children()
+    return own + sum(_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_pairs_within_one_playlist_are_not_shuffled(spark):
+    from songlens.operators import rules
+    clean = spark.createDataFrame([("p", f"t{i}") for i in range(300)], "playlist_id string, track_id string")
+    pairs = rules.cooccurrence_counts(clean)
+    assert len(pairs.collect()) == 300 * 299
+    assert _shuffled(pairs._jdf.queryExecution().executedPlan()) < 10_000
+
+
+def test_rules_count_few_partners_of_a_single_playlist(spark):
+    from songlens.operators import rules
+    shared = [(p, f"s{i}") for p in "pq" for i in range(40)]
+    clean = spark.createDataFrame(shared + [(p, f"{p}{i}") for p in "pq" for i in range(300)], "playlist_id string, track_id string")
+    found = rules.association_rules(clean)
+    assert len(found.collect()) == 640 * 50
+    assert _shuffled(found._jdf.queryExecution().executedPlan()) < 45_000
