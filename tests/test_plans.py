@@ -79,3 +79,15 @@ def test_rules_count_few_partners_of_a_single_playlist(spark):
     found = rules.association_rules(clean)
     assert len(found.collect()) == 640 * 50
     assert _shuffled(found._jdf.queryExecution().executedPlan()) < 45_000
+
+
+def test_word_means_and_term_counts_stay_with_their_rows(spark):
+    """Only single words leave the JVM, and no row is shuffled."""
+    from songlens.operators import models, text_features
+    clean = spark.createDataFrame([(0, "red blue red"), (1, None), (2, "x red")], "row_idx long, lyrics_clean string")
+    words = spark.createDataFrame([("red", [1.0, 2.0]), ("blue", [4.0, 2.0])], "word string, vector array<float>")
+    means, counts = models.doc_word_vectors(clean, words, dim=2), text_features.row_term_counts(clean)
+    assert "Exchange" not in _plan(means) and "zip_with" not in _plan(counts)
+    assert {(r.row_idx, r.n_known, *r.vector) for r in means.collect()} == {(0, 3, 2.0, 2.0), (1, 0, 0.0, 0.0), (2, 1, 1.0, 2.0)}
+    assert {r.row_idx: dict(zip(r.terms, r.counts)) for r in counts.collect()} == {
+        0: {"red": 2, "blue": 1, "red blue": 1, "blue red": 1}, 1: {}, 2: {"red": 1}}
